@@ -39,8 +39,8 @@ def typed_events(lines: DataFrame) -> DataFrame:
     valid = EV.valid_events(lines)
     return valid.select(
         "event_id",
-        F.try_to_date(EV.field(1), F.lit("yyyyMMdd")).alias("event_date"),
-        F.try_to_date(EV.field(56), F.lit("yyyyMMdd")).alias("date_added"),
+        F.try_to_date(EV.field(1), "yyyyMMdd").alias("event_date"),
+        F.try_to_date(EV.field(56), "yyyyMMdd").alias("date_added"),
         *[F.col(c) for c in EVENT_COLUMNS[3:14]],
         F.col("label").cast("int").alias("label"), "source_file", "fetched_at", "value")
 
@@ -146,14 +146,20 @@ def _event_schema(spark: SparkSession):
     return latest_versions(empty).select(*EVENT_COLUMNS).schema
 
 
-def start_ingest(spark: SparkSession, source_path: str, table_dir: str, quarantine_dir: str,
+def start_ingest(spark: SparkSession, source_dir: str, table_dir: str, quarantine_dir: str,
                  checkpoint_location: str, buckets: int = DEFAULT_BUCKETS, max_files_per_trigger: int | None = None,
-                 available_now: bool = True):
-    """Start the streaming ingest; returns the running query."""
-    reader = spark.readStream.schema(SCHEMAS["event_lines"])
+                 available_now: bool = True, file_glob: str | None = None):
+    """Start the streaming ingest over the Parquet files landing in ``source_dir``.
+
+    Files are taken oldest first; ``file_glob`` narrows which file names count.
+    Returns the running query.
+    """
+    reader = spark.readStream.schema(SCHEMAS["event_lines"]).option("latestFirst", "false")
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
-    stream = reader.parquet(source_path)
+    if file_glob:
+        reader = reader.option("pathGlobFilter", file_glob)
+    stream = reader.parquet(source_dir)
     writer = (stream.writeStream.foreachBatch(_Committer(table_dir, quarantine_dir, buckets))
               .option("checkpointLocation", checkpoint_location))
     writer = writer.trigger(availableNow=True) if available_now else writer
@@ -164,7 +170,9 @@ def ingest_event_files(spark: SparkSession, data_dir: str, output_dir: str | Non
                        buckets: int = DEFAULT_BUCKETS) -> DataFrame:
     """Run the ingest over everything available in ``event_lines`` and return the event table."""
     out = output_dir or scratch_path(spark, "event-ingest")
-    query = start_ingest(spark, table_path(data_dir, "event_lines"), os.path.join(out, "events"),
-                         os.path.join(out, "quarantine"), os.path.join(out, "_stream_checkpoint"), buckets)
+    source = table_path(data_dir, "event_lines")
+    query = start_ingest(spark, os.path.dirname(source), os.path.join(out, "events"),
+                         os.path.join(out, "quarantine"), os.path.join(out, "_stream_checkpoint"), buckets,
+                         file_glob=os.path.basename(source))
     query.awaitTermination()
     return read_event_table(spark, os.path.join(out, "events"))
