@@ -37,20 +37,24 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
 
 
 def read_lines(spark: SparkSession, path: str) -> DataFrame:
-    """Read plain text files into ``(file, line_no, value)`` rows.
+    """Read plain text files into ``(file, line_no, value)`` rows, numbering lines from 1.
 
-    Line numbers come from the position of each line in its file.  Each file is
-    read whole by one task (``wholetext`` would hold it in memory), so instead the
-    lines keep the reader's monotonically increasing id within a file split and are
-    numbered by a window per file; a file split never reorders lines.
+    Each file split is read by one task, which sees its lines in order, so a row's
+    position inside its split is its position minus the split's first position.
+    A small table of per-split line counts gives each split its offset in the file.
+    No task ever holds a whole file, so very large files number in parallel.
     """
     from pyspark.sql import Window
     from pyspark.sql import functions as F
 
-    lines = (spark.read.text(path)
-             .select(F.col("_metadata.file_path").alias("file"),
-                     F.col("_metadata.file_block_start").alias("block"),
-                     F.monotonically_increasing_id().alias("pos"),
-                     F.col("value")))
-    w = Window.partitionBy("file").orderBy("block", "pos")
-    return lines.select("file", F.row_number().over(w).cast("bigint").alias("line_no"), "value")
+    raw = (spark.read.text(path)
+           .select(F.col("_metadata.file_path").alias("file"),
+                   F.col("_metadata.file_block_start").alias("_block"),
+                   F.monotonically_increasing_id().alias("_pos"), "value"))
+    splits = raw.groupBy("file", "_block").agg(F.count(F.lit(1)).alias("_n"), F.min("_pos").alias("_first"))
+    before = Window.partitionBy("file").orderBy("_block").rowsBetween(Window.unboundedPreceding, -1)
+    offsets = splits.select("file", "_block", "_first",
+                            F.coalesce(F.sum("_n").over(before), F.lit(0)).alias("_offset"))
+    return (raw.join(offsets, ["file", "_block"])
+            .select("file", (F.col("_offset") + F.col("_pos") - F.col("_first") + 1).cast("bigint").alias("line_no"),
+                    "value"))
