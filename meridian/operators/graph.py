@@ -109,6 +109,8 @@ class Graph:
 
     vertices: DataFrame   # id, name, declared
     edges: DataFrame      # src, dst, weight (usable rows only)
+    declared: DataFrame   # the vertex rows as given (vertex_id, name)
+    raw_edges: DataFrame  # the edge rows as given, unusable weights included
 
 
 def build_graph(vertices: DataFrame, edges: DataFrame, dangling: str = "add",
@@ -134,7 +136,7 @@ def build_graph(vertices: DataFrame, edges: DataFrame, dangling: str = "add",
                  .join(declared.select("id"), "id", "left_anti")
                  .select("id", F.lit(None).cast("string").alias("name"), F.lit(False).alias("declared")))
         vset = declared.unionByName(added)
-    return Graph(vset, usable_edges(edges, allow_negative).select("src", "dst", "weight"))
+    return Graph(vset, usable_edges(edges, allow_negative).select("src", "dst", "weight"), vertices, edges)
 
 
 def adjacency_lists(vertex_ids_df: DataFrame, edges: DataFrame) -> DataFrame:

@@ -38,8 +38,8 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame, Observation
 from pyspark.sql import functions as F
 
-from meridian.operators.broadcast import maybe_broadcast
-from meridian.session import materialize
+from meridian.operators.broadcast import BROADCAST_ROW_LIMIT, maybe_broadcast
+from meridian.session import materialize, release
 
 INF = float("inf")
 # Out-degree above which a vertex's edges are split into several join buckets.
@@ -156,36 +156,94 @@ def _merge(state: DataFrame, candidates: DataFrame, keys: list[str], spec: Relax
     return merged.select(*keys, *[F.col(f"_best.{c}").alias(c) for c in fields], changed.alias("changed"))
 
 
-def _targets_bound(state: DataFrame, targets: DataFrame, scope_origin: list[str]) -> DataFrame:
-    """Per origin, the largest current distance over its targets (+inf while one is unreached)."""
-    reached = state.select(*scope_origin, F.col("id").alias("target"), "distance")
-    return (targets.join(reached, [*scope_origin, "target"], "left")
-            .groupBy(*scope_origin)
-            .agg(F.max(F.coalesce(F.col("distance"), F.lit(INF))).alias("_bound")))
+# State size (rows) from which a round with a small frontier looks up only the
+# candidates' keys and appends the improvements, instead of merging the whole state.
+DELTA_MIN_STATE_ROWS = 1_000_000
+# A round appends at most this many delta tables before a full merge compacts them.
+MAX_STATE_PARTS = 8
+# State parts at least this large are stored as Parquet tables rather than checkpoints.
+TABLE_MIN_ROWS = 2_000_000
 
 
-def _round_table(work_dir: str, round_no: int) -> str:
-    return os.path.join(work_dir, f"round={round_no:06d}")
+def _fields(df: DataFrame, keys: list[str], spec: RelaxSpec) -> DataFrame:
+    return df.select(*keys, *spec.order_fields())
 
 
-def _last_finished_round(spark, work_dir: str) -> int | None:
-    """Highest round whose state table was completely written, from its commit marker."""
-    jvm = spark.sparkContext._jvm
-    path = jvm.org.apache.hadoop.fs.Path(work_dir)
-    fs = path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
-    if not fs.exists(path):
-        return None
-    best = None
-    for status in fs.listStatus(path):
-        name = status.getPath().getName()
-        if name.startswith("round=") and fs.exists(jvm.org.apache.hadoop.fs.Path(status.getPath(), "_SUCCESS")):
-            best = max(best or 0, int(name.split("=", 1)[1]))
-    return best
+def _best_per_key(df: DataFrame, keys: list[str], spec: RelaxSpec) -> DataFrame:
+    """The least row per key (by distance, then the other ordered fields)."""
+    if spec.simple:
+        return df.groupBy(*keys).agg(F.min("distance").alias("distance"))
+    fields = spec.order_fields()
+    packed = F.struct(*[F.col(c) for c in fields])
+    return (df.groupBy(*keys).agg(F.min(packed).alias("_s"))
+            .select(*keys, *[F.col(f"_s.{c}").alias(c) for c in fields]))
+
+
+def _union(parts: list[DataFrame], keys: list[str], spec: RelaxSpec) -> DataFrame:
+    out = _fields(parts[0], keys, spec)
+    for part in parts[1:]:
+        out = out.unionByName(_fields(part, keys, spec))
+    return out
+
+
+def _current(parts: list[DataFrame], keys: list[str], spec: RelaxSpec, only: DataFrame | None = None) -> DataFrame:
+    """Current state per key over the parts (later parts hold only improvements).
+
+    ``only``: restrict to these keys first (a semi join), so a lookup for a few
+    keys never aggregates the whole state.
+    """
+    rows = _union(parts, keys, spec)
+    if only is not None:
+        rows = rows.join(only, keys, "left_semi")
+    elif len(parts) == 1:
+        return rows
+    return _best_per_key(rows, keys, spec)
+
+
+def _targets_bound(parts: list[DataFrame], targets: DataFrame, keys: list[str], spec: RelaxSpec,
+                   scope_origin: list[str]) -> DataFrame:
+    """Per origin, the largest current distance over its targets (+inf while one is unreached)."""
+    wanted = targets.select(*scope_origin, F.col("target").alias("id"))
+    reached = _current(parts, keys, spec, only=wanted).select(*scope_origin, "id", "distance")
+    so = scope_origin or ["_one"]
+    return (wanted.join(reached, [*scope_origin, "id"], "left").withColumn("_one", F.lit(1))
+            .groupBy(*so).agg(F.max(F.coalesce(F.col("distance"), F.lit(INF))).alias("_bound")))
+
+
+def _delta_round(parts: list[DataFrame], candidates: DataFrame, keys: list[str], spec: RelaxSpec,
+                 work_dir: str | None, round_no: int) -> tuple[DataFrame, int, int]:
+    """Look up the current rows of the candidates' keys only and keep the improvements.
+
+    Rows whose ordered fields improve form the delta; ``changed`` marks those whose
+    distance (or hops, or carried label) improved, which are the next frontier.
+    A predecessor-only improvement updates the state without being expanded again.
+    """
+    fields = spec.order_fields()
+    best, n_best = _observe_rows(_best_per_key(candidates, keys, spec))
+    if n_best == 0:
+        return best.withColumn("changed", F.lit(False)), 0, 0
+    probe = best.select(*keys)
+    if n_best <= BROADCAST_ROW_LIMIT:
+        probe = F.broadcast(probe)
+    current = _current(parts, keys, spec, only=probe)
+    packed = F.struct(*[F.col(c) for c in fields])
+    cmp_fields = spec.compare_fields()
+    joined = (best.select(*keys, packed.alias("_c"))
+              .join(current.select(*keys, packed.alias("_p")), keys, "left"))
+    better = F.col("_p").isNull() | (F.col("_c") < F.col("_p"))
+    changed = F.col("_p").isNull() | (F.struct(*[F.col(f"_c.{c}") for c in cmp_fields])
+                                      < F.struct(*[F.col(f"_p.{c}") for c in cmp_fields]))
+    delta = joined.where(better).select(*keys, *[F.col(f"_c.{c}").alias(c) for c in fields],
+                                        changed.alias("changed"))
+    out = _persist_part(delta, work_dir, round_no, "delta")
+    release(best)
+    return out
 
 
 def relax(index: EdgeIndex, seeds: DataFrame, *, origin: tuple[str, ...] = (), spec: RelaxSpec = RelaxSpec(),
           targets: DataFrame | None = None, max_distance: float | None = None, negative: bool = False,
-          max_rounds: int | None = None, work_dir: str | None = None) -> DataFrame:
+          max_rounds: int | None = None, work_dir: str | None = None,
+          delta_min_state_rows: int = DELTA_MIN_STATE_ROWS) -> DataFrame:
     """Run relaxation rounds until no row improves; return the state of reached vertices.
 
     ``seeds``: scope + origin + (id, distance[, hops][, carry...]) rows to start from.
@@ -195,25 +253,31 @@ def relax(index: EdgeIndex, seeds: DataFrame, *, origin: tuple[str, ...] = (), s
     ``max_distance``: drop candidates farther than this budget (exact within it).
     ``negative``: admit negative weights; raises :class:`NegativeCycleError` when a
     negative cycle is reachable.  Needs ``spec.pred``.
-    ``work_dir``: write each round's state there and resume from the last finished
+    ``work_dir``: write each round's table there and resume from the last finished
     round when the folder already holds one.
+    ``delta_min_state_rows``: state size from which rounds with a small frontier
+    append improvements instead of merging the whole state.
+
+    The state is a list of parts: one full table, then delta tables holding only
+    improved rows.  A round with a large frontier (or too many deltas) merges all
+    parts with the candidates into one new full table; a round with a small
+    frontier over a large state reads only the rows of the candidates' keys.
     Returns scope + origin + (id, distance[, hops][, carry...][, pred]).
     """
     spark = seeds.sparkSession
     scope = index.scope
     keys = [*scope, *origin, "id"]
     fields = spec.order_fields()
+    so = [*scope, *origin]
     if negative and not spec.pred:
         raise ValueError("negative weights need predecessor tracking to detect cycles")
 
-    start_round = 0
-    state = None
-    if work_dir is not None:
-        last = _last_finished_round(spark, work_dir)
-        if last is not None:
-            state = spark.read.parquet(_round_table(work_dir, last))
-            start_round = last + 1
-    if state is None:
+    resumed = _resume_parts(spark, work_dir) if work_dir is not None else None
+    if resumed is not None:
+        parts, round_no = resumed
+        n_changed = parts[-1].where(F.col("changed")).count()
+        state_rows = sum(p.count() for p in parts)
+    else:
         seed_cols = [F.col(c) for c in keys] + [F.col("distance").cast("double").alias("distance")]
         if spec.hops:
             seed_cols.append(F.coalesce(F.col("hops"), F.lit(0)).cast("int").alias("hops") if "hops" in seeds.columns
@@ -221,64 +285,100 @@ def relax(index: EdgeIndex, seeds: DataFrame, *, origin: tuple[str, ...] = (), s
         seed_cols.extend(F.col(c) for c in spec.carry)
         if spec.pred:
             seed_cols.append(F.lit(None).cast(index.edges.schema["src"].dataType).alias("pred"))
-        seeded = seeds.select(*seed_cols)
-        if spec.simple:
-            seeded = seeded.groupBy(*keys).agg(F.min("distance").alias("distance"))
-        else:
-            packed = F.struct(*[F.col(c) for c in fields])
-            seeded = (seeded.groupBy(*keys).agg(F.min(packed).alias("_s"))
-                      .select(*keys, *[F.col(f"_s.{c}").alias(c) for c in fields]))
-        state = seeded.withColumn("changed", F.lit(True))
-        state, n_changed = _persist_round(state, work_dir, 0)
-        start_round = 1
-    else:
-        n_changed = None
+        seeded = _best_per_key(seeds.select(*seed_cols), keys, spec).withColumn("changed", F.lit(True))
+        first, state_rows, n_changed = _persist_part(seeded, work_dir, 0, "full")
+        parts, round_no = [first], 1
 
     if targets is not None:
-        targets = maybe_broadcast(materialize(targets.select(*scope, *origin, "target").distinct()))
+        targets = maybe_broadcast(materialize(targets.select(*so, "target").distinct()))
 
     n_rounds_bound = None
-    round_no = start_round
-    while n_changed is None or n_changed > 0:
+    while n_changed > 0:
         if max_rounds is not None and round_no > max_rounds:
             break
-        frontier = state.where(F.col("changed")).drop("changed")
+        frontier = parts[-1].where(F.col("changed")).drop("changed")
         if targets is not None:
-            # With one origin and no scope the bound is one row, joined under a constant key.
-            so = [*scope, *origin] or ["_one"]
-            one = F.lit(1)
-            bound = _targets_bound(state.withColumn("_one", one), targets.withColumn("_one", one), so)
-            frontier = (frontier.withColumn("_one", one).join(bound, so, "left")
+            bound = _targets_bound(parts, targets, keys, spec, so)
+            frontier = (frontier.withColumn("_one", F.lit(1)).join(bound, so or ["_one"], "left")
                         .where(F.col("_bound").isNull() | (F.col("distance") <= F.col("_bound")))
                         .drop("_bound", "_one"))
         candidates = _expand(frontier, index, origin, spec)
         if max_distance is not None:
             candidates = candidates.where(F.col("distance") <= F.lit(float(max_distance)))
-        state, n_changed = _persist_round(_merge(state.drop("changed"), candidates, keys, spec), work_dir, round_no)
+        use_delta = (state_rows >= delta_min_state_rows and n_changed * 8 < state_rows
+                     and len(parts) < MAX_STATE_PARTS)
+        if use_delta:
+            delta, n_rows, n_changed = _delta_round(parts, candidates, keys, spec, work_dir, round_no)
+            if n_rows > 0:
+                parts.append(delta)
+                state_rows += n_rows
+        else:
+            merged = _merge(_union(parts, keys, spec), candidates, keys, spec)
+            full, state_rows, n_changed = _persist_part(merged, work_dir, round_no, "full", state_rows)
+            for old in parts:
+                release(old)
+            parts = [full]
         if negative and n_changed > 0:
             if n_rounds_bound is None:
                 # A shortest path without a negative cycle has fewer edges than there are vertices.
-                n_rounds_bound = state.count() + index.edges.count() + 1
+                n_rounds_bound = state_rows + index.edges.count() + 1
             if round_no >= 8 and (round_no & (round_no - 1)) == 0:
-                if _pred_graph_has_cycle(state, [*scope, *origin]):
+                if _pred_graph_has_cycle(_current(parts, keys, spec), so):
                     raise NegativeCycleError("a negative-weight cycle is reachable from the source")
             if round_no > n_rounds_bound:
                 raise NegativeCycleError("a negative-weight cycle is reachable from the source")
         round_no += 1
-    return state.drop("changed")
+    if len(parts) == 1:
+        return _fields(parts[0], keys, spec)
+    return materialize(_current(parts, keys, spec))
+
+
+def _part_name(round_no: int, kind: str) -> str:
+    return f"part={round_no:06d}-{kind}"
 
 
-def _persist_round(state: DataFrame, work_dir: str | None, round_no: int) -> tuple[DataFrame, int]:
-    """Materialize one round's state and count its improved rows in the same job."""
-    seen = Observation(f"round{round_no}")
-    observed = state.observe(seen, F.count_if(F.col("changed")).alias("n"))
+def _resume_parts(spark, work_dir: str) -> tuple[list[DataFrame], int] | None:
+    """The parts written by an earlier run: the last full table and the deltas after it."""
+    jvm = spark.sparkContext._jvm
+    path = jvm.org.apache.hadoop.fs.Path(work_dir)
+    fs = path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    if not fs.exists(path):
+        return None
+    done = []
+    for status in fs.listStatus(path):
+        name = status.getPath().getName()
+        if name.startswith("part=") and fs.exists(jvm.org.apache.hadoop.fs.Path(status.getPath(), "_SUCCESS")):
+            round_no, kind = name.split("=", 1)[1].split("-", 1)
+            done.append((int(round_no), kind))
+    fulls = [r for r, k in done if k == "full"]
+    if not fulls:
+        return None
+    last_full = max(fulls)
+    chosen = [(last_full, "full")] + sorted((r, k) for r, k in done if k == "delta" and r > last_full)
+    parts = [spark.read.parquet(os.path.join(work_dir, _part_name(r, k))) for r, k in chosen]
+    return parts, chosen[-1][0] + 1
+
+
+def _observe_rows(df: DataFrame) -> tuple[DataFrame, int]:
+    """Materialize ``df`` and count its rows in the same job."""
+    seen = Observation("rows")
+    out = materialize(df.observe(seen, F.count(F.lit(1)).alias("n")))
+    return out, int(seen.get["n"])
+
+
+def _persist_part(part: DataFrame, work_dir: str | None, round_no: int, kind: str,
+                  expected_rows: int = 0) -> tuple[DataFrame, int, int]:
+    """Materialize one state part; count its rows and improved rows in the same job."""
+    seen = Observation(f"part{round_no}")
+    observed = part.observe(seen, F.count(F.lit(1)).alias("rows"), F.count_if(F.col("changed")).alias("changed"))
     if work_dir is None:
-        out = materialize(observed)
+        out = materialize(observed, as_table=expected_rows >= TABLE_MIN_ROWS)
     else:
-        path = _round_table(work_dir, round_no)
+        path = os.path.join(work_dir, _part_name(round_no, kind))
         observed.write.mode("overwrite").parquet(path)
-        out = state.sparkSession.read.parquet(path)
-    return out, int(seen.get["n"])
+        out = part.sparkSession.read.parquet(path)
+    metrics = seen.get
+    return out, int(metrics["rows"]), int(metrics["changed"])
 
 
 def _pred_graph_has_cycle(state: DataFrame, scope_origin: list[str]) -> bool:

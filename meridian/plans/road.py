@@ -34,7 +34,14 @@ def load_road_graph(spark: SparkSession, data_dir: str, allow_negative: bool = F
 
 
 def _require_vertex(graph: G.Graph, vertex_id: int, role: str = "source") -> None:
-    if graph.vertices.where(F.col("id") == F.lit(vertex_id)).isEmpty():
+    """Fail unless ``vertex_id`` is declared or an endpoint of some edge row.
+
+    Both probes are equality filters that reach the Parquet scans, so row groups
+    whose statistics exclude the id are skipped and nothing is shuffled.
+    """
+    v = F.lit(vertex_id)
+    if graph.declared.where(F.col("vertex_id") == v).isEmpty() and \
+            graph.raw_edges.where((F.col("src") == v) | (F.col("dst") == v)).isEmpty():
         raise ValueError(f"{role} {vertex_id} is not a vertex of the graph")
 
 

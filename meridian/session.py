@@ -1,7 +1,7 @@
 """Session helpers: building a session, finding the checkpoint folder, cutting lineage.
 
-Iterative jobs (shortest paths, pointer doubling) truncate their plans every round.
-They use reliable checkpoints in the folder named by ``spark.checkpoint.dir`` so a
+Iterative jobs (shortest paths, pointer doubling) truncate their plans every round by
+writing the round as a table in the folder named by ``spark.checkpoint.dir``, so a
 lost executor never loses finished rounds.  ``localCheckpoint`` is never used.
 """
 
@@ -16,15 +16,18 @@ CHECKPOINT_CONF = "spark.checkpoint.dir"
 
 
 def build_session(master: str = "local[*]", app_name: str = "meridian", shuffle_partitions: int = 8,
-                  checkpoint_dir: str | None = None, extra: dict | None = None) -> SparkSession:
+                  checkpoint_dir: str | None = None, driver_memory: str = "8g",
+                  extra: dict | None = None) -> SparkSession:
     """Create (or get) a session tuned for this library's jobs.
 
     The checkpoint folder is taken from ``checkpoint_dir`` only when given; a
     cluster should name a shared folder in ``spark.checkpoint.dir`` instead.
+    ``driver_memory`` matters in local mode, where the driver runs every task.
     """
     builder = (
         SparkSession.builder.master(master).appName(app_name)
         .config("spark.sql.shuffle.partitions", str(shuffle_partitions))
+        .config("spark.driver.memory", driver_memory)
         .config("spark.sql.adaptive.enabled", "true")
         .config("spark.sql.adaptive.skewJoin.enabled", "true")
         .config("spark.sql.session.timeZone", "UTC")
@@ -64,14 +67,40 @@ def ensure_checkpoint_dir(spark: SparkSession) -> str:
     return sc._jsc.sc().getCheckpointDir().get()
 
 
-def materialize(df: DataFrame) -> DataFrame:
-    """Compute ``df`` once into the checkpoint folder and return a lineage-free frame.
+# Folders written by ``materialize`` in this process; only these are ever removed.
+_MADE: set[str] = set()
 
-    The checkpoint keeps the output partitioning of the plan, so a frame that was
-    hash-partitioned before the checkpoint stays co-partitioned after it.
+
+def materialize(df: DataFrame, as_table: bool = False) -> DataFrame:
+    """Compute ``df`` once and return a lineage-free frame over the stored result.
+
+    By default this is a reliable checkpoint into the shared checkpoint folder.
+    With ``as_table`` the result is written as a Parquet table under that folder
+    instead: slower to commit for small results, but much faster to re-read for
+    large ones (columnar, compressed, filters skip data), with size statistics
+    taken from the files.  Either way a lost executor loses nothing.
     """
-    ensure_checkpoint_dir(df.sparkSession)
-    return df.checkpoint(eager=True)
+    spark = df.sparkSession
+    if not as_table:
+        ensure_checkpoint_dir(spark)
+        return df.checkpoint(eager=True)
+    path = scratch_path(spark, "table")
+    df.write.parquet(path)
+    _MADE.add(path)
+    out = spark.read.parquet(path)
+    out._meridian_path = path
+    return out
+
+
+def release(df: DataFrame) -> None:
+    """Delete the folder behind a frame this process materialized; anything else is left alone."""
+    path = getattr(df, "_meridian_path", None)
+    if path is None or path not in _MADE:
+        return
+    spark = df.sparkSession
+    jpath = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+    jpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).delete(jpath, True)
+    _MADE.discard(path)
 
 
 def scratch_path(spark: SparkSession, name: str) -> str:

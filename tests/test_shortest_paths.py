@@ -33,15 +33,17 @@ def test_small_graph_tree(spark):
                    4: (3.0, 3, 3), 5: (4.0, 2, 1)}
 
 
-@pytest.mark.parametrize("seed", [1, 2, 3])
-def test_random_graphs_match_dijkstra_with_split_hub(spark, seed):
+@pytest.mark.parametrize("seed,delta_rows", [(1, 1_000_000), (2, 1_000_000), (3, 1), (4, 1)])
+def test_random_graphs_match_dijkstra_with_split_hub(spark, seed, delta_rows):
     rng = random.Random(seed)
     edges = _random_graph(rng, 40, 160, hub=7)
     df = spark.createDataFrame(edges, EDGE_SCHEMA)
     # fanout_chunk=3 splits the hub's edges into many buckets.
     idx = index_edges(df, fanout_chunk=3)
     assert idx.salts.count() > 0
-    state = relax(idx, _seed(spark, 7), spec=RelaxSpec(hops=True, pred=True)).collect()
+    # delta_rows=1 makes every round with a small frontier append improvements as deltas.
+    state = relax(idx, _seed(spark, 7), spec=RelaxSpec(hops=True, pred=True),
+                  delta_min_state_rows=delta_rows).collect()
     dist, hops, pred = dijkstra(edges, 7)
     assert {r.id: r.distance for r in state} == dist
     assert {r.id: r.hops for r in state} == hops
@@ -59,14 +61,16 @@ def test_many_graphs_at_once(spark):
         assert {r.id: r.distance for r in got if r.g == g} == dijkstra(es, 0)[0]
 
 
-def test_multi_source_targets_and_walk_back(spark):
+@pytest.mark.parametrize("delta_rows", [1_000_000, 1])
+def test_multi_source_targets_and_walk_back(spark, delta_rows):
     rng = random.Random(5)
     edges = _random_graph(rng, 50, 200)
     df = spark.createDataFrame(edges, EDGE_SCHEMA)
     pairs = [(1, 3, 17), (2, 3, 3), (3, 9, 40), (4, 9, 9)]
     seeds = spark.createDataFrame([(s, s, 0.0) for s in {3, 9}], "origin bigint, id bigint, distance double")
     targets = spark.createDataFrame([(s, t) for _, s, t in pairs], "origin bigint, target bigint")
-    tree = relax(index_edges(df), seeds, origin=("origin",), spec=RelaxSpec(hops=True, pred=True), targets=targets)
+    tree = relax(index_edges(df), seeds, origin=("origin",), spec=RelaxSpec(hops=True, pred=True), targets=targets,
+                 delta_min_state_rows=delta_rows)
     tree_rows = {(r.origin, r.id): r for r in tree.collect()}
     requests = spark.createDataFrame(
         [(rid, s, t) for rid, s, t in pairs if (s, t) in tree_rows], "request_id bigint, origin bigint, target bigint")
@@ -107,7 +111,8 @@ def test_budget_and_carry(spark):
     assert within == {v: d for v, d in dijkstra(edges, 0)[0].items() if d <= 3.0}
     hubs = [0, 5, 9]
     seeds = spark.createDataFrame([(h, 0.0, h) for h in hubs], "id bigint, distance double, hub bigint")
-    got = {r.id: (r.distance, r.hub) for r in relax(idx, seeds, spec=RelaxSpec(carry=("hub",))).collect()}
+    got = {r.id: (r.distance, r.hub) for r in
+           relax(idx, seeds, spec=RelaxSpec(carry=("hub",)), delta_min_state_rows=1).collect()}
     singles = {h: dijkstra(edges, h)[0] for h in hubs}
     for v, (d, h) in got.items():
         best = min(singles[x].get(v, math.inf) for x in hubs)
@@ -130,7 +135,8 @@ def test_resume_from_work_dir(spark, scratch):
     rng = random.Random(4)
     edges = _random_graph(rng, 40, 150)
     idx = index_edges(spark.createDataFrame(edges, EDGE_SCHEMA))
-    partial = relax(idx, _seed(spark, 0), max_rounds=2, work_dir=scratch)
+    partial = relax(idx, _seed(spark, 0), max_rounds=3, work_dir=scratch, delta_min_state_rows=1)
     assert partial.count() > 0
-    finished = {r.id: r.distance for r in relax(idx, _seed(spark, 0), work_dir=scratch).collect()}
+    finished = {r.id: r.distance for r in
+                relax(idx, _seed(spark, 0), work_dir=scratch, delta_min_state_rows=1).collect()}
     assert finished == dijkstra(edges, 0)[0]
