@@ -61,6 +61,7 @@ class EdgeIndex:
     edges: DataFrame
     salts: DataFrame
     scope: tuple[str, ...]
+    landmarks: int = 0   # when > 0, edges also carry the dst's landmark distances (_lf, _lb)
 
 
 def index_edges(edges: DataFrame, scope: tuple[str, ...] = (), *, fanout_chunk: int = DEFAULT_FANOUT_CHUNK,
@@ -74,13 +75,13 @@ def index_edges(edges: DataFrame, scope: tuple[str, ...] = (), *, fanout_chunk:
     loop_ok = F.col("src") != F.col("dst")
     if keep_negative_loops:
         loop_ok = loop_ok | (F.col("weight") < 0)
-    lightest = (edges.where(loop_ok)
-                .groupBy(*scope, "src", "dst").agg(F.min("weight").alias("weight")))
-    lightest = materialize(lightest)
-    degree = lightest.groupBy(*scope, "src").agg(F.count(F.lit(1)).alias("out_degree"))
+    kept = edges.where(loop_ok)
+    # Raw out-degree bounds the reduced out-degree, so it is safe for sizing the split.
+    degree = kept.groupBy(*scope, "src").agg(F.count(F.lit(1)).alias("out_degree"))
     salts = materialize(
         degree.where(F.col("out_degree") > fanout_chunk)
         .select(*scope, "src", F.ceil(F.col("out_degree") / fanout_chunk).cast("int").alias("n_salt")))
+    lightest = kept.groupBy(*scope, "src", "dst").agg(F.min("weight").alias("weight"))
     # At most (number of edges / fanout_chunk) rows: a proven bound for the broadcast.
     salted = (lightest.join(F.broadcast(salts), [*scope, "src"], "left")
               .select(*scope, "src",
@@ -91,6 +92,83 @@ def index_edges(edges: DataFrame, scope: tuple[str, ...] = (), *, fanout_chunk:
     return EdgeIndex(salted, salts, scope)
 
 
+def landmark_distances(index: EdgeIndex, reverse_index: EdgeIndex, landmarks: DataFrame) -> DataFrame:
+    """Per vertex, its distances from and to each landmark, for A*-style lower bounds.
+
+    ``landmarks``: scope + (id, rank) with ranks 0..k-1 in each scope.  Returns
+    scope + (id, _lf, _lb): arrays over landmark ranks of d(landmark, v) and
+    d(v, landmark), +inf when there is no path.  Two multi-source searches (over
+    the edges and over the reversed edges) compute them; by the triangle
+    inequality d(L, t) - d(L, v) and d(v, L) - d(t, L) never exceed d(v, t).
+    """
+    scope = list(index.scope)
+    k = landmarks.select("rank").agg(F.max("rank")).collect()[0][0]
+    k = 0 if k is None else k + 1
+    seeds = landmarks.select(*scope, F.col("rank").alias("_lm"), "id", F.lit(0.0).alias("distance"))
+    fwd = relax(index, seeds, origin=("_lm",)).withColumn("_dir", F.lit(0))
+    bwd = relax(reverse_index, seeds, origin=("_lm",)).withColumn("_dir", F.lit(1))
+    both = fwd.unionByName(bwd)
+    slots = [F.max(F.when((F.col("_dir") == d) & (F.col("_lm") == i), F.col("distance"))).alias(f"_{d}_{i}")
+             for d in (0, 1) for i in range(k)]
+    per_vertex = both.groupBy(*scope, "id").agg(*slots)
+    inf = F.lit(INF)
+    return per_vertex.select(
+        *scope, "id",
+        F.array(*[F.coalesce(F.col(f"_0_{i}"), inf) for i in range(k)]).alias("_lf"),
+        F.array(*[F.coalesce(F.col(f"_1_{i}"), inf) for i in range(k)]).alias("_lb"))
+
+
+def with_landmarks(index: EdgeIndex, per_vertex: DataFrame) -> EdgeIndex:
+    """The same edges carrying their destination's landmark arrays, so candidates can be
+    bounded where they are made, without another join per round."""
+    scope = list(index.scope)
+    k = len(per_vertex.select("_lf").first()[0]) if not per_vertex.isEmpty() else 0
+    if k == 0:
+        return index
+    attrs = per_vertex.select(*scope, F.col("id").alias("dst"), "_lf", "_lb")
+    # Destinations no landmark reaches either way get no bound (+inf terms are skipped).
+    joined = index.edges.join(attrs, [*scope, "dst"], "left")
+    none = F.array(*[F.lit(INF)] * k)
+    edges = materialize(joined.select(*index.edges.columns,
+                                      F.coalesce(F.col("_lf"), none).alias("_lf"),
+                                      F.coalesce(F.col("_lb"), none).alias("_lb"))
+                        .repartition(*scope, "src", "salt"))
+    return EdgeIndex(edges, index.salts, index.scope, k)
+
+
+def _lower_bound(k: int) -> Column:
+    """Largest landmark lower bound on the distance from a candidate to its origin's targets.
+
+    ``_lf``/``_lb`` are the candidate's arrays; ``_tf`` holds, per landmark, the least
+    d(L, t) over the origin's targets and ``_tb`` the greatest d(t, L).  A term whose
+    subtracted value is +inf says nothing and counts as -inf.
+    """
+    terms = [F.lit(0.0)]
+    for i in range(k):
+        lf, lb = F.get(F.col("_lf"), i), F.get(F.col("_lb"), i)
+        tf, tb = F.get(F.col("_tf"), i), F.get(F.col("_tb"), i)
+        terms.append(F.when(lf == INF, F.lit(-INF)).otherwise(tf - lf))
+        terms.append(F.when(tb == INF, F.lit(-INF)).otherwise(lb - tb))
+    return F.greatest(*terms)
+
+
+def _target_landmarks(targets: DataFrame, index: EdgeIndex, per_vertex: DataFrame, so: list[str]) -> DataFrame:
+    """Per origin: least d(L, t) and greatest d(t, L) over its targets, per landmark."""
+    scope = list(index.scope)
+    k = index.landmarks
+    attrs = per_vertex.select(*scope, F.col("id").alias("target"), "_lf", "_lb")
+    t = targets.join(attrs, [*scope, "target"], "left")
+    inf = F.lit(INF)
+    aggs = []
+    for i in range(k):
+        aggs.append(F.min(F.coalesce(F.get(F.col("_lf"), i), inf)).alias(f"_tf{i}"))
+        aggs.append(F.max(F.coalesce(F.get(F.col("_lb"), i), inf)).alias(f"_tb{i}"))
+    grouped = t.withColumn("_one", F.lit(1)).groupBy(*(so or ["_one"])).agg(*aggs)
+    return grouped.select(*(so or ["_one"]),
+                          F.array(*[F.col(f"_tf{i}") for i in range(k)]).alias("_tf"),
+                          F.array(*[F.col(f"_tb{i}") for i in range(k)]).alias("_tb"))
+
+
 @dataclass(frozen=True)
 class RelaxSpec:
     """What the state tracks besides the distance.
@@ -131,6 +209,8 @@ def _expand(frontier: DataFrame, index: EdgeIndex, origin: tuple[str, ...], spec
     cols.extend(F.col(c) for c in spec.carry)
     if spec.pred:
         cols.append(F.col("id").alias("pred"))
+    if index.landmarks:
+        cols.extend([F.col("_lf"), F.col("_lb")])
     return joined.select(*cols)
 
 
@@ -201,13 +281,40 @@ def _current(parts: list[DataFrame], keys: list[str], spec: RelaxSpec, only: Dat
 
 
 def _targets_bound(parts: list[DataFrame], targets: DataFrame, keys: list[str], spec: RelaxSpec,
-                   scope_origin: list[str]) -> DataFrame:
-    """Per origin, the largest current distance over its targets (+inf while one is unreached)."""
+                   scope_origin: list[str], upper: DataFrame | None = None) -> DataFrame:
+    """Per origin, the largest over its targets of the best distance known so far.
+
+    An unreached target counts as +inf, or as its landmark upper bound when
+    ``upper`` (scope + origin + target, _ub) is given.
+    """
     wanted = targets.select(*scope_origin, F.col("target").alias("id"))
     reached = _current(parts, keys, spec, only=wanted).select(*scope_origin, "id", "distance")
+    best = wanted.join(reached, [*scope_origin, "id"], "left").withColumn(
+        "_best", F.coalesce(F.col("distance"), F.lit(INF)))
+    if upper is not None:
+        best = (best.join(upper.withColumnRenamed("target", "id"), [*scope_origin, "id"], "left")
+                .withColumn("_best", F.least(F.col("_best"), F.coalesce(F.col("_ub"), F.lit(INF)))))
     so = scope_origin or ["_one"]
-    return (wanted.join(reached, [*scope_origin, "id"], "left").withColumn("_one", F.lit(1))
-            .groupBy(*so).agg(F.max(F.coalesce(F.col("distance"), F.lit(INF))).alias("_bound")))
+    return best.withColumn("_one", F.lit(1)).groupBy(*so).agg(F.max("_best").alias("_bound"))
+
+
+def _landmark_upper_bounds(seeds: DataFrame, targets: DataFrame, per_vertex: DataFrame, scope: list[str],
+                           so: list[str], k: int) -> DataFrame:
+    """Per (origin, target): min over landmarks L of d(seed) + d(seed, L) + d(L, target).
+
+    A path through a landmark exists whenever this is finite, so it bounds the
+    true distance from above before the search has reached the target.
+    """
+    inf = F.lit(INF)
+    key = so or ["_one"]
+    at_seed = (seeds.withColumn("_one", F.lit(1))
+               .join(per_vertex.select(*scope, "id", "_lb"), [*scope, "id"])
+               .groupBy(*key)
+               .agg(*[F.min(F.col("distance") + F.get(F.col("_lb"), i)).alias(f"_s{i}") for i in range(k)]))
+    at_target = (targets.withColumn("_one", F.lit(1))
+                 .join(per_vertex.select(*scope, F.col("id").alias("target"), "_lf"), [*scope, "target"]))
+    ub = F.least(*[F.col(f"_s{i}") + F.coalesce(F.get(F.col("_lf"), i), inf) for i in range(k)], inf)
+    return at_target.join(at_seed, key).select(*so, "target", ub.alias("_ub"))
 
 
 def _delta_round(parts: list[DataFrame], candidates: DataFrame, keys: list[str], spec: RelaxSpec,
@@ -219,7 +326,7 @@ def _delta_round(parts: list[DataFrame], candidates: DataFrame, keys: list[str],
     A predecessor-only improvement updates the state without being expanded again.
     """
     fields = spec.order_fields()
-    best, n_best = _observe_rows(_best_per_key(candidates, keys, spec))
+    best, n_best = _observe_rows(_best_per_key(candidates, keys, spec), as_table=True)
     if n_best == 0:
         return best.withColumn("changed", F.lit(False)), 0, 0
     probe = best.select(*keys)
@@ -235,7 +342,8 @@ def _delta_round(parts: list[DataFrame], candidates: DataFrame, keys: list[str],
                                       < F.struct(*[F.col(f"_p.{c}") for c in cmp_fields]))
     delta = joined.where(better).select(*keys, *[F.col(f"_c.{c}").alias(c) for c in fields],
                                         changed.alias("changed"))
-    out = _persist_part(delta, work_dir, round_no, "delta")
+    # Stored as a table: its size estimate must not carry the lookup join's product.
+    out = _persist_part(delta, work_dir, round_no, "delta", expected_rows=TABLE_MIN_ROWS)
     release(best)
     return out
 
@@ -243,7 +351,7 @@ def _delta_round(parts: list[DataFrame], candidates: DataFrame, keys: list[str],
 def relax(index: EdgeIndex, seeds: DataFrame, *, origin: tuple[str, ...] = (), spec: RelaxSpec = RelaxSpec(),
           targets: DataFrame | None = None, max_distance: float | None = None, negative: bool = False,
           max_rounds: int | None = None, work_dir: str | None = None,
-          delta_min_state_rows: int = DELTA_MIN_STATE_ROWS) -> DataFrame:
+          delta_min_state_rows: int = DELTA_MIN_STATE_ROWS, landmarks: DataFrame | None = None) -> DataFrame:
     """Run relaxation rounds until no row improves; return the state of reached vertices.
 
     ``seeds``: scope + origin + (id, distance[, hops][, carry...]) rows to start from.
@@ -257,6 +365,9 @@ def relax(index: EdgeIndex, seeds: DataFrame, *, origin: tuple[str, ...] = (), s
     round when the folder already holds one.
     ``delta_min_state_rows``: state size from which rounds with a small frontier
     append improvements instead of merging the whole state.
+    ``landmarks``: the output of :func:`landmark_distances`, with ``targets`` and an
+    index made by :func:`with_landmarks`; candidates whose distance plus the
+    landmark lower bound exceeds every target's best distance are never stored.
 
     The state is a list of parts: one full table, then delta tables holding only
     improved rows.  A round with a large frontier (or too many deltas) merges all
@@ -291,18 +402,34 @@ def relax(index: EdgeIndex, seeds: DataFrame, *, origin: tuple[str, ...] = (), s
 
     if targets is not None:
         targets = maybe_broadcast(materialize(targets.select(*so, "target").distinct()))
+    goal = upper = None
+    if targets is not None and landmarks is not None and index.landmarks:
+        goal = _detached(_target_landmarks(targets, index, landmarks, so))
+        seed_rows = seeds.select(*keys, F.col("distance").cast("double").alias("distance"))
+        upper = _detached(_landmark_upper_bounds(seed_rows, targets, landmarks, list(scope), so, index.landmarks))
 
     n_rounds_bound = None
     while n_changed > 0:
         if max_rounds is not None and round_no > max_rounds:
             break
         frontier = parts[-1].where(F.col("changed")).drop("changed")
+        bound = None
         if targets is not None:
-            bound = _targets_bound(parts, targets, keys, spec, so)
+            bound = _detached(_targets_bound(parts, targets, keys, spec, so, upper))
             frontier = (frontier.withColumn("_one", F.lit(1)).join(bound, so or ["_one"], "left")
                         .where(F.col("_bound").isNull() | (F.col("distance") <= F.col("_bound")))
                         .drop("_bound", "_one"))
         candidates = _expand(frontier, index, origin, spec)
+        if index.landmarks:
+            if goal is not None:
+                # Keep a candidate only if it may still lead to some target of its origin.
+                limit = F.col("_bound") + F.lit(1e-9) * F.greatest(F.lit(1.0), F.abs(F.col("_bound")))
+                candidates = (candidates.withColumn("_one", F.lit(1))
+                              .join(bound, so or ["_one"], "left").join(goal, so or ["_one"], "left")
+                              .where(F.col("_bound").isNull() | F.col("_tf").isNull()
+                                     | (F.col("distance") + _lower_bound(index.landmarks) <= limit))
+                              .drop("_bound", "_tf", "_tb", "_one"))
+            candidates = candidates.drop("_lf", "_lb")
         if max_distance is not None:
             candidates = candidates.where(F.col("distance") <= F.lit(float(max_distance)))
         use_delta = (state_rows >= delta_min_state_rows and n_changed * 8 < state_rows
@@ -359,10 +486,25 @@ def _resume_parts(spark, work_dir: str) -> tuple[list[DataFrame], int] | None:
     return parts, chosen[-1][0] + 1
 
 
-def _observe_rows(df: DataFrame) -> tuple[DataFrame, int]:
+def _detached(df: DataFrame) -> DataFrame:
+    """A small per-origin table rebuilt so its size estimate no longer derives from the state.
+
+    Joining a frame computed from the state back into the next state would square
+    the planner's size estimate every round (join estimates multiply, and they
+    survive checkpoints).  Up to the broadcast limit the rows are rebuilt as a
+    local table and broadcast; beyond it they are written as a Parquet table,
+    whose estimate comes from its files.
+    """
+    rows = df.limit(BROADCAST_ROW_LIMIT + 1).collect()
+    if len(rows) <= BROADCAST_ROW_LIMIT:
+        return F.broadcast(df.sparkSession.createDataFrame(rows, df.schema))
+    return materialize(df, as_table=True)
+
+
+def _observe_rows(df: DataFrame, as_table: bool = False) -> tuple[DataFrame, int]:
     """Materialize ``df`` and count its rows in the same job."""
     seen = Observation("rows")
-    out = materialize(df.observe(seen, F.count(F.lit(1)).alias("n")))
+    out = materialize(df.observe(seen, F.count(F.lit(1)).alias("n")), as_table=as_table)
     return out, int(seen.get["n"])
 
 
@@ -388,13 +530,14 @@ def _pred_graph_has_cycle(state: DataFrame, scope_origin: list[str]) -> bool:
     exceeds the number of reached vertices, any row still holding an ancestor lies
     on or below a cycle of the predecessor graph, which is a negative cycle.
     """
-    links = materialize(state.select(*scope_origin, "id", F.col("pred").alias("anc")))
+    # Tables, not checkpoints: a self-join per step would otherwise square the size estimate.
+    links = materialize(state.select(*scope_origin, "id", F.col("pred").alias("anc")), as_table=True)
     n = links.count()
     steps = max(1, math.ceil(math.log2(n + 1)))
     for _ in range(steps):
         up = links.select(*scope_origin, F.col("id").alias("anc"), F.col("anc").alias("anc2"))
         links = materialize(links.join(up, [*scope_origin, "anc"], "left")
-                            .select(*scope_origin, "id", F.col("anc2").alias("anc")))
+                            .select(*scope_origin, "id", F.col("anc2").alias("anc")), as_table=True)
         if links.where(F.col("anc").isNotNull()).isEmpty():
             return False
     return not links.where(F.col("anc").isNotNull()).isEmpty()

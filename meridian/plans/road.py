@@ -13,9 +13,9 @@ from pyspark.sql import functions as F
 
 from meridian.functions.text import format_double
 from meridian.operators import graph as G
-from meridian.operators.broadcast import maybe_broadcast
 from meridian.operators.shortest_paths import (
-    INF, RelaxSpec, complete_distances, index_edges, relax, tree_paths, walk_back)
+    INF, RelaxSpec, complete_distances, index_edges, landmark_distances, relax, tree_paths, walk_back,
+    with_landmarks)
 from meridian.sources.tables import read_table
 from meridian.session import materialize
 
@@ -228,13 +228,27 @@ def _valid_requests(spark: SparkSession, data_dir: str, graph: G.Graph) -> DataF
                     (F.col("_s").isNotNull() & F.col("_t").isNotNull()).alias("ok")))
 
 
-def _multi_source_search(graph: G.Graph, requests: DataFrame, spec: RelaxSpec) -> DataFrame:
-    """One search for all distinct request sources at once, pruned by each source's targets."""
+def _multi_source_search(graph: G.Graph, requests: DataFrame, spec: RelaxSpec,
+                         landmarks: tuple[int, ...] = HUBS) -> DataFrame:
+    """One search for all distinct request sources at once, pruned toward each source's targets.
+
+    Two bounds keep the search small: frontier rows farther than the best distance
+    found so far to every target of their source are not expanded, and candidates
+    whose distance plus a landmark lower bound (from distances to and from the
+    hubs) exceeds that best distance are never stored.  Both are exact.
+    """
+    spark = graph.edges.sparkSession
     ok = requests.where("ok")
     seeds = ok.select(F.col("source_id").alias("origin"), F.col("source_id").alias("id"),
                       F.lit(0.0).alias("distance")).distinct()
     targets = ok.select(F.col("source_id").alias("origin"), F.col("target_id").alias("target"))
-    return relax(index_edges(graph.edges), seeds, origin=("origin",), spec=spec, targets=targets)
+    index = index_edges(graph.edges)
+    marks = (spark.createDataFrame(list(enumerate(landmarks)), "rank int, id bigint")
+             .join(graph.vertices.select("id"), "id", "left_semi"))
+    reverse = index_edges(graph.edges.select(F.col("dst").alias("src"), F.col("src").alias("dst"), "weight"))
+    per_vertex = materialize(landmark_distances(index, reverse, marks))
+    guided = with_landmarks(index, per_vertex)
+    return relax(guided, seeds, origin=("origin",), spec=spec, targets=targets, landmarks=per_vertex)
 
 
 def route_request_distances(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:

@@ -4,7 +4,7 @@ import random
 import pytest
 
 from meridian.operators.shortest_paths import (
-    NegativeCycleError, RelaxSpec, index_edges, relax, tree_paths, walk_back)
+    NegativeCycleError, RelaxSpec, index_edges, landmark_distances, relax, tree_paths, walk_back, with_landmarks)
 from tests.brute import bellman_ford, dijkstra
 
 # A small edge list with a parallel edge, a self-loop, a zero-weight cycle and a tie.
@@ -140,3 +140,34 @@ def test_resume_from_work_dir(spark, scratch):
     finished = {r.id: r.distance for r in
                 relax(idx, _seed(spark, 0), work_dir=scratch, delta_min_state_rows=1).collect()}
     assert finished == dijkstra(edges, 0)[0]
+
+
+@pytest.mark.parametrize("delta_rows", [1_000_000, 1])
+def test_landmark_guided_search_matches_dijkstra(spark, delta_rows):
+    rng = random.Random(9)
+    edges = _random_graph(rng, 60, 240, hub=3)
+    df = spark.createDataFrame(edges, EDGE_SCHEMA)
+    idx = index_edges(df)
+    rev = index_edges(df.select(df.dst.alias("src"), df.src.alias("dst"), "weight"))
+    marks = spark.createDataFrame([(0, 3), (1, 17), (2, 40)], "rank int, id bigint")
+    per_vertex = landmark_distances(idx, rev, marks)
+    guided = with_landmarks(idx, per_vertex)
+    pairs = [(1, 5, 40), (2, 5, 41), (3, 22, 7), (4, 30, 30), (5, 30, 59), (6, 11, 2)]
+    seeds = spark.createDataFrame([(s, s, 0.0) for s in {s for _, s, _ in pairs}],
+                                  "origin bigint, id bigint, distance double")
+    targets = spark.createDataFrame([(s, t) for _, s, t in pairs], "origin bigint, target bigint")
+    tree = relax(guided, seeds, origin=("origin",), spec=RelaxSpec(hops=True, pred=True), targets=targets,
+                 landmarks=per_vertex, delta_min_state_rows=delta_rows)
+    rows = {(r.origin, r.id): r for r in tree.collect()}
+    requests = spark.createDataFrame([(rid, s, t) for rid, s, t in pairs if (s, t) in rows],
+                                     "request_id bigint, origin bigint, target bigint")
+    paths = {r.request_id: r.path for r in walk_back(tree, requests, ["origin"], ["request_id"]).collect()}
+    for rid, s, t in pairs:
+        dist, hops, pred = dijkstra(edges, s)
+        if t not in dist:
+            assert (s, t) not in rows
+            continue
+        assert rows[(s, t)].distance == dist[t] and rows[(s, t)].hops == hops[t]
+        path = paths[rid]
+        assert len(path) == hops[t] + 1 and path[0] == s and path[-1] == t
+        assert all(pred[b] == a for a, b in zip(path, path[1:]))
