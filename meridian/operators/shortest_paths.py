@@ -318,7 +318,8 @@ def _landmark_upper_bounds(seeds: DataFrame, targets: DataFrame, per_vertex: Dat
 
 
 def _delta_round(parts: list[DataFrame], candidates: DataFrame, keys: list[str], spec: RelaxSpec,
-                 work_dir: str | None, round_no: int) -> tuple[DataFrame, int, int]:
+                 work_dir: str | None, round_no: int,
+                 flags: DataFrame | None = None) -> tuple[DataFrame, int, int, int]:
     """Look up the current rows of the candidates' keys only and keep the improvements.
 
     Rows whose ordered fields improve form the delta; ``changed`` marks those whose
@@ -328,7 +329,7 @@ def _delta_round(parts: list[DataFrame], candidates: DataFrame, keys: list[str],
     fields = spec.order_fields()
     best, n_best = _observe_rows(_best_per_key(candidates, keys, spec), as_table=True)
     if n_best == 0:
-        return best.withColumn("changed", F.lit(False)), 0, 0
+        return best.withColumn("changed", F.lit(False)), 0, 0, 0
     probe = best.select(*keys)
     if n_best <= BROADCAST_ROW_LIMIT:
         probe = F.broadcast(probe)
@@ -343,7 +344,7 @@ def _delta_round(parts: list[DataFrame], candidates: DataFrame, keys: list[str],
     delta = joined.where(better).select(*keys, *[F.col(f"_c.{c}").alias(c) for c in fields],
                                         changed.alias("changed"))
     # Stored as a table: its size estimate must not carry the lookup join's product.
-    out = _persist_part(delta, work_dir, round_no, "delta", expected_rows=TABLE_MIN_ROWS)
+    out = _persist_part(delta, work_dir, round_no, "delta", expected_rows=TABLE_MIN_ROWS, flags=flags)
     release(best)
     return out
 
@@ -397,11 +398,14 @@ def relax(index: EdgeIndex, seeds: DataFrame, *, origin: tuple[str, ...] = (), s
         if spec.pred:
             seed_cols.append(F.lit(None).cast(index.edges.schema["src"].dataType).alias("pred"))
         seeded = _best_per_key(seeds.select(*seed_cols), keys, spec).withColumn("changed", F.lit(True))
-        first, state_rows, n_changed = _persist_part(seeded, work_dir, 0, "full")
+        first, state_rows, n_changed, _ = _persist_part(seeded, work_dir, 0, "full")
         parts, round_no = [first], 1
 
     if targets is not None:
         targets = maybe_broadcast(materialize(targets.select(*so, "target").distinct()))
+    flags = None
+    if targets is not None:
+        flags = targets.select(*so, F.col("target").alias("id"), F.lit(True).alias("_is_t")).distinct()
     goal = upper = None
     if targets is not None and landmarks is not None and index.landmarks:
         goal = _detached(_target_landmarks(targets, index, landmarks, so))
@@ -409,13 +413,15 @@ def relax(index: EdgeIndex, seeds: DataFrame, *, origin: tuple[str, ...] = (), s
         upper = _detached(_landmark_upper_bounds(seed_rows, targets, landmarks, list(scope), so, index.landmarks))
 
     n_rounds_bound = None
+    bound, target_hits = None, 0
     while n_changed > 0:
         if max_rounds is not None and round_no > max_rounds:
             break
         frontier = parts[-1].where(F.col("changed")).drop("changed")
-        bound = None
         if targets is not None:
-            bound = _detached(_targets_bound(parts, targets, keys, spec, so, upper))
+            # The bound moves only when a target improves, so it is refreshed only then.
+            if bound is None or target_hits > 0:
+                bound = _detached(_targets_bound(parts, targets, keys, spec, so, upper))
             frontier = (frontier.withColumn("_one", F.lit(1)).join(bound, so or ["_one"], "left")
                         .where(F.col("_bound").isNull() | (F.col("distance") <= F.col("_bound")))
                         .drop("_bound", "_one"))
@@ -435,13 +441,15 @@ def relax(index: EdgeIndex, seeds: DataFrame, *, origin: tuple[str, ...] = (), s
         use_delta = (state_rows >= delta_min_state_rows and n_changed * 8 < state_rows
                      and len(parts) < MAX_STATE_PARTS)
         if use_delta:
-            delta, n_rows, n_changed = _delta_round(parts, candidates, keys, spec, work_dir, round_no)
+            delta, n_rows, n_changed, target_hits = _delta_round(parts, candidates, keys, spec, work_dir,
+                                                                 round_no, flags)
             if n_rows > 0:
                 parts.append(delta)
                 state_rows += n_rows
         else:
             merged = _merge(_union(parts, keys, spec), candidates, keys, spec)
-            full, state_rows, n_changed = _persist_part(merged, work_dir, round_no, "full", state_rows)
+            full, state_rows, n_changed, target_hits = _persist_part(merged, work_dir, round_no, "full",
+                                                                     state_rows, flags)
             for old in parts:
                 release(old)
             parts = [full]
@@ -509,10 +517,21 @@ def _observe_rows(df: DataFrame, as_table: bool = False) -> tuple[DataFrame, int
 
 
 def _persist_part(part: DataFrame, work_dir: str | None, round_no: int, kind: str,
-                  expected_rows: int = 0) -> tuple[DataFrame, int, int]:
-    """Materialize one state part; count its rows and improved rows in the same job."""
+                  expected_rows: int = 0, flags: DataFrame | None = None) -> tuple[DataFrame, int, int, int]:
+    """Materialize one state part; count its rows, improved rows and improved targets in one job.
+
+    ``flags``: keys + ``_is_t`` marking target rows; when given, the third count
+    says whether any target's distance improved this round.
+    """
+    if flags is not None:
+        part = part.join(flags, [c for c in flags.columns if c != "_is_t"], "left")
+    hit = F.count_if(F.col("changed") & F.coalesce(F.col("_is_t"), F.lit(False))) if flags is not None \
+        else F.lit(0).cast("bigint")
     seen = Observation(f"part{round_no}")
-    observed = part.observe(seen, F.count(F.lit(1)).alias("rows"), F.count_if(F.col("changed")).alias("changed"))
+    observed = part.observe(seen, F.count(F.lit(1)).alias("rows"), F.count_if(F.col("changed")).alias("changed"),
+                            hit.alias("hit"))
+    if flags is not None:
+        observed = observed.drop("_is_t")
     if work_dir is None:
         out = materialize(observed, as_table=expected_rows >= TABLE_MIN_ROWS)
     else:
@@ -520,7 +539,7 @@ def _persist_part(part: DataFrame, work_dir: str | None, round_no: int, kind: st
         observed.write.mode("overwrite").parquet(path)
         out = part.sparkSession.read.parquet(path)
     metrics = seen.get
-    return out, int(metrics["rows"]), int(metrics["changed"])
+    return out, int(metrics["rows"]), int(metrics["changed"]), int(metrics["hit"])
 
 
 def _pred_graph_has_cycle(state: DataFrame, scope_origin: list[str]) -> bool:
