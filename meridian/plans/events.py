@@ -208,3 +208,33 @@ def event_confusion_matrix(spark: SparkSession, data_dir: str, num_trees: int =
     return (scored.groupBy(F.col("label").cast("int").alias("label"),
                            F.col("prediction").cast("int").alias("prediction"))
             .agg(F.count(F.lit(1)).alias("n")))
+
+
+# ---- monitoring reports ----
+
+def event_severity_by_country(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per actor-1 country code and severity class: number of valid lines and mean score.
+
+    The conflict picture per country that the classifiers are trained on.  Country
+    codes are skewed (one code can hold a large share of the lines), so the counts
+    are combined map-side before the shuffle.  An empty code is kept as ''.
+    """
+    valid = EV.valid_events(_lines(spark, data_dir))
+    return (valid.groupBy(EV.field(7).alias("country"), F.col("label").cast("int").alias("label"))
+            .agg(F.count(F.lit(1)).alias("n"), F.avg("goldstein_scale").alias("mean_score")))
+
+
+LATE_MIN_DAYS = 30
+
+
+def late_event_arrivals(spark: SparkSession, data_dir: str, min_days: int = LATE_MIN_DAYS) -> DataFrame:
+    """Per export file: valid lines, lines added at least ``min_days`` after the event date, and the
+    largest delay in days.  Late additions change past days' counts, so feeds that publish late
+    are worth watching.  Lines without a readable date added count as not late."""
+    valid = EV.valid_events(_lines(spark, data_dir))
+    delay = F.datediff(F.try_to_date(EV.field(56), "yyyyMMdd"), F.try_to_date(EV.field(1), "yyyyMMdd"))
+    return (valid.select("source_file", delay.alias("delay"))
+            .groupBy("source_file")
+            .agg(F.count(F.lit(1)).alias("n_lines"),
+                 F.count_if(F.col("delay") >= min_days).alias("n_late"),
+                 F.max("delay").alias("max_delay_days")))

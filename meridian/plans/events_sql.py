@@ -52,3 +52,17 @@ p AS (
 SELECT "column", value,
        CAST(row_number() OVER (PARTITION BY "column" ORDER BY value COLLATE "binary") - 1 AS INTEGER) AS index
 FROM p"""
+
+SEVERITY_BY_COUNTRY_SQL = _VALIDITY + """
+SELECT f[8] AS country, label, count(*) AS n,
+       avg(CASE WHEN f[31] = 'nan' THEN 'nan'::DOUBLE ELSE CAST(f[31] AS DOUBLE) END) AS mean_score
+FROM lv GROUP BY f[8], label"""
+
+LATE_ARRIVALS_SQL = _VALIDITY.replace(
+    "SELECT CAST(f[1] AS BIGINT) AS event_id, f,", "SELECT CAST(f[1] AS BIGINT) AS event_id, f, source_file,") + """,
+dl AS (SELECT source_file,
+              date_diff('day', TRY_STRPTIME(f[2], '%Y%m%d')::DATE, TRY_STRPTIME(f[57], '%Y%m%d')::DATE) AS delay
+       FROM v)
+SELECT source_file, count(*) AS n_lines, count(*) FILTER (WHERE delay >= 30) AS n_late,
+       max(delay) AS max_delay_days
+FROM dl GROUP BY source_file"""

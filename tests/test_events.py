@@ -68,7 +68,9 @@ def test_keyed_side_is_md5_of_seed_and_id(spark):
     (events.keyed_event_split, events_sql.KEYED_SPLIT_SQL),
     (events.split_class_counts, events_sql.SPLIT_CLASS_COUNTS_SQL),
     (events.index_categories, events_sql.CATEGORY_INDEX_SQL),
-], ids=["quarantine", "distribution", "split", "class_counts", "categories"])
+    (events.event_severity_by_country, events_sql.SEVERITY_BY_COUNTRY_SQL),
+    (events.late_event_arrivals, events_sql.LATE_ARRIVALS_SQL),
+], ids=["quarantine", "distribution", "split", "class_counts", "categories", "by_country", "late"])
 @pytest.mark.parametrize("folder", ["sf0.001", "odd"])
 def test_event_jobs_match_sql(spark, data_root, folder, job, sql):
     data_dir = os.path.join(data_root, folder)
