@@ -1,4 +1,4 @@
-"""DuckDB reference SQL for the event-line jobs."""
+"""DuckDB statements stating what the event-line jobs return, for the tests."""
 
 _INT = "'[+-]?[0-9]+'"
 _DEC = "'[+-]?([0-9]+\\.?[0-9]*|\\.[0-9]+)([eE][+-]?[0-9]+)?|nan'"

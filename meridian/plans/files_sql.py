@@ -1,4 +1,4 @@
-"""DuckDB reference SQL for the text-file and neighbour-list jobs."""
+"""DuckDB statements stating what the text-file and neighbour-list jobs return, for the tests."""
 
 # Tokens: maximal runs of characters other than space, tab, CR and LF.
 _TOKENS = "regexp_extract_all(value, '[^ \\t\\r\\n]+')"

@@ -1,4 +1,4 @@
-"""DuckDB reference SQL for the road-graph jobs, over tables registered under their names.
+"""DuckDB statements stating what the road-graph jobs return, over tables registered under their names.
 
 Used by the tests to check the Spark jobs on small tables.  The shortest-distance
 statements use DuckDB's keyed recursive CTE, which keeps one row per vertex.

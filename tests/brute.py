@@ -1,4 +1,4 @@
-"""Brute-force single-machine references used only by the tests."""
+"""Brute-force single-machine shortest paths, used only by the tests to check the Spark jobs."""
 
 from __future__ import annotations
 
