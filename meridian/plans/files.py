@@ -94,12 +94,17 @@ def _file_seeds(hdr: DataFrame, source_col) -> DataFrame:
     return hdr.select("file", source_col.cast("bigint").alias("id"), F.lit(0.0).alias("distance"))
 
 
-def edge_list_file_distances(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
-    """Per file, least travel cost from vertex 0 to every vertex the file declares or uses."""
+def edge_list_file_distances(spark: SparkSession, data_dir: str, output_dir: str | None = None,
+                             work_dir: str | None = None) -> DataFrame:
+    """Per file, least travel cost from vertex 0 to every vertex the file declares or uses.
+
+    With ``work_dir`` each round is kept there, so a stopped run resumes from its
+    last finished round.
+    """
     lines = read_table(spark, data_dir, "ewd_lines")
     hdr, verts, usable = _edge_list_graphs(lines)
     index = index_edges(usable, ("file",))
-    reached = relax(index, _file_seeds(hdr, F.lit(0)))
+    reached = relax(index, _file_seeds(hdr, F.lit(0)), work_dir=work_dir)
     result = complete_distances(reached, verts, ["file", "id"]).select("file", "id", "distance")
     if output_dir is not None:
         E.bad_edge_lines(lines).write.mode("overwrite").parquet(os.path.join(output_dir, "quarantine"))

@@ -73,21 +73,24 @@ def road_distances_from_source(spark: SparkSession, data_dir: str, source: int =
     return result
 
 
-def shortest_path_tree(graph: G.Graph, source: int) -> DataFrame:
+def shortest_path_tree(graph: G.Graph, source: int, work_dir: str | None = None) -> DataFrame:
     """(id, distance, hops, pred) for every vertex: the tree chosen by least distance,
     then fewest hops, then lowest predecessor id.  Unreached vertices get +inf and nulls."""
     spark = graph.edges.sparkSession
     index = index_edges(graph.edges)
-    reached = relax(index, _seed(spark, source), spec=RelaxSpec(hops=True, pred=True))
+    reached = relax(index, _seed(spark, source), spec=RelaxSpec(hops=True, pred=True), work_dir=work_dir)
     return complete_distances(reached, graph.vertices.select("id"), ["id"]).select("id", "distance", "hops", "pred")
 
 
 def road_shortest_path_tree(spark: SparkSession, data_dir: str, source: int = DEFAULT_SOURCE,
-                            output_dir: str | None = None) -> DataFrame:
-    """Distance, hop count and predecessor of every vertex on the chosen shortest path."""
+                            output_dir: str | None = None, work_dir: str | None = None) -> DataFrame:
+    """Distance, hop count and predecessor of every vertex on the chosen shortest path.
+
+    ``output_dir`` receives the tree table; ``work_dir`` keeps rounds for resuming.
+    """
     graph = load_road_graph(spark, data_dir)
     _require_vertex(graph, source)
-    tree = shortest_path_tree(graph, source)
+    tree = shortest_path_tree(graph, source, work_dir)
     if output_dir is not None:
         tree.write.mode("overwrite").parquet(os.path.join(output_dir, "tree"))
         tree = spark.read.parquet(os.path.join(output_dir, "tree"))

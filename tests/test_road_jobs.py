@@ -121,3 +121,23 @@ def test_adjacency_lists_sorted_with_sinks(spark, tiny):
     con = duck(tiny)
     n_edges = con.execute("SELECT count(*) FROM road_edges").fetchall()[0][0]
     assert rows.select(F.sum(F.size("neighbors"))).collect()[0][0] == n_edges
+
+
+def test_flagship_resumes_from_work_dir(spark, tiny, scratch):
+    work = os.path.join(scratch, "work")
+    first = {r.id: r.distance for r in road.road_distances_from_source(spark, tiny, work_dir=work).collect()}
+    rounds = sorted(os.listdir(work))
+    again = {r.id: r.distance for r in road.road_distances_from_source(spark, tiny, work_dir=work).collect()}
+    assert again == first
+    assert sorted(os.listdir(work)) == rounds  # a finished run is not redone
+
+
+def test_adjacency_list_element_order(spark, data_root):
+    rows = road.road_adjacency_lists(spark, os.path.join(data_root, "odd")).collect()
+
+    def order(e):
+        w = e["weight"]
+        return (e["dst"], 0 if w is None else (2 if math.isnan(w) else 1), 0.0 if w is None or math.isnan(w) else w)
+
+    for r in rows:
+        assert [order(e) for e in r.neighbors] == sorted(order(e) for e in r.neighbors)
