@@ -81,14 +81,17 @@ def index_edges(edges: DataFrame, scope: tuple[str, ...] = (), *, fanout_chunk:
     salts = materialize(
         degree.where(F.col("out_degree") > fanout_chunk)
         .select(*scope, "src", F.ceil(F.col("out_degree") / fanout_chunk).cast("int").alias("n_salt")))
-    lightest = kept.groupBy(*scope, "src", "dst").agg(F.min("weight").alias("weight"))
     # At most (number of edges / fanout_chunk) rows: a proven bound for the broadcast.
-    salted = (lightest.join(F.broadcast(salts), [*scope, "src"], "left")
+    tagged = (kept.join(F.broadcast(salts), [*scope, "src"], "left")
               .select(*scope, "src",
                       F.when(F.col("n_salt").isNull(), F.lit(0))
                       .otherwise(F.pmod(F.xxhash64("dst"), F.col("n_salt"))).cast("int").alias("salt"),
                       "dst", "weight"))
-    salted = materialize(salted.repartition(*scope, "src", "salt"))
+    # The salt depends only on (src, dst), so one shuffle on (src, salt) both spreads a hot
+    # source over its buckets and already clusters every (src, dst) pair for the reduction.
+    lightest = (tagged.repartition(*scope, "src", "salt")
+                .groupBy(*scope, "src", "salt", "dst").agg(F.min("weight").alias("weight")))
+    salted = materialize(lightest)
     return EdgeIndex(salted, salts, scope)
 
 
