@@ -62,6 +62,7 @@ class EdgeIndex:
     salts: DataFrame
     scope: tuple[str, ...]
     landmarks: int = 0   # when > 0, edges also carry the dst's landmark distances (_lf, _lb)
+    n_split: int = -1    # rows of ``salts``; 0 means no vertex is split (-1: not counted)
 
 
 def index_edges(edges: DataFrame, scope: tuple[str, ...] = (), *, fanout_chunk: int = DEFAULT_FANOUT_CHUNK,
@@ -78,7 +79,7 @@ def index_edges(edges: DataFrame, scope: tuple[str, ...] = (), *, fanout_chunk:
     kept = edges.where(loop_ok)
     # Raw out-degree bounds the reduced out-degree, so it is safe for sizing the split.
     degree = kept.groupBy(*scope, "src").agg(F.count(F.lit(1)).alias("out_degree"))
-    salts = materialize(
+    salts, n_split = _observe_rows(
         degree.where(F.col("out_degree") > fanout_chunk)
         .select(*scope, "src", F.ceil(F.col("out_degree") / fanout_chunk).cast("int").alias("n_salt")))
     # At most (number of edges / fanout_chunk) rows: a proven bound for the broadcast.
@@ -92,7 +93,7 @@ def index_edges(edges: DataFrame, scope: tuple[str, ...] = (), *, fanout_chunk:
     lightest = (tagged.repartition(*scope, "src", "salt")
                 .groupBy(*scope, "src", "salt", "dst").agg(F.min("weight").alias("weight")))
     salted = materialize(lightest)
-    return EdgeIndex(salted, salts, scope)
+    return EdgeIndex(salted, salts, scope, n_split=n_split)
 
 
 def landmark_distances(index: EdgeIndex, reverse_index: EdgeIndex, landmarks: DataFrame) -> DataFrame:
@@ -136,7 +137,7 @@ def with_landmarks(index: EdgeIndex, per_vertex: DataFrame) -> EdgeIndex:
                                       F.coalesce(F.col("_lf"), none).alias("_lf"),
                                       F.coalesce(F.col("_lb"), none).alias("_lb"))
                         .repartition(*scope, "src", "salt"))
-    return EdgeIndex(edges, index.salts, index.scope, k)
+    return EdgeIndex(edges, index.salts, index.scope, k, index.n_split)
 
 
 def _lower_bound(k: int) -> Column:
@@ -199,10 +200,14 @@ class RelaxSpec:
 def _expand(frontier: DataFrame, index: EdgeIndex, origin: tuple[str, ...], spec: RelaxSpec) -> DataFrame:
     """Candidates reached over one edge from each frontier row."""
     scope = index.scope
-    salts = F.broadcast(index.salts.withColumnRenamed("src", "id"))
-    fanned = (frontier.join(salts, [*scope, "id"], "left")
-              .withColumn("salt", F.explode(F.sequence(F.lit(0), F.coalesce(F.col("n_salt"), F.lit(1)) - 1)))
-              .drop("n_salt"))
+    if index.n_split == 0:
+        # No vertex is split: every edge sits in bucket 0.
+        fanned = frontier.withColumn("salt", F.lit(0))
+    else:
+        salts = F.broadcast(index.salts.withColumnRenamed("src", "id"))
+        fanned = (frontier.join(salts, [*scope, "id"], "left")
+                  .withColumn("salt", F.explode(F.sequence(F.lit(0), F.coalesce(F.col("n_salt"), F.lit(1)) - 1)))
+                  .drop("n_salt"))
     edges = index.edges.withColumnRenamed("src", "id")
     joined = fanned.join(edges, [*scope, "id", "salt"])
     cols = [*[F.col(c) for c in scope], *[F.col(c) for c in origin], F.col("dst").alias("id"),
