@@ -131,7 +131,9 @@ def drop_repeated_lines(docs: DataFrame, min_documents: int = MIN_DOCUMENTS, min
     """
     repeated = repeated_lines(docs.select("doc_id", "text"), min_documents, min_chars, batches)
     gone, lines, kept = (fresh_name(docs, n) for n in ("_dropped", "_lines", "_kept"))
-    out = docs.drop("n_lines", "n_dropped").join(repeated.withColumnRenamed("dropped", gone), "doc_id", "left")
+    # Always a merge join: how much text moves must not depend on how many lines recur.
+    repeated = repeated.withColumnRenamed("dropped", gone).hint("merge")
+    out = docs.drop("n_lines", "n_dropped").join(repeated, "doc_id", "left")
     out = out.withColumn(lines, F.split(whole("text"), "\n", -1))
 
     def stays(line: Column) -> Column:
