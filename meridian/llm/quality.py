@@ -160,10 +160,14 @@ def keep_good_documents(docs: DataFrame, labels: DataFrame) -> DataFrame:
     marked = docs.withColumn(stratum, F.coalesce("lang", F.lit("")))
     sample = marked.select("doc_id", stratum, "text").join(labels.select("doc_id", "quality"), "doc_id")
     cutoffs = certified_cutoffs(with_measures(sample), stratum, "defect", "quality")
-    judged = (with_measures(marked, "text", prefix)
-              .join(maybe_broadcast(materialize(cutoffs)), stratum, "left"))
-    passes = ~base_failed(prefix) & ~F.coalesce(F.col(prefix + "defect") > F.col("cutoff"), F.lit(False))
-    return judged.where(passes).select(*[docs[c] for c in docs.columns])
+    cutoffs = materialize(cutoffs).select(F.col(stratum), F.col("cutoff").alias(prefix + "cutoff"))
+    measured = with_measures(marked, "text", prefix)
+    # The optimizer would copy the measures into a filter on them, once for each use; it leaves exploded values alone.
+    verdict = F.struct(base_failed(prefix).alias("failed"), F.col(prefix + "defect").alias("defect"))
+    judged = (measured.select(*docs.columns, stratum, F.explode(F.array(verdict)).alias(prefix + "verdict"))
+              .join(maybe_broadcast(cutoffs), stratum, "left"))
+    over = F.coalesce(F.col(prefix + "verdict.defect") > F.col(prefix + "cutoff"), F.lit(False))
+    return judged.where(~F.col(prefix + "verdict.failed") & ~over).select(*docs.columns)
 
 
 def judge_documents(spark: SparkSession, data_dir: str) -> DataFrame:
