@@ -17,6 +17,8 @@ The Jaccard distance is a metric, and two documents link when it is at most ``RA
 
 from __future__ import annotations
 
+import os
+import zlib
 from collections.abc import Iterator
 
 import numpy as np
@@ -28,11 +30,11 @@ from meridian.llm.components import connected_components
 from meridian.llm.passages import _buffers, _mixed
 from meridian.llm.shingles import shingle_sets
 from meridian.llm.text import read_documents, whole
-from meridian.session import materialize, release
+from meridian.session import materialize
 
 SIMILAR_PERCENT = 75
 # Cells of the table that tells rare shingles from common ones; its size affects speed only.
-CELL_BITS = 22
+CELL_BITS = 24
 SLICES = 64
 # Open members of a region that become pivots in the first round, and growth from round to round.
 PIVOTS, GROWTH = 32, 8
@@ -64,14 +66,14 @@ def _cells(hashes: np.ndarray) -> np.ndarray:
 def _frequency_table(parts: DataFrame) -> np.ndarray:
     """For each cell, how common its hashes are, on a logarithmic scale of one byte.
 
-    ``parts`` has ``slice`` and ``counts``: the counts of one task, one byte per cell.  The table has a
+    ``parts`` has ``slice`` and ``counts``: the counts of one task, one byte per cell, compressed.  The table has a
     fixed size, whatever the corpus.
     """
     def add(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         total: dict[int, np.ndarray] = {}
         for batch in batches:
             for number, counts in zip(batch.column(0).to_pylist(), batch.column(1)):
-                one = np.frombuffer(counts.as_py(), np.uint8).astype(np.int64)
+                one = np.frombuffer(zlib.decompress(counts.as_py()), np.uint8).astype(np.int64)
                 total[number] = total[number] + one if number in total else one
         levels = [np.ceil(8 * np.log2(1 + t.astype(np.float64))).clip(0, 255).astype(np.uint8).tobytes() for t in total.values()]
         yield pa.RecordBatch.from_arrays([pa.array(list(total), pa.int32()), pa.array(levels, pa.binary())], ["slice", "counts"])
@@ -85,7 +87,7 @@ def _frequency_table(parts: DataFrame) -> np.ndarray:
 
 def _counted(counts: np.ndarray) -> pa.RecordBatch:
     slices = counts.clip(0, 255).astype(np.uint8).reshape(SLICES, -1)
-    return pa.RecordBatch.from_arrays([pa.array(range(SLICES), pa.int32()), pa.array([s.tobytes() for s in slices], pa.binary())],
+    return pa.RecordBatch.from_arrays([pa.array(range(SLICES), pa.int32()), pa.array([zlib.compress(s.tobytes(), 1) for s in slices], pa.binary())],
                                       ["slice", "counts"])
 
 
@@ -94,7 +96,7 @@ def _common_shingles(texts: DataFrame) -> np.ndarray:
         counts = np.zeros(1 << CELL_BITS, np.int32)
         for batch in batches:
             for shingles in _sets(batch.column(0)):
-                np.add.at(counts, _cells(shingles), 1)
+                counts[_cells(shingles)] += 1
         yield _counted(counts)
 
     return _frequency_table(texts.select("text").mapInArrow(count, "slice int, counts binary"))
@@ -148,16 +150,18 @@ def _regions(texts: DataFrame, percent: int) -> DataFrame:
             .mapInArrow(elect, "pivot bigint, x bigint").distinct())
 
 
-def _class_sets(texts: DataFrame, wanted: DataFrame) -> DataFrame:
-    """``(x, shingles)`` of the ``wanted`` classes."""
+def _store_sets(texts: DataFrame, wanted: DataFrame) -> str:
+    """The name of a new table ``(x, shingles)`` of the ``wanted`` classes, filed by class so that joins need not shuffle it."""
     marks = texts.sparkSession.sparkContext.broadcast(_marked_classes(wanted))
 
     def pick(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        sent = set()
         for batch in batches:
             names, sets = [], []
             for own in _sets(batch.column(0)):
                 name = _class_of(own)
-                if name is not None and marks.value[_cells(np.array([name]))[0]]:
+                if name is not None and name not in sent and marks.value[_cells(np.array([name]))[0]]:
+                    sent.add(name)
                     names.append(name)
                     sets.append(own.view(np.int64))
             if names:
@@ -167,7 +171,11 @@ def _class_sets(texts: DataFrame, wanted: DataFrame) -> DataFrame:
                     ["x", "shingles"])
 
     found = texts.select("text").mapInArrow(pick, "x bigint, shingles array<bigint>")
-    return found.groupBy("x").agg(F.first("shingles").alias("shingles")).join(wanted, "x", "left_semi")
+    sets = found.groupBy("x").agg(F.first("shingles").alias("shingles")).join(wanted, "x", "left_semi")
+    name = f"shingle_sets_{os.urandom(8).hex()}"
+    buckets = int(texts.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    sets.write.bucketBy(buckets, "x").format("parquet").saveAsTable(name)
+    return name
 
 
 def _compared(pairs: DataFrame, sets: DataFrame) -> DataFrame:
@@ -185,9 +193,11 @@ def _linked(percent: int):
 
 def class_links(texts: DataFrame, percent: int = SIMILAR_PERCENT) -> DataFrame:
     """``(node, root)`` of the connected components of all classes that link to another."""
+    spark = texts.sparkSession
     regions = materialize(_regions(texts, percent), as_table=True)
     members = regions.select("x").unionAll(regions.select(F.col("pivot").alias("x"))).distinct()
-    sets = materialize(_class_sets(texts, materialize(members)), as_table=True)
+    stored = _store_sets(texts, materialize(members))
+    sets = spark.table(stored)
     near = _compared(regions.withColumnRenamed("pivot", "y"), sets)
     members = materialize(near.select(F.col("y").alias("pivot"), "x", (1 - F.col("both") / F.col("all")).alias("apart"),
                                       _linked(percent).alias("linked")), as_table=True)
@@ -204,6 +214,7 @@ def class_links(texts: DataFrame, percent: int = SIMILAR_PERCENT) -> DataFrame:
         order = Window.partitionBy("pivot").orderBy(F.when(opened, 0).otherwise(1), "x")
         named = materialize(named.withColumn("turn", opened & (F.row_number().over(order) <= most)), as_table=True)
         if named.where("turn").isEmpty():
+            spark.sql(f"DROP TABLE {stored} PURGE")
             return roots
         turn = named.where("turn").select("pivot", F.col("x").alias("y"), F.col("apart").alias("y_apart"), F.col("root").alias("y_root"))
         # A margin for the rounding of the distances.

@@ -141,30 +141,42 @@ def _cut_out(docs: DataFrame, wanted: DataFrame, length: int) -> DataFrame:
     columns = joined.select("body", *[F.col("runs").getField(c).alias(c) for c in ("at", "n", "id")])
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        parts, names, shifts, size = [], [], [], 0
+
+        def filed() -> pa.RecordBatch:
+            data, ends = np.concatenate(parts), np.cumsum([len(part) for part in parts])
+            begins = ends - [len(part) for part in parts]
+            first, n, gram, _, again = runs(data, ends, length, LONG_GRAM)
+            owner = np.searchsorted(begins, first, "right") - 1
+            text = data.tobytes()
+            return pa.RecordBatch.from_arrays(
+                [pa.array(gram), pa.array(np.array(names)[owner]), pa.array(first - begins[owner] + np.array(shifts)[owner]), pa.array(again),
+                 pa.array([text[a:b] for a, b in zip(first, first + n + length - 1)], pa.binary())], ["gram", "id", "at", "again", "text"])
+
         for batch in batches:
             for body, *spans in zip(*[batch.column(i) for i in range(4)]):
                 body = np.frombuffer(body.as_py(), np.uint8)
-                out = []
                 for at, n, run in zip(*[s.as_py() for s in spans]):
-                    part = body[at:at + n + length - 1]
-                    for bounds in _stretches(np.array([0, len(part)]), length):
-                        low = bounds[0]
-                        piece = part[low:bounds[1]]
-                        first, count, gram, _, _ = runs(piece, np.array([len(piece)]), length, LONG_GRAM)
-                        out += [(g, run, low + a, piece[a:a + c + length - 1].tobytes()) for g, a, c in zip(gram, first, count)]
-                if out:
-                    gram, run, at, text = zip(*out)
-                    yield pa.RecordBatch.from_arrays([pa.array(gram, pa.int64()), pa.array(run, pa.int64()), pa.array(at, pa.int64()),
-                                                      pa.array(text, pa.binary())], ["gram", "id", "at", "text"])
+                    # A run longer than a stretch goes in parts that overlap.
+                    for low in range(0, n, STRETCH):
+                        parts.append(body[at + low:at + min(n, low + STRETCH) + length - 1])
+                        names.append(run)
+                        shifts.append(low)
+                        size += len(parts[-1])
+                        if size >= STRETCH:
+                            yield filed()
+                            parts, names, shifts, size = [], [], [], 0
+        if parts:
+            yield filed()
 
-    return columns.mapInArrow(cut, "gram bigint, id bigint, at bigint, text binary")
+    return columns.mapInArrow(cut, "gram bigint, id bigint, at bigint, again boolean, text binary")
 
 
 def _repeated_parts(texts: DataFrame, length: int) -> DataFrame:
     """Spans ``(id, low, high)`` of repeated starts among texts filed under the same gram."""
     def compare(rows: list[tuple]) -> pa.RecordBatch:
-        data = np.frombuffer(b"".join(r[3] for r in rows), np.uint8)
-        ends = np.cumsum([len(r[3]) for r in rows])
+        data = np.frombuffer(b"".join(r[4] for r in rows), np.uint8)
+        ends = np.cumsum([len(r[4]) for r in rows])
         begins = np.concatenate([[0], ends[:-1]])
         starts = np.ones(len(data), bool)
         for end in ends:
@@ -178,15 +190,21 @@ def _repeated_parts(texts: DataFrame, length: int) -> DataFrame:
                                           ["id", "low", "high"])
 
     def groups(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        held, size = [], 0
+        held, size, group = [], 0, []
         for batch in batches:
-            for row in zip(*[batch.column(i).to_pylist() for i in range(4)]):
-                # Whole groups only: the sorted rows of a gram are never divided.
-                if size >= STRETCH and row[0] != held[-1][0]:
-                    yield compare(held)
-                    held, size = [], 0
-                held.append(row)
-                size += len(row[3])
+            for row in zip(*[batch.column(i).to_pylist() for i in range(5)]):
+                if group and row[0] != group[0][0]:
+                    # A gram that occurs once files no repeat; other groups are compared whole.
+                    if len(group) > 1 or group[0][3]:
+                        held += group
+                        size += sum(len(r[4]) for r in group)
+                        if size >= STRETCH:
+                            yield compare(held)
+                            held, size = [], 0
+                    group = []
+                group.append(row)
+        if len(group) > 1 or group and group[0][3]:
+            held += group
         if held:
             yield compare(held)
 
