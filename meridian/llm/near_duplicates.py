@@ -12,7 +12,8 @@ The Jaccard distance is a metric, and two documents link when it is at most ``RA
   linked to it.  By the triangle inequality, two members can only be linked if their distances to the
   pivot differ by at most the radius.
 * The members not yet connected to their pivot become pivots of the region themselves, more of them
-  in each round, and are compared with the members in that window, until none is left open.
+  in each round, and are compared with the members in that window, until none is left open.  A small
+  sketch of each set bounds their difference from below and rules out most of these pairs.
 """
 
 from __future__ import annotations
@@ -39,6 +40,8 @@ SLICES = 64
 # Open members of a region that become pivots in the first round, and growth from round to round.
 PIVOTS, GROWTH = 32, 8
 TEXT_BYTES = 1 << 20
+# Bits of the parity sketch that rules out most pairs before their sets are read.
+PARITY_BITS = 1024
 
 
 def _sets(column: pa.Array) -> Iterator[np.ndarray]:
@@ -59,6 +62,16 @@ def _class_of(shingles: np.ndarray) -> int | None:
     return int(_mixed(both).view(np.int64)[0])
 
 
+def _parity(shingles: np.ndarray) -> np.ndarray:
+    """For each of ``PARITY_BITS`` groups of hashes, whether the set holds an odd number of them.
+
+    Each shingle that only one of two sets holds changes one bit, so the sketches differ in at most as
+    many bits as the sets in shingles.
+    """
+    counts = np.bincount((shingles % np.uint64(PARITY_BITS)).astype(np.int64), minlength=PARITY_BITS)
+    return np.packbits((counts & 1).astype(np.uint8)).view(np.int64)
+
+
 def _cells(hashes: np.ndarray) -> np.ndarray:
     return (hashes.view(np.uint64) >> np.uint64(64 - CELL_BITS)).astype(np.int64)
 
@@ -151,7 +164,7 @@ def _regions(texts: DataFrame, percent: int) -> DataFrame:
 
 
 def _store_sets(texts: DataFrame, wanted: DataFrame) -> str:
-    """The name of a new table ``(x, shingles)`` of the ``wanted`` classes, filed by class so that joins need not shuffle it."""
+    """The name of a new table ``(x, shingles, parity)`` of the ``wanted`` classes, filed by class so that joins need not shuffle it."""
     marks = texts.sparkSession.sparkContext.broadcast(_marked_classes(wanted))
 
     def pick(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -167,11 +180,13 @@ def _store_sets(texts: DataFrame, wanted: DataFrame) -> str:
             if names:
                 offsets = np.cumsum([0, *map(len, sets)]).astype(np.int32)
                 yield pa.RecordBatch.from_arrays(
-                    [pa.array(names, pa.int64()), pa.ListArray.from_arrays(pa.array(offsets), pa.array(np.concatenate(sets)))],
-                    ["x", "shingles"])
+                    [pa.array(names, pa.int64()), pa.ListArray.from_arrays(pa.array(offsets), pa.array(np.concatenate(sets))),
+                     pa.array([_parity(own.view(np.uint64)) for own in sets], pa.list_(pa.int64()))],
+                    ["x", "shingles", "parity"])
 
-    found = texts.select("text").mapInArrow(pick, "x bigint, shingles array<bigint>")
-    sets = found.groupBy("x").agg(F.first("shingles").alias("shingles")).join(wanted, "x", "left_semi")
+    found = texts.select("text").mapInArrow(pick, "x bigint, shingles array<bigint>, parity array<bigint>")
+    sets = (found.groupBy("x").agg(F.first("shingles").alias("shingles"), F.first("parity").alias("parity"))
+            .join(wanted, "x", "left_semi").select("x", F.size("shingles").alias("n"), "parity", "shingles"))
     name = f"shingle_sets_{os.urandom(8).hex()}"
     buckets = int(texts.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     sets.write.bucketBy(buckets, "x").format("parquet").saveAsTable(name)
@@ -180,8 +195,8 @@ def _store_sets(texts: DataFrame, wanted: DataFrame) -> str:
 
 def _compared(pairs: DataFrame, sets: DataFrame) -> DataFrame:
     """``pairs`` (``x``, ``y``) with the sizes of their sets' union and intersection."""
-    first = sets.withColumnsRenamed({"shingles": "of_x"})
-    second = sets.withColumnsRenamed({"x": "y", "shingles": "of_y"})
+    first = sets.select("x", F.col("shingles").alias("of_x"))
+    second = sets.select(F.col("x").alias("y"), F.col("shingles").alias("of_y"))
     both = F.size(F.array_intersect("of_x", "of_y"))
     return (pairs.join(first, "x").join(second, "y").withColumn("both", both)
             .withColumn("all", F.size("of_x") + F.size("of_y") - F.col("both")).drop("of_x", "of_y"))
@@ -202,7 +217,8 @@ def class_links(texts: DataFrame, percent: int = SIMILAR_PERCENT) -> DataFrame:
     members = materialize(near.select(F.col("y").alias("pivot"), "x", (1 - F.col("both") / F.col("all")).alias("apart"),
                                       _linked(percent).alias("linked")), as_table=True)
     links = members.where("linked").select(F.col("x").alias("a"), F.col("pivot").alias("b"))
-    members = members.select("pivot", "x", "apart", F.lit(False).alias("done"))
+    members = materialize(members.join(sets.select("x", "n", "parity"), "x")
+                          .select("pivot", "x", "apart", "n", "parity", F.lit(False).alias("done")), as_table=True)
     most = PIVOTS
     while True:
         roots = materialize(connected_components(links))
@@ -216,14 +232,18 @@ def class_links(texts: DataFrame, percent: int = SIMILAR_PERCENT) -> DataFrame:
         if named.where("turn").isEmpty():
             spark.sql(f"DROP TABLE {stored} PURGE")
             return roots
-        turn = named.where("turn").select("pivot", F.col("x").alias("y"), F.col("apart").alias("y_apart"), F.col("root").alias("y_root"))
+        turn = named.where("turn").select(F.col("pivot").alias("of"), F.col("x").alias("y"), *[
+            F.col(c).alias(f"y_{c}") for c in ("apart", "root", "n", "parity")])
         # A margin for the rounding of the distances.
         window = F.abs(F.col("apart") - F.col("y_apart")) <= 1 - percent / 100 + 1e-9
-        pairs = (named.join(turn, "pivot").where(window & (F.col("root") != F.col("y_root")))
+        differing = sum((F.bit_count(F.get("parity", F.lit(i)).bitwiseXOR(F.get("y_parity", F.lit(i))))
+                         for i in range(PARITY_BITS // 64)), F.lit(0))
+        possible = (100 + percent) * differing <= (100 - percent) * (F.col("n") + F.col("y_n"))
+        pairs = (named.join(turn, (F.col("pivot") == F.col("of")) & (F.col("root") != F.col("y_root")) & window & possible)
                  .select(F.least("x", "y").alias("x"), F.greatest("x", "y").alias("y")).distinct())
         found = _compared(pairs, sets).where(_linked(percent)).select(F.col("x").alias("a"), F.col("y").alias("b"))
         links = materialize(roots.select(F.col("node").alias("a"), F.col("root").alias("b")).unionAll(found), as_table=True)
-        members = named.select("pivot", "x", "apart", (F.col("done") | F.col("turn")).alias("done"))
+        members = named.select("pivot", "x", "apart", "n", "parity", (F.col("done") | F.col("turn")).alias("done"))
         most *= GROWTH
 
 

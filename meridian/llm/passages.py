@@ -190,21 +190,38 @@ def _repeated_parts(texts: DataFrame, length: int) -> DataFrame:
                                           ["id", "low", "high"])
 
     def groups(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        held, size, group = [], 0, []
+        held, size, group = [], 0, {}
+        gram = None
+
+        def close_group() -> tuple[list[tuple], list[tuple]]:
+            """Rows to compare, one for each text, and rows that are repeated as a whole."""
+            same = [row for rows in group.values() if len(rows) > 1 for row in rows]
+            different = [rows[0] for rows in group.values()]
+            # A single text under a gram that it holds once has no repeat of its own.
+            return (different if len(different) > 1 or different and different[0][3] else []), same
+
+        def whole_spans(rows: list[tuple]) -> pa.RecordBatch:
+            at = np.array([r[2] for r in rows], np.int64)
+            return pa.RecordBatch.from_arrays([pa.array([r[1] for r in rows], pa.int64()), pa.array(at),
+                                               pa.array(at + [len(r[4]) - length + 1 for r in rows])], ["id", "low", "high"])
+
         for batch in batches:
             for row in zip(*[batch.column(i).to_pylist() for i in range(5)]):
-                if group and row[0] != group[0][0]:
-                    # A gram that occurs once files no repeat; other groups are compared whole.
-                    if len(group) > 1 or group[0][3]:
-                        held += group
-                        size += sum(len(r[4]) for r in group)
-                        if size >= STRETCH:
-                            yield compare(held)
-                            held, size = [], 0
-                    group = []
-                group.append(row)
-        if len(group) > 1 or group and group[0][3]:
-            held += group
+                if row[0] != gram:
+                    different, same = close_group()
+                    held += different
+                    size += sum(len(r[4]) for r in different)
+                    if same:
+                        yield whole_spans(same)
+                    if size >= STRETCH:
+                        yield compare(held)
+                        held, size = [], 0
+                    gram, group = row[0], {}
+                group.setdefault(row[4], []).append(row)
+        different, same = close_group()
+        held += different
+        if same:
+            yield whole_spans(same)
         if held:
             yield compare(held)
 
