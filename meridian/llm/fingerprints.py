@@ -73,5 +73,5 @@ def fingerprint_texts(df: DataFrame, text_col: str = "text", others: tuple[str,
                 [*[f.name for f in rest], *made])
 
     kinds = [f"`{f.name}` {f.dataType.simpleString()}" for f in rest]
-    kinds += [f"`{c}` {'double' if c.startswith('near_') else 'string'}" for c in made]
+    kinds += [f"`{c}` {'string' if i < len(texts) else 'double'}" for i, c in enumerate(made)]
     return df.select(*[F.col(f"`{f.name}`") for f in rest], *[whole(c).alias(c) for c in texts]).mapInArrow(compare, ", ".join(kinds))
