@@ -389,9 +389,12 @@ def relax(index: EdgeIndex, seeds: DataFrame, *, origin: tuple[str, ...] = (), s
     keys = [*scope, *origin, "id"]
     fields = spec.order_fields()
     so = [*scope, *origin]
-    if negative and not spec.pred:
-        raise ValueError("negative weights need predecessor tracking to detect cycles")
+    if negative and not (spec.pred and spec.hops):
+        # Without hop counts, the predecessors of a zero-weight cycle can form a loop like those of a negative one.
+        raise ValueError("negative weights need predecessors and hops to detect cycles")
 
+    if work_dir is not None:
+        _claim_work_dir(spark, work_dir, index, seeds, f"{scope} {origin} {spec} {max_distance} {negative}")
     resumed = _resume_parts(spark, work_dir) if work_dir is not None else None
     if resumed is not None:
         parts, round_no = resumed
@@ -424,24 +427,24 @@ def relax(index: EdgeIndex, seeds: DataFrame, *, origin: tuple[str, ...] = (), s
     bound, target_hits = None, 0
     while n_changed > 0:
         if max_rounds is not None and round_no > max_rounds:
-            break
+            raise RuntimeError(f"the search is not finished after {max_rounds} rounds")
         frontier = parts[-1].where(F.col("changed")).drop("changed")
         if targets is not None:
             # The bound moves only when a target improves, so it is refreshed only then.
             if bound is None or target_hits > 0:
                 bound = _detached(_targets_bound(parts, targets, keys, spec, so, upper))
             frontier = (frontier.withColumn("_one", F.lit(1)).join(bound, so or ["_one"], "left")
-                        .where(F.col("_bound").isNull() | (F.col("distance") <= F.col("_bound")))
+                        .where(F.col("_bound").isNull() | (F.col("distance") <= _with_tolerance(F.col("_bound"))))
                         .drop("_bound", "_one"))
         candidates = _expand(frontier, index, origin, spec)
         if index.landmarks:
             if goal is not None:
                 # Keep a candidate only if it may still lead to some target of its origin.
-                limit = F.col("_bound") + F.lit(1e-9) * F.greatest(F.lit(1.0), F.abs(F.col("_bound")))
+                limit, ahead = _with_tolerance(F.col("_bound")), _lower_bound(index.landmarks)
                 candidates = (candidates.withColumn("_one", F.lit(1))
                               .join(bound, so or ["_one"], "left").join(goal, so or ["_one"], "left")
                               .where(F.col("_bound").isNull() | F.col("_tf").isNull()
-                                     | (F.col("distance") + _lower_bound(index.landmarks) <= limit))
+                                     | ((ahead < F.lit(float("inf"))) & (F.col("distance") + ahead <= limit)))
                               .drop("_bound", "_tf", "_tb", "_one"))
             candidates = candidates.drop("_lf", "_lb")
         if max_distance is not None:
@@ -476,6 +479,27 @@ def relax(index: EdgeIndex, seeds: DataFrame, *, origin: tuple[str, ...] = (), s
     return materialize(_current(parts, keys, spec))
 
 
+def _with_tolerance(bound: Column) -> Column:
+    """``bound`` with room for rounding: landmark distances add the weights of a path in another order."""
+    return bound + F.lit(1e-9) * F.greatest(F.lit(1.0), F.abs(bound))
+
+
+def _claim_work_dir(spark, work_dir: str, index: EdgeIndex, seeds: DataFrame, options: str) -> None:
+    """Note in a new ``work_dir`` which search it belongs to; refuse one that belongs to another."""
+    def contents(df: DataFrame) -> str:
+        digest = F.sum(F.xxhash64(*df.columns).cast("decimal(38,0)"))
+        return str(tuple(df.agg(F.count(F.lit(1)), digest).first()))
+
+    identity = f"{contents(index.edges)} {contents(seeds)} {options}".replace("\n", " ")
+    note = os.path.join(work_dir, "search")
+    path = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(note)
+    if path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(path):
+        if [row.value for row in spark.read.text(note).collect()] != [identity]:
+            raise ValueError(f"{work_dir} holds the rounds of another search; use a new folder")
+    else:
+        spark.createDataFrame([(identity,)], "value string").coalesce(1).write.text(note)
+
+
 def _part_name(round_no: int, kind: str) -> str:
     return f"part={round_no:06d}-{kind}"
 

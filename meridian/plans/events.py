@@ -133,7 +133,7 @@ def prepared_split(lines: DataFrame, seed: int = 0, one_hot: bool = False) -> Da
     valid = split_events(lines, seed)
     if one_hot:
         valid = one_hot_frame(valid)
-        features = C.array_to_vector(F.col("features"))
+        features = C.array_to_vector(F.transform("features", lambda x: F.nanvl(x, F.lit(0.0))))
     else:
         features = C.feature_vector(EV.FEATURES)
     return materialize(valid.select("event_id", "side", C.nominal_label(F.col("label")),

@@ -22,9 +22,6 @@ from meridian.session import materialize
 DEFAULT_SOURCE = 1000003
 # The eight fixed hub junctions of the road network.
 HUBS = (1000003, 1000010, 1000017, 1000024, 1000031, 1000038, 1000045, 1000052)
-# Sources x vertices from which a multi-source search first computes landmark distances:
-# below it the two extra landmark searches cost more than the pruning saves.
-LANDMARK_MIN_PAIRS = 4_000_000
 
 
 def _tables(spark: SparkSession, data_dir: str):
@@ -239,8 +236,7 @@ def _multi_source_search(graph: G.Graph, requests: DataFrame, spec: RelaxSpec,
     """One search for all distinct request sources at once, pruned toward each source's targets.
 
     Frontier rows farther than the best distance found so far to every target of
-    their source are not expanded.  When sources x vertices is large, landmark
-    distances (to and from the hubs) add an upper bound before any target is
+    their source are not expanded.  Landmark distances (to and from the hubs) add an upper bound before any target is
     reached and a lower bound per candidate, and candidates that cannot beat the
     bound are never stored.  All bounds are exact, so answers are exact.
     """
@@ -250,8 +246,6 @@ def _multi_source_search(graph: G.Graph, requests: DataFrame, spec: RelaxSpec,
                       F.lit(0.0).alias("distance")).distinct()
     targets = ok.select(F.col("source_id").alias("origin"), F.col("target_id").alias("target"))
     index = index_edges(graph.edges)
-    if seeds.count() * graph.vertices.count() < LANDMARK_MIN_PAIRS:
-        return relax(index, seeds, origin=("origin",), spec=spec, targets=targets)
     marks = (spark.createDataFrame(list(enumerate(landmarks)), "rank int, id bigint")
              .join(graph.vertices.select("id"), "id", "left_semi"))
     reverse = index_edges(graph.edges.select(F.col("dst").alias("src"), F.col("src").alias("dst"), "weight"))
@@ -333,7 +327,7 @@ def negative_weight_distances(spark: SparkSession, data_dir: str, source: int =
     graph = load_road_graph(spark, data_dir, allow_negative=True)
     _require_vertex(graph, source)
     index = index_edges(graph.edges, keep_negative_loops=True)
-    reached = relax(index, _seed(spark, source), spec=RelaxSpec(pred=True), negative=True)
+    reached = relax(index, _seed(spark, source), spec=RelaxSpec(hops=True, pred=True), negative=True)
     return complete_distances(reached, graph.vertices.select("id"), ["id"]).select("id", "distance")
 
 

@@ -60,7 +60,12 @@ def _is_decimal(i: int) -> Column:
 
 
 def with_fields(lines: DataFrame) -> DataFrame:
-    return lines.withColumn("fields", split_fields(F.col("value")))
+    """Lines with their ``fields``, split once.
+
+    The optimizer copies a plain expression into every later check of a field; it leaves exploded
+    values alone.
+    """
+    return lines.withColumn("fields", F.explode(F.array(split_fields(F.col("value")))))
 
 
 def invalid_reason(fields_col: str = "fields") -> Column:

@@ -171,8 +171,11 @@ def ingest_event_files(spark: SparkSession, data_dir: str, output_dir: str | Non
     """Run the ingest over everything available in ``event_lines`` and return the event table."""
     out = output_dir or scratch_path(spark, "event-ingest")
     source = table_path(data_dir, "event_lines")
-    query = start_ingest(spark, os.path.dirname(source), os.path.join(out, "events"),
+    # The table is one file or a folder of part files; a stream reads folders only.
+    path, fs = _hadoop_fs(spark, source)
+    is_folder = fs.getFileStatus(path).isDirectory()
+    query = start_ingest(spark, source if is_folder else os.path.dirname(source), os.path.join(out, "events"),
                          os.path.join(out, "quarantine"), os.path.join(out, "_stream_checkpoint"), buckets,
-                         file_glob=os.path.basename(source))
+                         file_glob=None if is_folder else os.path.basename(source))
     query.awaitTermination()
     return read_event_table(spark, os.path.join(out, "events"))

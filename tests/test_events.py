@@ -145,3 +145,22 @@ def test_stream_restart_neither_loses_nor_doubles(spark, tiny, scratch):
     con = duck(tiny)
     want = con.execute(events_sql.KEYED_SPLIT_SQL).fetchall()
     assert n == len({r[0] for r in want})
+
+
+def test_ingest_reads_a_table_of_several_part_files(spark, tiny, scratch):
+    import os
+
+    from meridian.streaming.event_ingest import ingest_event_files
+
+    parts = os.path.join(scratch, "event_lines.parquet")
+    spark.read.parquet(os.path.join(tiny, "event_lines.parquet")).repartition(3).write.parquet(parts)
+    got = {tuple(map(str, r)) for r in ingest_event_files(spark, scratch).select("event_id").collect()}
+    want = {tuple(map(str, r)) for r in ingest_event_files(spark, tiny).select("event_id").collect()}
+    assert got == want and got
+
+
+def test_missing_coordinates_do_not_stop_training(spark):
+    from meridian.operators.classification import feature_vector
+
+    row = spark.createDataFrame([(float("nan"), 2.0)], "a double, b double").select(feature_vector(["a", "b"]).alias("v")).first()
+    assert list(row.v) == [0.0, 2.0]

@@ -4,7 +4,6 @@ import os
 import pytest
 from pyspark.sql import functions as F
 
-from meridian.operators.shortest_paths import NegativeCycleError
 from meridian.plans import road, road_sql
 from tests.sqlcheck import assert_same, duck
 
@@ -105,10 +104,7 @@ def test_profile_and_negative_weights(spark, tiny):
     finite = [d for d in dist if not math.isinf(d)]
     assert prof.n_vertices == len(dist) and prof.n_reached == len(finite)
     assert prof.max_distance == max(finite) and abs(prof.sum_distance - sum(finite)) < 1e-6
-    try:
-        neg = {r.id: r.distance for r in road.negative_weight_distances(spark, tiny).collect()}
-    except NegativeCycleError:
-        return
+    neg = {r.id: r.distance for r in road.negative_weight_distances(spark, tiny).collect()}
     con = duck(tiny)
     for s, d, w in con.execute("SELECT src, dst, weight FROM road_edges WHERE weight IS NOT NULL "
                                "AND NOT isnan(weight)").fetchall():
@@ -141,3 +137,10 @@ def test_adjacency_list_element_order(spark, data_root):
 
     for r in rows:
         assert [order(e) for e in r.neighbors] == sorted(order(e) for e in r.neighbors)
+
+
+def test_work_dir_of_another_source_is_refused(spark, tiny, scratch):
+    work = os.path.join(scratch, "rounds")
+    road.road_distances_from_source(spark, tiny, work_dir=work).count()
+    with pytest.raises(ValueError, match="another search"):
+        road.road_distances_from_source(spark, tiny, source=1000010, work_dir=work)

@@ -123,20 +123,20 @@ def test_negative_weights_and_cycles(spark):
     edges = [(0, 1, 4.0), (0, 2, 1.0), (2, 1, -2.0), (1, 3, 1.0), (3, 4, -1.0)]
     idx = index_edges(spark.createDataFrame(edges, EDGE_SCHEMA), keep_negative_loops=True)
     got = {r.id: r.distance for r in
-           relax(idx, _seed(spark, 0), spec=RelaxSpec(pred=True), negative=True).collect()}
+           relax(idx, _seed(spark, 0), spec=RelaxSpec(hops=True, pred=True), negative=True).collect()}
     assert got == bellman_ford(edges, 0, {0, 1, 2, 3, 4})
     cyclic = edges + [(4, 2, -1.0)]
     idx = index_edges(spark.createDataFrame(cyclic, EDGE_SCHEMA), keep_negative_loops=True)
     with pytest.raises(NegativeCycleError):
-        relax(idx, _seed(spark, 0), spec=RelaxSpec(pred=True), negative=True)
+        relax(idx, _seed(spark, 0), spec=RelaxSpec(hops=True, pred=True), negative=True)
 
 
 def test_resume_from_work_dir(spark, scratch):
     rng = random.Random(4)
     edges = _random_graph(rng, 40, 150)
     idx = index_edges(spark.createDataFrame(edges, EDGE_SCHEMA))
-    partial = relax(idx, _seed(spark, 0), max_rounds=3, work_dir=scratch, delta_min_state_rows=1)
-    assert partial.count() > 0
+    with pytest.raises(RuntimeError, match="not finished"):
+        relax(idx, _seed(spark, 0), max_rounds=3, work_dir=scratch, delta_min_state_rows=1)
     finished = {r.id: r.distance for r in
                 relax(idx, _seed(spark, 0), work_dir=scratch, delta_min_state_rows=1).collect()}
     assert finished == dijkstra(edges, 0)[0]
@@ -171,3 +171,23 @@ def test_landmark_guided_search_matches_dijkstra(spark, delta_rows):
         path = paths[rid]
         assert len(path) == hops[t] + 1 and path[0] == s and path[-1] == t
         assert all(pred[b] == a for a, b in zip(path, path[1:]))
+
+
+def test_zero_weight_cycle_is_not_a_negative_one(spark):
+    edges = [(i, i + 1, 1.0) for i in range(30)] + [(5, 4, -1.0), (12, 11, 0.0), (11, 12, 0.0)]
+    idx = index_edges(spark.createDataFrame(edges, EDGE_SCHEMA), keep_negative_loops=True)
+    got = {r.id: r.distance for r in relax(idx, _seed(spark, 0), spec=RelaxSpec(hops=True, pred=True), negative=True).collect()}
+    assert got[11] == 11.0 and got[12] == 11.0 and got[30] == 29.0
+
+
+def test_landmark_bounds_allow_for_rounding_and_unreachable_targets(spark):
+    edges = [(1, 2, 0.1), (2, 3, 0.2), (3, 4, 0.3), (4, 5, 0.0), (6, 1, 1.0)]
+    df = spark.createDataFrame(edges, EDGE_SCHEMA)
+    idx = index_edges(df)
+    rev = index_edges(df.select(df.dst.alias("src"), df.src.alias("dst"), "weight"))
+    per_vertex = landmark_distances(idx, rev, spark.createDataFrame([(0, 2)], "rank int, id bigint"))
+    seeds = spark.createDataFrame([(1, 1, 0.0), (2, 2, 0.0)], "origin bigint, id bigint, distance double")
+    targets = spark.createDataFrame([(1, 5), (2, 6)], "origin bigint, target bigint")
+    rows = {(r.origin, r.id): r.distance for r in relax(with_landmarks(idx, per_vertex), seeds, origin=("origin",),
+                                                        targets=targets, landmarks=per_vertex).collect()}
+    assert rows[(1, 5)] == 0.1 + 0.2 + 0.3 + 0.0 and (2, 6) not in rows
