@@ -42,11 +42,12 @@ class LineRuns:
         self.spark, self.fanout = spark, fanout
         self.buckets = buckets or int(spark.conf.get("spark.sql.shuffle.partitions"))
         self.levels: list[list[str]] = [[]]
-        self.repeats: list[DataFrame] = []
+        self.repeats: list[str] = []
 
     def _store(self, rows: DataFrame) -> str:
         name = f"line_run_{os.urandom(8).hex()}"
-        rows.write.bucketBy(self.buckets, *HASH).sortBy(*HASH).format("parquet").saveAsTable(name)
+        # One file for each bucket; rows that are already dealt by hash are not moved again.
+        rows.repartition(self.buckets, *HASH).write.bucketBy(self.buckets, *HASH).sortBy(*HASH).format("parquet").saveAsTable(name)
         return name
 
     def _read(self, names: list[str]) -> DataFrame:
@@ -54,19 +55,17 @@ class LineRuns:
 
     def add(self, lines: DataFrame) -> None:
         """Take in a batch: one row ``(doc_id, h1, h2)`` for each document and line key."""
-        own = lines.groupBy(*HASH).agg(F.count(F.lit(1)).alias("n_docs"), F.max("doc_id").alias("last_doc"))
-        names = [n for level in self.levels for n in level]
-        if names:
-            own = materialize(own, as_table=True)
-            known = own
-            for name in names:
-                own = own.join(self.spark.table(name).select(*HASH), HASH, "left_anti")
-            self.repeats += [materialize(known.join(self.spark.table(n).select(*HASH), HASH, "left_semi"), as_table=True)
-                             for n in names]
-            self.levels[0].append(self._store(own))
-            release(known)
-        else:
-            self.levels[0].append(self._store(own))
+        runs = [n for level in self.levels for n in level]
+        batch = self._store(lines.groupBy(*HASH).agg(F.count(F.lit(1)).alias("n_docs"), F.max("doc_id").alias("last_doc")))
+        if runs:
+            new = self.spark.table(batch)
+            for run in runs:
+                new = new.join(self.spark.table(run).select(*HASH), HASH, "left_anti")
+            own = self._store(new)
+            self.repeats.append(self._store(self.spark.table(batch).join(self.spark.table(own).select(*HASH), HASH, "left_anti")))
+            self._drop([batch])
+            batch = own
+        self.levels[0].append(batch)
         for i, level in enumerate(self.levels):
             if len(level) > self.fanout:
                 if i + 1 == len(self.levels):
@@ -80,7 +79,7 @@ class LineRuns:
         rows = self._read([n for level in self.levels for n in level])
         if not self.repeats:
             return rows
-        more = (reduce(DataFrame.unionAll, self.repeats).groupBy(*HASH)
+        more = (self._read(self.repeats).groupBy(*HASH)
                 .agg(F.sum("n_docs").alias("more_docs"), F.max("last_doc").alias("later_doc")))
         return rows.join(more, HASH, "left").select(
             *HASH, (F.col("n_docs") + F.coalesce("more_docs", F.lit(0))).alias("n_docs"),
@@ -92,10 +91,8 @@ class LineRuns:
 
     def close(self) -> None:
         """Delete the tables that this object made."""
-        for level in self.levels:
-            self._drop(level)
-        for rows in self.repeats:
-            release(rows)
+        for names in [*self.levels, self.repeats]:
+            self._drop(names)
         self.levels, self.repeats = [[]], []
 
 
