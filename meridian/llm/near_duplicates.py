@@ -12,8 +12,9 @@ The Jaccard distance is a metric, and two documents link when it is at most ``RA
   linked to it.  By the triangle inequality, two members can only be linked if their distances to the
   pivot differ by at most the radius.
 * The members not yet connected to their pivot become pivots of the region themselves, more of them
-  in each round, and are compared with the members in that window, until none is left open.  A small
-  sketch of each set bounds their difference from below and rules out most of these pairs.
+  in each round, and are compared with the members in that window, until none is left open.  For that, a
+  region is cut into bands of distance and those into blocks of bounded size, so that a region of any
+  size spreads over many tasks; only blocks of neighbouring bands meet.
 """
 
 from __future__ import annotations
@@ -24,7 +25,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from meridian.llm.components import connected_components
@@ -40,8 +41,10 @@ SLICES = 64
 # Open members of a region that become pivots in the first round, and growth from round to round.
 PIVOTS, GROWTH = 32, 8
 TEXT_BYTES = 1 << 20
-# Bits of the parity sketch that rules out most pairs before their sets are read.
-PARITY_BITS = 1024
+# Shingles in a block of a region; a set counts as that many more, which bounds the sets of a block.
+BLOCK_SHINGLES, SET_COST = 1 << 17, 256
+# Shingles that two blocks compare at once.
+COLUMNS = 4096
 
 
 def _sets(column: pa.Array) -> Iterator[np.ndarray]:
@@ -62,16 +65,6 @@ def _class_of(shingles: np.ndarray) -> int | None:
     return int(_mixed(both).view(np.int64)[0])
 
 
-def _parity(shingles: np.ndarray) -> np.ndarray:
-    """For each of ``PARITY_BITS`` groups of hashes, whether the set holds an odd number of them.
-
-    Each shingle that only one of two sets holds changes one bit, so the sketches differ in at most as
-    many bits as the sets in shingles.
-    """
-    counts = np.bincount((shingles % np.uint64(PARITY_BITS)).astype(np.int64), minlength=PARITY_BITS)
-    return np.packbits((counts & 1).astype(np.uint8)).view(np.int64)
-
-
 def _cells(hashes: np.ndarray) -> np.ndarray:
     return (hashes.view(np.uint64) >> np.uint64(64 - CELL_BITS)).astype(np.int64)
 
@@ -164,7 +157,7 @@ def _regions(texts: DataFrame, percent: int) -> DataFrame:
 
 
 def _store_sets(texts: DataFrame, wanted: DataFrame) -> str:
-    """The name of a new table ``(x, shingles, parity)`` of the ``wanted`` classes, filed by class so that joins need not shuffle it."""
+    """The name of a new table ``(x, n, shingles)`` of the ``wanted`` classes, filed by class so that joins need not shuffle it."""
     marks = texts.sparkSession.sparkContext.broadcast(_marked_classes(wanted))
 
     def pick(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -180,13 +173,12 @@ def _store_sets(texts: DataFrame, wanted: DataFrame) -> str:
             if names:
                 offsets = np.cumsum([0, *map(len, sets)]).astype(np.int32)
                 yield pa.RecordBatch.from_arrays(
-                    [pa.array(names, pa.int64()), pa.ListArray.from_arrays(pa.array(offsets), pa.array(np.concatenate(sets))),
-                     pa.array([_parity(own.view(np.uint64)) for own in sets], pa.list_(pa.int64()))],
-                    ["x", "shingles", "parity"])
+                    [pa.array(names, pa.int64()), pa.ListArray.from_arrays(pa.array(offsets), pa.array(np.concatenate(sets)))],
+                    ["x", "shingles"])
 
-    found = texts.select("text").mapInArrow(pick, "x bigint, shingles array<bigint>, parity array<bigint>")
-    sets = (found.groupBy("x").agg(F.first("shingles").alias("shingles"), F.first("parity").alias("parity"))
-            .join(wanted, "x", "left_semi").select("x", F.size("shingles").alias("n"), "parity", "shingles"))
+    found = texts.select("text").mapInArrow(pick, "x bigint, shingles array<bigint>")
+    sets = (found.groupBy("x").agg(F.first("shingles").alias("shingles"))
+            .join(wanted, "x", "left_semi").select("x", F.size("shingles").alias("n"), "shingles"))
     name = f"shingle_sets_{os.urandom(8).hex()}"
     buckets = int(texts.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     sets.write.bucketBy(buckets, "x").format("parquet").saveAsTable(name)
@@ -206,6 +198,85 @@ def _linked(percent: int):
     return 100 * F.col("both") >= percent * F.col("all")
 
 
+def _forest(linked: np.ndarray) -> list[tuple[int, int]]:
+    """Entries of the boolean matrix that connect the same rows and columns as all its true entries."""
+    found, open_rows, open_columns = [], linked.any(axis=1), linked.any(axis=0)
+    while open_columns.any():
+        columns = [int(open_columns.argmax())]
+        open_columns[columns[0]] = False
+        while columns:
+            column = columns.pop()
+            for row in np.flatnonzero(linked[:, column] & open_rows):
+                open_rows[row] = False
+                found.append((row, column))
+                new = np.flatnonzero(linked[row] & open_columns)
+                open_columns[new] = False
+                found += [(row, c) for c in new]
+                columns += new.tolist()
+    return found
+
+
+def _shared_shingles(members: list[np.ndarray], others: list[np.ndarray], shape: tuple[int, int]) -> np.ndarray:
+    """How many shingles each set of one block shares with each of another; a block is its shingles and their owners."""
+    both = np.zeros(shape, np.int64)
+    common = np.intersect1d(members[0], others[0])
+    for low in range(0, len(common), COLUMNS):
+        part, planes = common[low:low + COLUMNS], []
+        for (shingles, owners), n in zip((members, others), shape):
+            at = np.searchsorted(part, shingles).clip(max=len(part) - 1)
+            hit = part[at] == shingles
+            plane = np.zeros((n, len(part)), np.float32)
+            plane[owners[hit], at[hit]] = 1
+            planes.append(plane)
+        both += (planes[0] @ planes[1].T).astype(np.int64)
+    return both
+
+
+def _links_in_regions(members: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
+    """``(a, b)``: links of the members whose ``turn`` it is to members of their region with another ``root``.
+
+    Of the links between two blocks, only as many are returned as connect the same classes.
+    """
+    # A little wider than the radius, for the rounding of the distances; linked members lie at most one band apart.
+    width = max(1 - percent / 100, 0.05) + 1e-6
+    members = members.join(sets, "x").withColumn("band", F.floor(F.col("apart") / width))
+    cost = F.col("n") + SET_COST
+    layout = (members.groupBy("pivot", "band").agg(
+        *[F.ceil(F.sum(c) / BLOCK_SHINGLES).alias(name) for name, c in (("all", cost), ("turns", F.when(F.col("turn"), cost).otherwise(0)))])
+        .groupBy("pivot").agg(F.collect_list(F.struct("band", "all", "turns")).alias("bands")))
+    layout = layout.where(F.exists("bands", lambda b: b["turns"] > 0))
+
+    def placed(rows: DataFrame, own: str, other: str) -> DataFrame:
+        """Each row once for every block of the other side in its band or the next ones."""
+        block = F.pmod(F.xxhash64("x"), F.filter("bands", lambda b: b["band"] == F.col("band"))[0][own])
+        near = F.filter("bands", lambda b: (F.abs(b["band"] - F.col("band")) <= 1) & (b[other] > 0))
+        blocks = F.flatten(F.transform(near, lambda b: F.transform(
+            F.sequence(F.lit(0).cast("bigint"), b[other] - 1), lambda i: F.struct(b["band"].alias("band"), i.alias("block")))))
+        rows = rows.join(layout, "pivot").withColumn("here", F.struct("band", block.alias("block"))).withColumn("there", F.explode(blocks))
+        sides = ("here", "there") if own == "all" else ("there", "here")
+        # Columns of their own on either side, which the planner could not tell apart otherwise.
+        return rows.select(F.xxhash64("pivot", *sides).alias("meeting"), *[F.col(c).alias(c) for c in ("x", "root", "shingles")])
+
+    def meet(members: pa.Table, turns: pa.Table) -> pa.Table:
+        if not len(members) or not len(turns):
+            return pa.table({"a": pa.array([], pa.int64()), "b": pa.array([], pa.int64())})
+        names, roots, sizes, blocks = [], [], [], []
+        for side in (members, turns):
+            lists = side["shingles"].combine_chunks()
+            names.append(side["x"].to_numpy())
+            roots.append(side["root"].to_numpy())
+            sizes.append(np.asarray(lists.value_lengths(), np.int64))
+            blocks.append((lists.flatten().to_numpy(), np.repeat(np.arange(len(side)), sizes[-1])))
+        both = _shared_shingles(*blocks, (len(names[0]), len(names[1])))
+        linked = 100 * both >= percent * (sizes[0][:, None] + sizes[1] - both)
+        found = np.array(_forest(linked & (roots[0][:, None] != roots[1])), np.int64).reshape(-1, 2)
+        return pa.table({"a": names[0][found[:, 0]], "b": names[1][found[:, 1]]})
+
+    return (placed(members, "all", "turns").groupBy("meeting")
+            .cogroup(placed(members.where("turn"), "turns", "all").groupBy("meeting"))
+            .applyInArrow(meet, "a bigint, b bigint"))
+
+
 def class_links(texts: DataFrame, percent: int = SIMILAR_PERCENT) -> DataFrame:
     """``(node, root)`` of the connected components of all classes that link to another."""
     spark = texts.sparkSession
@@ -215,10 +286,8 @@ def class_links(texts: DataFrame, percent: int = SIMILAR_PERCENT) -> DataFrame:
     sets = spark.table(stored)
     near = _compared(regions.withColumnRenamed("pivot", "y"), sets)
     members = materialize(near.select(F.col("y").alias("pivot"), "x", (1 - F.col("both") / F.col("all")).alias("apart"),
-                                      _linked(percent).alias("linked")), as_table=True)
+                                      _linked(percent).alias("linked"), F.lit(False).alias("done")), as_table=True)
     links = members.where("linked").select(F.col("x").alias("a"), F.col("pivot").alias("b"))
-    members = materialize(members.join(sets.select("x", "n", "parity"), "x")
-                          .select("pivot", "x", "apart", "n", "parity", F.lit(False).alias("done")), as_table=True)
     most = PIVOTS
     while True:
         roots = materialize(connected_components(links))
@@ -226,24 +295,18 @@ def class_links(texts: DataFrame, percent: int = SIMILAR_PERCENT) -> DataFrame:
                  .join(roots.select(F.col("node").alias("pivot"), F.col("root").alias("home")), "pivot", "left")
                  .withColumn("root", F.coalesce("root", "x")).withColumn("home", F.coalesce("home", "pivot")))
         # Open: neither connected to the region's pivot nor compared with the whole region.
-        opened = (F.col("root") != F.col("home")) & ~F.col("done")
-        order = Window.partitionBy("pivot").orderBy(F.when(opened, 0).otherwise(1), "x")
-        named = materialize(named.withColumn("turn", opened & (F.row_number().over(order) <= most)), as_table=True)
-        if named.where("turn").isEmpty():
+        named = materialize(named.select("pivot", "x", "apart", "root", "done", ((F.col("root") != F.col("home")) & ~F.col("done")).alias("open")),
+                            as_table=True)
+        waiting = named.where("open").groupBy("pivot").agg(F.count(F.lit(1)).alias("waiting"))
+        if waiting.isEmpty():
             spark.sql(f"DROP TABLE {stored} PURGE")
             return roots
-        turn = named.where("turn").select(F.col("pivot").alias("of"), F.col("x").alias("y"), *[
-            F.col(c).alias(f"y_{c}") for c in ("apart", "root", "n", "parity")])
-        # A margin for the rounding of the distances.
-        window = F.abs(F.col("apart") - F.col("y_apart")) <= 1 - percent / 100 + 1e-9
-        differing = sum((F.bit_count(F.get("parity", F.lit(i)).bitwiseXOR(F.get("y_parity", F.lit(i))))
-                         for i in range(PARITY_BITS // 64)), F.lit(0))
-        possible = (100 + percent) * differing <= (100 - percent) * (F.col("n") + F.col("y_n"))
-        pairs = (named.join(turn, (F.col("pivot") == F.col("of")) & (F.col("root") != F.col("y_root")) & window & possible)
-                 .select(F.least("x", "y").alias("x"), F.greatest("x", "y").alias("y")).distinct())
-        found = _compared(pairs, sets).where(_linked(percent)).select(F.col("x").alias("a"), F.col("y").alias("b"))
+        # About ``most`` of a region's open members, all of them where there are fewer.
+        drawn = F.pmod(F.xxhash64("x", F.lit(most)), F.col("waiting")) < most
+        named = materialize(named.join(waiting, "pivot").withColumn("turn", F.col("open") & drawn), as_table=True)
+        found = _links_in_regions(named.select("pivot", "x", "apart", "root", "turn"), sets, percent)
         links = materialize(roots.select(F.col("node").alias("a"), F.col("root").alias("b")).unionAll(found), as_table=True)
-        members = named.select("pivot", "x", "apart", "n", "parity", (F.col("done") | F.col("turn")).alias("done"))
+        members = named.select("pivot", "x", "apart", (F.col("done") | F.col("turn")).alias("done"))
         most *= GROWTH
 
 
