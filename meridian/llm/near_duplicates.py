@@ -32,7 +32,7 @@ from meridian.llm.components import connected_components
 from meridian.llm.passages import _buffers, _mixed
 from meridian.llm.shingles import shingle_sets
 from meridian.llm.text import read_documents, whole
-from meridian.session import materialize
+from meridian.session import materialize, release
 
 SIMILAR_PERCENT = 75
 # Cells of the table that tells rare shingles from common ones; its size affects speed only.
@@ -285,8 +285,9 @@ def class_links(texts: DataFrame, percent: int = SIMILAR_PERCENT) -> DataFrame:
     stored = _store_sets(texts, materialize(members))
     sets = spark.table(stored)
     near = _compared(regions.withColumnRenamed("pivot", "y"), sets)
-    members = materialize(near.select(F.col("y").alias("pivot"), "x", (1 - F.col("both") / F.col("all")).alias("apart"),
+    stored_members = members = materialize(near.select(F.col("y").alias("pivot"), "x", (1 - F.col("both") / F.col("all")).alias("apart"),
                                       _linked(percent).alias("linked"), F.lit(False).alias("done")), as_table=True)
+    release(regions)
     links = members.where("linked").select(F.col("x").alias("a"), F.col("pivot").alias("b"))
     most = PIVOTS
     while True:
@@ -297,16 +298,20 @@ def class_links(texts: DataFrame, percent: int = SIMILAR_PERCENT) -> DataFrame:
         # Open: neither connected to the region's pivot nor compared with the whole region.
         named = materialize(named.select("pivot", "x", "apart", "root", "done", ((F.col("root") != F.col("home")) & ~F.col("done")).alias("open")),
                             as_table=True)
+        release(stored_members)
+        release(links)
         waiting = named.where("open").groupBy("pivot").agg(F.count(F.lit(1)).alias("waiting"))
         if waiting.isEmpty():
             spark.sql(f"DROP TABLE {stored} PURGE")
+            release(named)
             return roots
         # About ``most`` of a region's open members, all of them where there are fewer.
         drawn = F.pmod(F.xxhash64("x", F.lit(most)), F.col("waiting")) < most
-        named = materialize(named.join(waiting, "pivot").withColumn("turn", F.col("open") & drawn), as_table=True)
-        found = _links_in_regions(named.select("pivot", "x", "apart", "root", "turn"), sets, percent)
+        stored_members = materialize(named.join(waiting, "pivot").withColumn("turn", F.col("open") & drawn), as_table=True)
+        release(named)
+        found = _links_in_regions(stored_members.select("pivot", "x", "apart", "root", "turn"), sets, percent)
         links = materialize(roots.select(F.col("node").alias("a"), F.col("root").alias("b")).unionAll(found), as_table=True)
-        members = named.select("pivot", "x", "apart", (F.col("done") | F.col("turn")).alias("done"))
+        members = stored_members.select("pivot", "x", "apart", (F.col("done") | F.col("turn")).alias("done"))
         most *= GROWTH
 
 
