@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 
 from meridian.functions.text import format_double
 from meridian.operators import graph as G
+from meridian.operators.broadcast import maybe_broadcast
 from meridian.operators.shortest_paths import (
     INF, RelaxSpec, complete_distances, index_edges, landmark_distances, relax, tree_paths, walk_back,
     with_landmarks)
@@ -248,6 +249,8 @@ def _multi_source_search(graph: G.Graph, requests: DataFrame, spec: RelaxSpec,
     index = index_edges(graph.edges)
     marks = (spark.createDataFrame(list(enumerate(landmarks)), "rank int, id bigint")
              .join(graph.vertices.select("id"), "id", "left_semi"))
+    if marks.isEmpty():
+        return relax(index, seeds, origin=("origin",), spec=spec, targets=targets)
     reverse = index_edges(graph.edges.select(F.col("dst").alias("src"), F.col("src").alias("dst"), "weight"))
     per_vertex = materialize(landmark_distances(index, reverse, marks))
     guided = with_landmarks(index, per_vertex)
@@ -290,6 +293,52 @@ def route_request_paths(spark: SparkSession, data_dir: str) -> DataFrame:
                     "path"))
 
 
+def route_request_report(spark: SparkSession, data_dir: str, report_dir: str | None = None) -> DataFrame:
+    """Each answered request's distance and path by display name; optionally appended as a text report.
+
+    Requests without an answer (a null or unknown id) have no row and no lines.
+    """
+    targets = read_table(spark, data_dir, "route_requests").select("request_id", "target_id")
+    answered = route_request_paths(spark, data_dir).where(F.col("distance").isNotNull()).join(targets, "request_id")
+    stops = materialize(answered.select("request_id", "distance",
+                                        F.posexplode(F.coalesce("path", F.array("target_id"))).alias("at", "id")))
+    # Hubs lie on many paths, so the names are looked up by a broadcast where they are few enough.
+    named = read_table(spark, data_dir, "road_vertices").where(F.col("name").isNotNull()).select(
+        F.col("vertex_id").alias("id"), "name")
+    names = maybe_broadcast(materialize(named.join(stops.select("id").distinct(), "id", "left_semi")))
+    result = (stops.join(names, "id", "left")
+              .withColumn("stop", F.struct("at", F.coalesce("name", F.col("id").cast("string")).alias("label")))
+              .groupBy("request_id").agg(F.first("distance").alias("distance"), F.sort_array(F.collect_list("stop")).alias("stops"))
+              .select("request_id", F.element_at("stops", -1)["label"].alias("label"), "distance",
+                      F.col("stops.label").alias("names")))
+    if report_dir is not None:
+        result = materialize(result)
+        write_path_report(result, report_dir, "label", "names")
+    return result
+
+
+def road_segment_dependence(spark: SparkSession, data_dir: str, source: int = DEFAULT_SOURCE) -> DataFrame:
+    """For each segment of the shortest-path tree, how many vertices have their path over it.
+
+    That is the size of the subtree below the segment.  Each round doubles the depth that the counts
+    cover: a vertex adds the counts of those that many steps below it, so a tree of depth d takes about
+    log2(d) rounds.
+    """
+    graph = load_road_graph(spark, data_dir)
+    _require_vertex(graph, source)
+    tree = materialize(shortest_path_tree(graph, source).where(F.col("pred").isNotNull()).select("id", "pred"), as_table=True)
+    served = tree.select("id", F.lit(1).cast("bigint").alias("n_served"))
+    # No segment leads to the source, so nothing is counted for it.
+    jumps = materialize(tree.where(F.col("pred") != source).select("id", F.col("pred").alias("up")), as_table=True)
+    while not jumps.isEmpty():
+        below = jumps.join(served, "id").groupBy("up").agg(F.sum("n_served").alias("below")).withColumnRenamed("up", "id")
+        served = materialize(served.join(below, "id", "left").select(
+            "id", (F.col("n_served") + F.coalesce("below", F.lit(0))).alias("n_served")), as_table=True)
+        further = jumps.select(F.col("id").alias("up"), F.col("up").alias("next"))
+        jumps = materialize(jumps.join(further, "up").select("id", F.col("next").alias("up")), as_table=True)
+    return tree.join(served, "id").select(F.col("pred").alias("src"), F.col("id").alias("dst"), "n_served")
+
+
 def nearest_hub_distances(spark: SparkSession, data_dir: str, hubs: tuple[int, ...] = HUBS) -> DataFrame:
     """Least distance from any hub, and the lowest hub attaining it, for every vertex.
 

@@ -144,3 +144,45 @@ def test_work_dir_of_another_source_is_refused(spark, tiny, scratch):
     road.road_distances_from_source(spark, tiny, work_dir=work).count()
     with pytest.raises(ValueError, match="another search"):
         road.road_distances_from_source(spark, tiny, source=1000010, work_dir=work)
+
+
+@pytest.fixture()
+def small_roads(spark, scratch):
+    """1 -> 2 -> 3 -> 4 and 2 -> 5, with an isolated vertex 6; made up for the tests."""
+    spark.createDataFrame([(1, "Alm"), (2, "Bay, old"), (3, None), (4, "Alm"), (6, "Fen ")], "vertex_id bigint, name string") \
+        .write.parquet(os.path.join(scratch, "road_vertices.parquet"))
+    spark.createDataFrame([(1, 2, 0.5), (2, 3, 1.0), (3, 4, 0.25), (2, 5, 2.0), (1, 4, 9.0)], "src bigint, dst bigint, weight double") \
+        .write.parquet(os.path.join(scratch, "road_edges.parquet"))
+    (spark.createDataFrame([(10, 1, 4), (11, 1, 4), (12, 2, 5), (13, 3, 3), (14, 1, 6), (15, 1, None), (16, 1, 99)],
+                           "request_id bigint, source_id bigint, target_id bigint")
+     .withColumn("requested_at", F.lit("2024-03-01").cast("timestamp")).write.parquet(os.path.join(scratch, "route_requests.parquet")))
+    return scratch
+
+
+def test_request_report_names_the_stops_and_appends(spark, small_roads):
+    out = os.path.join(small_roads, "report")
+    rows = {r.request_id: (r.label, r.distance, r.names) for r in road.route_request_report(spark, small_roads, out).collect()}
+    trip = ("Alm", 1.75, ["Alm", "Bay, old", "3", "Alm"])
+    assert rows == {10: trip, 11: trip, 12: ("5", 2.0, ["Bay, old", "5"]), 13: ("3", 0.0, ["3"]),
+                    14: ("Fen ", math.inf, ["Fen "])}
+    pairs = {(f"Distance to {label}: {'Infinity' if math.isinf(d) else d}", f"Path: [{', '.join(names)}]")
+             for label, d, names in rows.values()}
+    road.route_request_report(spark, small_roads, out)
+    found = []
+    for name in os.listdir(out):
+        if name.startswith("part-"):
+            with open(os.path.join(out, name)) as file:
+                lines = file.read().splitlines()
+            found += zip(lines[::2], lines[1::2])
+    assert len(found) == 2 * len(rows) and set(found) == pairs
+
+
+def test_segment_dependence_counts_subtrees(spark, small_roads, tiny):
+    rows = {(r.src, r.dst): r.n_served for r in road.road_segment_dependence(spark, small_roads, 1).collect()}
+    assert rows == {(1, 2): 4, (2, 3): 2, (3, 4): 1, (2, 5): 1}
+    assert road.road_segment_dependence(spark, small_roads, 6).count() == 0
+    tree = {r.id: r for r in road.road_shortest_path_tree(spark, tiny).where("hops > 0").collect()}
+    served = road.road_segment_dependence(spark, tiny).collect()
+    assert {(r.src, r.dst) for r in served} == {(r.pred, r.id) for r in tree.values()}
+    assert sum(r.n_served for r in served) == sum(r.hops for r in tree.values())
+    assert sum(r.n_served for r in served if r.src == road.DEFAULT_SOURCE) == len(tree)
