@@ -7,6 +7,8 @@ repeated as a whole.  Only the rest, such as the edges of shared passages, needs
 each such run is cut up again by longer grams, so that a phrase within many different texts does not
 bring them all together, and the suffixes filed under the same gram are ordered by the
 difference-cover method.  Starts whose neighbours in that order share ``length`` bytes are repeated.
+Where too many bytes for one task still share a gram, as around a passage of very many documents,
+each string of ``length`` bytes is filed by its own hash instead, which spreads them over all tasks.
 """
 
 from __future__ import annotations
@@ -17,7 +19,7 @@ from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from meridian.llm.suffixes import repeated_starts
@@ -29,6 +31,8 @@ LENGTH = 200
 GRAM, LONG_GRAM = 50, 150
 # Bytes that one step of the array code takes at a time.
 STRETCH = 1 << 20
+# Bytes of text under one gram that are compared within one task.
+GROUP = 1 << 20
 
 BASE = 0x9E3779B97F4A7C15
 
@@ -229,13 +233,29 @@ def _repeated_parts(texts: DataFrame, length: int) -> DataFrame:
             .mapInArrow(groups, "id bigint, low bigint, high bigint"))
 
 
-def remove_repeated_passages(docs: DataFrame, length: int = LENGTH) -> DataFrame:
+def _repeated_strings(texts: DataFrame, length: int) -> DataFrame:
+    """The same spans as ``_repeated_parts``, from counts of all single strings, however many share a gram."""
+    def hashed(i: Column) -> Column:
+        string = F.substring(F.col("text"), i + 1, F.lit(length))
+        # Two hashes with different seeds: 64 bits are too few for the strings of a large corpus.
+        return F.struct((F.col("at") + i).alias("start"), F.xxhash64(string).alias("h1"), F.xxhash64(F.lit(1), string).alias("h2"))
+
+    strings = texts.select("id", F.inline(F.transform(F.sequence(F.lit(0), F.length("text") - length), hashed)))
+    repeated = strings.groupBy("h1", "h2").agg(F.count(F.lit(1)).alias("places")).where("places > 1").select("h1", "h2")
+    starts = strings.join(repeated, ["h1", "h2"]).groupBy("id").agg(F.array_sort(F.collect_list("start")).alias("starts"))
+    low = F.filter("starts", lambda x, i: (i == 0) | (F.get("starts", i - 1) < x - 1))
+    high = F.filter("starts", lambda x, i: (i == F.size("starts") - 1) | (F.get("starts", i + 1) > x + 1))
+    return starts.select("id", F.inline(F.zip_with(low, high, lambda a, b: F.struct(a.alias("low"), (b + 1).alias("high")))))
+
+
+def remove_repeated_passages(docs: DataFrame, length: int = LENGTH, group: int = GROUP) -> DataFrame:
     """``docs`` less every byte covered by a string of ``length`` bytes that also starts elsewhere.
 
     Elsewhere is any other place in the corpus, the same document included, and overlapping ones
     count; matches never cross documents.  Per row: ``doc_id``, ``kept`` (the remaining bytes, which may
     end inside a character), ``n_bytes``, ``n_removed`` and ``n_spans`` (maximal removed runs).  A null text
-    is empty.  Every row counts as a document, also one whose id or text occurs twice.
+    is empty.  Every row counts as a document, also one whose id or text occurs twice.  ``group`` bounds the
+    bytes of similar text that one task compares at a time; the result does not depend on it.
     """
     spark = docs.sparkSession
     # Rows with the same id are told apart by a hash of their text; equal rows have equal results.
@@ -256,9 +276,16 @@ def remove_repeated_passages(docs: DataFrame, length: int = LENGTH) -> DataFrame
     unclear = shared.where("not (copied and equal)").withColumn("id", F.xxhash64("gram", "text"))
     kinds = materialize(unclear.groupBy("id").agg(F.count(F.lit(1)).alias("copies"), F.min(F.struct("key", "tag", "at", "n")).alias("one")),
                         as_table=True)
-    parts = _repeated_parts(_cut_out(filed, kinds.select("id", "one.*"), length), length)
+    texts = materialize(_cut_out(filed, kinds.select("id", "one.*"), length), as_table=True)
+    # At most one gram for each ``group`` bytes of text, so that a broadcast holds them.
+    large = materialize(texts.groupBy("gram").agg(F.sum(F.length("text")).alias("bytes")).where(F.col("bytes") > group).select("gram"),
+                        as_table=True)
+    parts = _repeated_parts(texts.join(F.broadcast(large), "gram", "left_anti"), length).unionByName(
+        _repeated_strings(texts.join(F.broadcast(large), "gram", "left_semi"), length))
     parts = materialize(parts.unionByName(kinds.where("copies > 1").select(
         "id", F.lit(0).cast("bigint").alias("low"), F.col("one.n").cast("bigint").alias("high"))), as_table=True)
+    for used in (texts, large):
+        release(used)
     part_runs = unclear.join(parts, "id").select("key", "tag", (F.col("at") + F.col("low")).alias("low"), (F.col("at") + F.col("high")).alias("high"))
     spans = materialize(whole_runs.unionByName(part_runs).groupBy("key").agg(
         F.collect_list(F.struct("tag", "low", "high")).alias("spans")), as_table=True)
