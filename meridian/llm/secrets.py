@@ -3,7 +3,8 @@
 A long run of token characters is a candidate.  A window slides over it, and the Shannon entropy
 of the characters in the window is kept up to date from their counts: one character enters, one
 leaves.  A candidate whose highest window reaches the threshold of its character class is a
-secret, unless an allow-list pattern explains it or a known form already covers it.
+secret, unless an allow-list pattern explains it.  Where a known form covers a part of a
+candidate, such as an id in front of a token, the parts beside it are candidates of their own.
 """
 
 from __future__ import annotations
@@ -14,7 +15,7 @@ from operator import or_
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from meridian.llm.matches import match_spans
+from meridian.llm.matches import let, match_spans
 from meridian.llm.text import read_documents, whole
 
 # Known forms, in the order in which spans with the same start are listed: pattern, group, least length of the group.
@@ -70,6 +71,22 @@ def _labelled(spans: Column, rank: int) -> Column:
     return F.transform(spans, lambda s: F.struct(s["start"].alias("start"), F.lit(rank).alias("kind"), s["end"].alias("end")))
 
 
+def _beside_known(s: Column) -> Column:
+    """The candidate ``s``, or what is long enough of it beside the spans in ``known_spans``."""
+    def blank(value: Column, k: Column) -> Column:
+        low, high = F.greatest(k["start"] - s["start"], F.lit(0)), F.least(k["end"], s["end"]) - s["start"]
+        return F.overlay(value, F.repeat(F.lit(" "), high - low), low + 1, high - low)
+
+    def parts(known: Column) -> Column:
+        # A separator next to a known form belongs to neither side.
+        rest = F.regexp_replace(F.aggregate(known, s["value"], blank), "(?<=\\x20)[/_-]|[/_-](?=\\x20)", " ")
+        return F.transform(match_spans(rest, CANDIDATE), lambda r: F.struct(
+            (s["start"] + r["start"]).alias("start"), (s["start"] + r["end"]).alias("end"), r["value"].alias("value")))
+
+    return let(F.filter("known_spans", lambda k: (k["start"] < s["end"]) & (s["start"] < k["end"])),
+               lambda known: F.when(F.size(known) == 0, F.array(s)).otherwise(parts(known)))
+
+
 def with_secret_spans(docs: DataFrame, text_col: str = "text") -> DataFrame:
     """``docs`` with columns ``known_spans`` and ``secret_spans`` of ``(start, kind, end)``.
 
@@ -86,13 +103,12 @@ def with_secret_spans(docs: DataFrame, text_col: str = "text") -> DataFrame:
     def suspicious(s: Column) -> Column:
         value = s["value"]
         allowed = reduce(or_, [F.rlike(value, F.lit(p)) for p in ALLOWED])
-        covered = F.exists("known_spans", lambda k: (k["start"] < s["end"]) & (s["start"] < k["end"]))
         threshold = reduce(lambda rest, c: F.when(F.rlike(value, F.lit(c[0])), F.lit(c[1])).otherwise(rest),
                            reversed(CLASSES), F.lit(None).cast("double"))
         # Nested, so that the entropy is computed only for what is left.
-        return F.when(allowed | covered, F.lit(False)).otherwise(highest_entropy(value) >= threshold)
+        return F.when(allowed, F.lit(False)).otherwise(highest_entropy(value) >= threshold)
 
-    extra = _labelled(F.filter(match_spans(text, CANDIDATE), suspicious), len(KNOWN))
+    extra = _labelled(F.filter(F.flatten(F.transform(match_spans(text, CANDIDATE), _beside_known)), suspicious), len(KNOWN))
     return out.withColumn("secret_spans", F.array_sort(F.concat("known_spans", extra)))
 
 
