@@ -26,17 +26,22 @@ KNOWN = {
 }
 KINDS = (*KNOWN, "entropy")
 
-CANDIDATE = r"[A-Za-z0-9+/_-]{20,}={0,2}"
-WINDOW = 20
+CANDIDATE = r"[A-Za-z0-9+/_-]{16,}={0,2}"
+# Characters in a window: as many as the candidate has, within these bounds.
+SHORTEST, WINDOW = 16, 20
 ALPHABET = "ABCDEFGHIJKLMNOPQRSTUVWXYZabcdefghijklmnopqrstuvwxyz0123456789+/_-="
-# Bits per character that a window must reach: pattern of the whole candidate, threshold.
-CLASSES = ((r"^(?:[0-9a-f]+|[0-9A-F]+)$", 3.0), (r"^(?:[0-9A-Z]+|[0-9a-z]+)$", 3.6), (r"", 3.9))
-# Long runs that are no secrets: words, also joined by dashes, underscores or slashes, numbers, and UUIDs.
-ALLOWED = (r"^[A-Za-z]?[a-z]+(?:[/_-]+[A-Za-z]?[a-z]+)*[/_-]*$", r"^[A-Z]+(?:[/_-]+[A-Z]+)*$", r"^[0-9+/_=-]+$",
-           r"^[0-9a-fA-F]{8}(?:-[0-9a-fA-F]{4}){3}-[0-9a-fA-F]{12}$")
-
-
-def highest_entropy(value: Column, window: int = WINDOW) -> Column:
+# Bits per character that a window must reach, for windows of 16 to 20 characters, by a pattern of the whole
+# candidate.  Of random strings of each class (16, 36 and 62 characters), 1% stay below in a single window.
+CLASSES = ((r"^(?:[0-9a-f]+|[0-9A-F]+)$", (2.65, 2.72, 2.79, 2.84, 2.90)),
+           (r"^(?:[0-9A-Z]+|[0-9a-z]+)$", (3.14, 3.21, 3.28, 3.32, 3.40)),
+           (r"", (3.32, 3.45, 3.50, 3.57, 3.64)))
+# A word, also several joined by their capitals and with up to four digits behind, or a number.
+WORD = r"(?:(?:[A-Z]?[a-z]+|(?:[A-Z]?[a-z]+)?(?:[A-Z]+[a-z]{2,})++|[A-Z]+)[0-9]{0,4}|[0-9]+)(?![0-9A-Za-z])"
+# Long runs that are no secrets: words and numbers, also joined by separators, and UUIDs.
+ALLOWED = (rf"^(?:[+/_-]*{WORD})++[+/_-]*=*$", r"^[0-9+/_=-]+$", r"^[0-9a-fA-F]{8}(?:-[0-9a-fA-F]{4}){3}-[0-9a-fA-F]{12}$")
+
+
+def highest_entropy(value: Column, window: Column) -> Column:
     """The highest Shannon entropy, in bits per character, of any ``window`` characters in a row."""
     codes = F.transform(F.split(value, ""), lambda c: F.instr(F.lit(ALPHABET), c))
 
@@ -56,7 +61,7 @@ def highest_entropy(value: Column, window: int = WINDOW) -> Column:
                      F.lit(float("inf")).alias("least"))
     # The entropy is log2(window) less the weights of the counts over the window's length.
     return F.aggregate(F.sequence(F.lit(0), F.length(value) - 1), start, step,
-                       lambda a: F.log2(F.lit(float(window))) - a["least"] / window)
+                       lambda a: F.log2(window.cast("double")) - a["least"] / window)
 
 
 def _at_least(spans: Column, chars: int) -> Column:
@@ -103,10 +108,15 @@ def with_secret_spans(docs: DataFrame, text_col: str = "text") -> DataFrame:
     def suspicious(s: Column) -> Column:
         value = s["value"]
         allowed = reduce(or_, [F.rlike(value, F.lit(p)) for p in ALLOWED])
-        threshold = reduce(lambda rest, c: F.when(F.rlike(value, F.lit(c[0])), F.lit(c[1])).otherwise(rest),
-                           reversed(CLASSES), F.lit(None).cast("double"))
-        # Nested, so that the entropy is computed only for what is left.
-        return F.when(allowed, F.lit(False)).otherwise(highest_entropy(value) >= threshold)
+
+        def random(key: Column) -> Column:
+            window = F.least(F.length(key), F.lit(WINDOW))
+            cutoffs = reduce(lambda rest, c: F.when(F.rlike(key, F.lit(c[0])), F.array(*map(F.lit, c[1]))).otherwise(rest),
+                             reversed(CLASSES), F.lit(None).cast("array<double>"))
+            return highest_entropy(key, window) >= F.get(cutoffs, window - SHORTEST)
+
+        # Nested, so that the entropy is computed only for what is left.  Padding is not part of the random text.
+        return F.when(allowed, F.lit(False)).otherwise(let(F.rtrim(value, F.lit("=")), random))
 
     extra = _labelled(F.filter(F.flatten(F.transform(match_spans(text, CANDIDATE), _beside_known)), suspicious), len(KNOWN))
     return out.withColumn("secret_spans", F.array_sort(F.concat("known_spans", extra)))
