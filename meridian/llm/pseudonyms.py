@@ -21,18 +21,20 @@ KEY_CONF = "spark.meridian.pseudonym.key"
 DEFAULT_KEY = "meridian"
 
 DATE_ISO = r"[0-9]{4}-[0-9]{2}-[0-9]{2}"
-DATE_DAY_FIRST = r"[0-9]{2}([/.])[0-9]{2}\1[0-9]{4}"
+DATE_YEAR_LAST = r"[0-9]{1,2}([/.])[0-9]{1,2}\1[0-9]{4}"
 IPV4 = r"[0-9]{1,3}(?:\.[0-9]{1,3}){3}"
 SOCIAL = r"[0-9]{3}-[0-9]{2}-[0-9]{4}"
 CARD = r"[0-9]{13,19}|[0-9]{4}(?:[ -][0-9]{4}){3}|[0-9]{4}[ -][0-9]{6}[ -][0-9]{5}"
 PHONE = (r"(?:\+[0-9]{1,3}[ .-]?)?(?:\([0-9]{3}\)[ .-]?|[0-9]{3}[ .-])[0-9]{3}[ .-][0-9]{4}"
          r"|\+[0-9]{1,3}(?:[ .-]?[0-9]){7,12}")
 NUMBERS = (r"(?=[0-9+(])(?<![0-9A-Za-z])(?:" + "|".join([
-    DATE_ISO, DATE_DAY_FIRST, IPV4, SOCIAL, CARD, PHONE]) + r")(?![0-9A-Za-z])")
+    DATE_ISO, DATE_YEAR_LAST, IPV4, SOCIAL, CARD, PHONE]) + r")(?![0-9A-Za-z])")
 EMAIL = r"(?<![A-Za-z0-9._%+-])[A-Za-z0-9._%+-]{1,64}@[A-Za-z0-9-]{1,63}(?:\.[A-Za-z0-9-]{1,63})+"
 
 # Any 400 years in a row have 146,097 days, which is 189 x 773.
 CYCLE_START, CYCLE_YEARS, DATE_PARTS = 1800, 400, (189, 773)
+# Of these, 88,497 = 9 x 9,833 come after the 12th of their month.
+LATE_DATE_PARTS = (9, 9833)
 
 
 def _keyed(key: str, *parts: Column) -> Column:
@@ -90,17 +92,58 @@ def _in_form_of(value: Column, digits: Column) -> Column:
     return let(digits, filled)
 
 
+def _cycle_start(day: Column) -> Column:
+    return F.make_date(F.lit(CYCLE_START) + F.floor((F.year(day) - CYCLE_START) / CYCLE_YEARS).cast("int") * CYCLE_YEARS,
+                       F.lit(1), F.lit(1))
+
+
+def _permuted(n: Column, sizes: tuple[int, int], key: str, kind: str) -> Column:
+    """Another number below the product of ``sizes``."""
+    return let(feistel(F.floor(n / sizes[1]), n % sizes[1], tuple(F.lit(s) for s in sizes), key, kind),
+               lambda p: (p["l"] * sizes[1] + p["r"]).cast("int"))
+
+
 def _date(value: Column, day: Column, pattern: str, key: str) -> Column:
     """The pseudonym of a date within its cycle of 400 years; a day that does not exist stays as it is."""
-    start = F.make_date(F.lit(CYCLE_START) + F.floor((F.year(day) - CYCLE_START) / CYCLE_YEARS).cast("int") * CYCLE_YEARS,
-                        F.lit(1), F.lit(1))
-    n = F.datediff(day, start)
-    sizes = tuple(F.lit(s) for s in DATE_PARTS)
-    moved = let(feistel(F.floor(n / DATE_PARTS[1]), n % DATE_PARTS[1], sizes, key, "date"),
-                lambda p: F.date_format(F.date_add(start, (p["l"] * DATE_PARTS[1] + p["r"]).cast("int")), pattern))
+    start = _cycle_start(day)
+    moved = F.date_format(F.date_add(start, _permuted(F.datediff(day, start), DATE_PARTS, key, "date")), pattern)
     return F.when(day.isNotNull(), _in_form_of(value, _digits(moved))).otherwise(value)
 
 
+def late_day(start: Column, n: Column) -> Column:
+    """The date after the 12th of its month that ``n`` other such dates since ``start``, a first of January, precede."""
+    def before(month: Column) -> Column:
+        return F.datediff(F.add_months(start, month), start) - 12 * month
+
+    # Months have 18.4 such days on average, so the quotient is at most one month off.
+    near = F.floor(n * (12 * CYCLE_YEARS) / (LATE_DATE_PARTS[0] * LATE_DATE_PARTS[1])).cast("int")
+    month = F.array_max(F.filter(F.array(near - 1, near, near + 1), lambda m: before(m) <= n))
+    return let(month, lambda m: F.date_add(F.add_months(start, m), n - before(m) + 12))
+
+
+def _month_first_date(value: Column, day: Column, key: str) -> Column:
+    """The pseudonym of a date after the 12th: another such date, which cannot be read day first either."""
+    start = _cycle_start(day)
+    n = F.datediff(day, start) - 12 * ((F.year(day) - F.year(start)) * 12 + F.month(day))
+    moved = let(_permuted(n, LATE_DATE_PARTS, key, "month-first date"), lambda m: late_day(start, m))
+    return F.when(day.isNotNull(), _in_form_of(value, _digits(F.date_format(moved, "MMddyyyy")))).otherwise(value)
+
+
+def _year_last_date(value: Column, key: str) -> Column:
+    """The pseudonym of a date read day first or, where that is none, month first; days and months may have one digit."""
+    def day(full: Column, day_at: int, month_at: int) -> Column:
+        return F.try_to_date(F.concat_ws("-", F.substring(full, 7, 4), F.substring(full, month_at, 2), F.substring(full, day_at, 2)), "yyyy-MM-dd")
+
+    def moved(full: Column) -> Column:
+        return F.when(day(full, 1, 4).isNotNull(), _date(full, day(full, 1, 4), "ddMMyyyy", key)).otherwise(
+            _month_first_date(full, day(full, 4, 1), key))
+
+    full = F.regexp_replace(value, "(?<![0-9])(?=[0-9][/.])", "0")
+    exists = lambda f: day(f, 1, 4).isNotNull() | day(f, 4, 1).isNotNull()
+    return let(full, lambda f: F.when(~exists(f), value).when(f == value, moved(f)).otherwise(
+        F.regexp_replace(moved(f), "0(?=[0-9][/.])", "")))
+
+
 def _address(value: Column, key: str) -> Column:
     """The pseudonym of an IPv4 address; octets above 255 make it none."""
     octets = F.transform(F.split(value, "[.]"), lambda x: x.cast("int"))
@@ -133,9 +176,8 @@ def number_pseudonym(value: Column, key: str) -> Column:
     def is_a(pattern: str) -> Column:
         return F.rlike(value, F.lit(f"^(?:{pattern})$"))
 
-    day_first = F.concat(F.substring(value, 7, 4), F.lit("-"), F.substring(value, 4, 2), F.lit("-"), F.substring(value, 1, 2))
     return (F.when(is_a(DATE_ISO), _date(value, F.try_to_date(value, "yyyy-MM-dd"), "yyyyMMdd", key))
-            .when(is_a(DATE_DAY_FIRST), _date(value, F.try_to_date(day_first, "yyyy-MM-dd"), "ddMMyyyy", key))
+            .when(is_a(DATE_YEAR_LAST), _year_last_date(value, key))
             .when(is_a(IPV4), _address(value, key))
             .when(is_a(SOCIAL), _in_form_of(value, _permuted_digits(_digits(value), key, "social")))
             .when(is_a(CARD), _card(value, key))
