@@ -39,7 +39,7 @@ from pyspark.sql import Column, DataFrame, Observation
 from pyspark.sql import functions as F
 
 from meridian.operators.broadcast import BROADCAST_ROW_LIMIT, maybe_broadcast
-from meridian.session import materialize, release
+from meridian.session import materialize, release, store_clustered
 
 INF = float("inf")
 # Out-degree above which a vertex's edges are split into several join buckets.
@@ -90,10 +90,11 @@ def index_edges(edges: DataFrame, scope: tuple[str, ...] = (), *, fanout_chunk:
                       "dst", "weight"))
     # The salt depends only on (src, dst), so one shuffle on (src, salt) both spreads a hot
     # source over its buckets and already clusters every (src, dst) pair for the reduction.
-    lightest = (tagged.repartition(*scope, "src", "salt")
+    # They are stored in that layout, so no round shuffles them again.
+    keys = [*scope, "src", *(["salt"] if n_split else [])]
+    lightest = (tagged.repartition(int(edges.sparkSession.conf.get("spark.sql.shuffle.partitions")), *keys)
                 .groupBy(*scope, "src", "salt", "dst").agg(F.min("weight").alias("weight")))
-    salted = materialize(lightest)
-    return EdgeIndex(salted, salts, scope, n_split=n_split)
+    return EdgeIndex(store_clustered(lightest, *keys), salts, scope, n_split=n_split)
 
 
 def landmark_distances(index: EdgeIndex, reverse_index: EdgeIndex, landmarks: DataFrame) -> DataFrame:
@@ -133,10 +134,10 @@ def with_landmarks(index: EdgeIndex, per_vertex: DataFrame) -> EdgeIndex:
     # Destinations no landmark reaches either way get no bound (+inf terms are skipped).
     joined = index.edges.join(attrs, [*scope, "dst"], "left")
     none = F.array(*[F.lit(INF)] * k)
-    edges = materialize(joined.select(*index.edges.columns,
-                                      F.coalesce(F.col("_lf"), none).alias("_lf"),
-                                      F.coalesce(F.col("_lb"), none).alias("_lb"))
-                        .repartition(*scope, "src", "salt"))
+    edges = store_clustered(joined.select(*index.edges.columns,
+                                          F.coalesce(F.col("_lf"), none).alias("_lf"),
+                                          F.coalesce(F.col("_lb"), none).alias("_lb")),
+                            *scope, "src", *(["salt"] if index.n_split else []))
     return EdgeIndex(edges, index.salts, index.scope, k, index.n_split)
 
 
@@ -200,16 +201,18 @@ class RelaxSpec:
 def _expand(frontier: DataFrame, index: EdgeIndex, origin: tuple[str, ...], spec: RelaxSpec) -> DataFrame:
     """Candidates reached over one edge from each frontier row."""
     scope = index.scope
+    keys = [*scope, "id"]
     if index.n_split == 0:
         # No vertex is split: every edge sits in bucket 0.
-        fanned = frontier.withColumn("salt", F.lit(0))
+        fanned = frontier
     else:
+        keys.append("salt")
         salts = F.broadcast(index.salts.withColumnRenamed("src", "id"))
         fanned = (frontier.join(salts, [*scope, "id"], "left")
                   .withColumn("salt", F.explode(F.sequence(F.lit(0), F.coalesce(F.col("n_salt"), F.lit(1)) - 1)))
                   .drop("n_salt"))
     edges = index.edges.withColumnRenamed("src", "id")
-    joined = fanned.join(edges, [*scope, "id", "salt"])
+    joined = fanned.join(edges, keys)
     cols = [*[F.col(c) for c in scope], *[F.col(c) for c in origin], F.col("dst").alias("id"),
             (F.col("distance") + F.col("weight")).alias("distance")]
     if spec.hops:

@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 from meridian.functions.text import format_double
 from meridian.operators import graph as G
 from meridian.operators.broadcast import maybe_broadcast
+from meridian.operators.reachability import mutual_groups
 from meridian.operators.shortest_paths import (
     INF, RelaxSpec, complete_distances, index_edges, landmark_distances, relax, tree_paths, walk_back,
     with_landmarks)
@@ -470,3 +471,17 @@ def export_road_graph_sectioned(spark: SparkSession, data_dir: str, output_path:
         (lines.repartitionByRange("section", "value").sortWithinPartitions("section")
          .select("value").write.mode("overwrite").text(output_path))
     return lines.select("kind", "value")
+
+
+def mutually_reachable_areas(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per vertex the area it belongs to: all vertices that can reach it and be reached from it.
+
+    ``area`` is the lowest id in the area, ``size`` its number of vertices.  A vertex without a way in or out is an
+    area of its own, so small areas beside the large one show places that can be entered but not left, or the reverse.
+    """
+    graph = load_road_graph(spark, data_dir)
+    groups = mutual_groups(graph.edges)
+    areas = groups.groupBy("root").agg(F.min("id").alias("area"), F.count(F.lit(1)).alias("size"))
+    placed = groups.join(maybe_broadcast(areas), "root").select("id", "area", "size")
+    return (graph.vertices.select("id").join(placed, "id", "left")
+            .select("id", F.coalesce("area", "id").alias("area"), F.coalesce("size", F.lit(1)).cast("bigint").alias("size")))
