@@ -4,15 +4,19 @@ from __future__ import annotations
 
 import os
 
+import numpy as np
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from meridian.functions.severity import NUM_CLASSES
 from meridian.operators import classification as C
 from meridian.operators.broadcast import maybe_broadcast
+from meridian.operators.phases import fit_phases, next_label_chances, sequence_parts
 from meridian.session import materialize
 from meridian.sources import events as EV
+from meridian.sources.events import SEPARATOR
 from meridian.sources.tables import read_table
+from meridian.streaming.event_ingest import latest_versions, typed_events
 
 SIDES = ("train", "test")
 
@@ -238,3 +242,31 @@ def late_event_arrivals(spark: SparkSession, data_dir: str, min_days: int = LATE
             .agg(F.count(F.lit(1)).alias("n_lines"),
                  F.count_if(F.col("delay") >= min_days).alias("n_late"),
                  F.max("delay").alias("max_delay_days")))
+
+
+def latest_events(lines: DataFrame) -> DataFrame:
+    """The kept version of every valid event, with its ``fields``; undated events are left out."""
+    return EV.with_fields(latest_versions(typed_events(lines))).where("event_date is not null")
+
+
+def hidden_conflict_phases(spark: SparkSession, data_dir: str, states: int = 3, output_dir: str | None = None) -> DataFrame:
+    """Phases, such as calm and conflict, behind the course of events between each ordered pair of countries.
+
+    One hidden Markov model is fitted to the severity classes of all pairs.  Per state, from the calmest on: how likely a course
+    starts there, which state follows, and the classes seen in it.  ``output_dir`` receives, per pair of
+    countries, the chances of the next event's classes.  Without events between countries there is no row.
+    """
+    events = latest_events(_lines(spark, data_dir)).withColumn("pair", F.concat_ws(SEPARATOR, EV.field(7), EV.field(17)))
+    rows = materialize(events.where((EV.field(7) != "") & (EV.field(17) != "")).select("pair", "event_date", "event_id", "label"), as_table=True)
+    counts = {r["label"]: r["n"] for r in rows.groupBy("label").agg(F.count(F.lit(1)).alias("n")).collect()}
+    schema = "state int, initial double, transitions array<double>, emissions array<double>"
+    if not counts:
+        return spark.createDataFrame([], schema)
+    shares = np.array([counts.get(i, 0) for i in range(NUM_CLASSES)], float)
+    parts = sequence_parts(rows, "pair", ["event_date", "event_id"], "label", int(shares.sum()))
+    model = fit_phases(parts, shares / shares.sum(), states)
+    if output_dir is not None:
+        pair = F.split("key", SEPARATOR)
+        (next_label_chances(parts, model).select(pair[0].alias("country"), pair[1].alias("other_country"), "chances")
+         .write.mode("overwrite").parquet(os.path.join(output_dir, "next_event")))
+    return spark.createDataFrame([(i, float(model.initial[i]), model.transitions[i].tolist(), model.emissions[i].tolist()) for i in range(states)], schema)
