@@ -7,6 +7,7 @@ lost executor never loses finished rounds.  ``localCheckpoint`` is never used.
 
 from __future__ import annotations
 
+import gc
 import os
 import tempfile
 
@@ -122,6 +123,16 @@ def release(df: DataFrame) -> None:
     _MADE.discard(path)
 
 
+def free_shuffles(spark: SparkSession) -> None:
+    """Let Spark delete the shuffle files of results that nothing refers to any more.
+
+    It does so when the driver collects garbage, which is every half hour by default; a loop that shuffles much in
+    each round would fill the disks before.
+    """
+    gc.collect()
+    spark.sparkContext._jvm.System.gc()
+
+
 def scratch_path(spark: SparkSession, name: str) -> str:
     """A fresh folder under the checkpoint folder for a job's intermediate tables."""
     base = ensure_checkpoint_dir(spark)
