@@ -26,8 +26,10 @@ from meridian.llm.text import read_documents, whole
 
 PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 
-# Distinct matches whose ids a task remembers before it starts anew.
+# Distinct matches whose ids a process remembers before it keeps only those that come up again.
 REMEMBERED = 1 << 18
+# Matches merged with one queue, which then stays small enough for the processor's cache.
+MERGED_AT_ONCE = 500
 # Code points encoded between two batches of output.
 SLICE_CHARS = 4_000_000
 WORD = 256
@@ -41,6 +43,7 @@ class BytePairCodec:
         self.tokens = {rank: token for token, rank in ranks.items()}
         self.split = regex.compile(pattern).findall
         self.known: dict[str, tuple[int, ...]] = {}
+        self.earlier: dict[str, tuple[int, ...]] = {}
 
     @classmethod
     def from_lines(cls, lines: bytes, pattern: str = PATTERN) -> BytePairCodec:
@@ -115,19 +118,23 @@ class BytePairCodec:
 
     def encode(self, texts: list[str]) -> list[list[int]]:
         """The ids of each text; special strings count as ordinary text."""
-        known = self.known
-        if len(known) > REMEMBERED:
-            known.clear()
+        if len(self.known) > REMEMBERED:
+            self.known, self.earlier = {}, self.known
+        known, earlier = self.known, self.earlier
         split = [self.split(text) for text in texts]
-        new = [piece for piece in set(chain.from_iterable(split)) if piece not in known]
         todo = []
-        for piece in new:
-            rank = self.ranks.get(piece.encode())
-            if rank is None:
-                todo.append(piece)
-            else:
-                known[piece] = (rank,)
-        known.update(zip(todo, self.merge([piece.encode() for piece in todo])))
+        for piece in set(chain.from_iterable(split)).difference(known):
+            ids = earlier.get(piece)
+            if ids is None:
+                rank = self.ranks.get(piece.encode())
+                if rank is None:
+                    todo.append(piece)
+                    continue
+                ids = (rank,)
+            known[piece] = ids
+        for start in range(0, len(todo), MERGED_AT_ONCE):
+            pieces = todo[start:start + MERGED_AT_ONCE]
+            known.update(zip(pieces, self.merge([piece.encode() for piece in pieces])))
         return [list(chain.from_iterable(map(known.__getitem__, pieces))) for pieces in split]
 
     def decode(self, ids: list[int]) -> bytes:

@@ -13,13 +13,12 @@ The Jaccard distance is a metric, and two documents link when it is at most ``RA
   pivot differ by at most the radius.
 * The members not yet connected to their pivot become pivots of the region themselves, more of them
   in each round, and are compared with the members in that window, until none is left open.  For that, a
-  region is cut into bands of distance and those into blocks of bounded size, so that a region of any
-  size spreads over many tasks; only blocks of neighbouring bands meet.
+  region is cut into cells of like distance and like size of set, and those into blocks of bounded size, so that a region
+  of any size spreads over many tasks; only blocks of neighbouring cells meet.
 """
 
 from __future__ import annotations
 
-import os
 import zlib
 from collections.abc import Iterator
 
@@ -32,7 +31,7 @@ from meridian.llm.components import connected_components
 from meridian.llm.passages import _buffers, _mixed
 from meridian.llm.shingles import shingle_sets
 from meridian.llm.text import read_documents, whole
-from meridian.session import materialize, release
+from meridian.session import free_shuffles, materialize, release, store_clustered
 
 SIMILAR_PERCENT = 75
 # Cells of the table that tells rare shingles from common ones; its size affects speed only.
@@ -156,8 +155,8 @@ def _regions(texts: DataFrame, percent: int) -> DataFrame:
             .mapInArrow(elect, "pivot bigint, x bigint").distinct())
 
 
-def _store_sets(texts: DataFrame, wanted: DataFrame) -> str:
-    """The name of a new table ``(x, n, shingles)`` of the ``wanted`` classes, filed by class so that joins need not shuffle it."""
+def _store_sets(texts: DataFrame, wanted: DataFrame) -> DataFrame:
+    """``(x, shingles)`` of the ``wanted`` classes, filed by class so that joins need not shuffle it."""
     marks = texts.sparkSession.sparkContext.broadcast(_marked_classes(wanted))
 
     def pick(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -178,11 +177,8 @@ def _store_sets(texts: DataFrame, wanted: DataFrame) -> str:
 
     found = texts.select("text").mapInArrow(pick, "x bigint, shingles array<bigint>")
     sets = (found.groupBy("x").agg(F.first("shingles").alias("shingles"))
-            .join(wanted, "x", "left_semi").select("x", F.size("shingles").alias("n"), "shingles"))
-    name = f"shingle_sets_{os.urandom(8).hex()}"
-    buckets = int(texts.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    sets.write.bucketBy(buckets, "x").format("parquet").saveAsTable(name)
-    return name
+            .join(wanted, "x", "left_semi"))
+    return store_clustered(sets, "x")
 
 
 def _compared(pairs: DataFrame, sets: DataFrame) -> DataFrame:
@@ -190,7 +186,7 @@ def _compared(pairs: DataFrame, sets: DataFrame) -> DataFrame:
     first = sets.select("x", F.col("shingles").alias("of_x"))
     second = sets.select(F.col("x").alias("y"), F.col("shingles").alias("of_y"))
     both = F.size(F.array_intersect("of_x", "of_y"))
-    return (pairs.join(first, "x").join(second, "y").withColumn("both", both)
+    return (pairs.join(first, "x").join(second, "y").withColumn("both", both).withColumn("n", F.size("of_x"))
             .withColumn("all", F.size("of_x") + F.size("of_y") - F.col("both")).drop("of_x", "of_y"))
 
 
@@ -237,25 +233,28 @@ def _links_in_regions(members: DataFrame, sets: DataFrame, percent: int) -> Data
 
     Of the links between two blocks, only as many are returned as connect the same classes.
     """
-    # A little wider than the radius, for the rounding of the distances; linked members lie at most one band apart.
-    width = max(1 - percent / 100, 0.05) + 1e-6
-    members = members.join(sets, "x").withColumn("band", F.floor(F.col("apart") / width))
+    # A little wider than the radius, for the rounding of the distances; linked members lie at most one band apart,
+    # and so do the logarithms of their sizes.
+    width, growth = max(1 - percent / 100, 0.05) + 1e-6, -np.log(min(percent, 95) / 100) + 1e-6
+    members = members.withColumn("cell", F.struct(F.floor(F.col("apart") / width).alias("band"), F.floor(F.log("n") / growth).alias("size")))
     cost = F.col("n") + SET_COST
-    layout = (members.groupBy("pivot", "band").agg(
+    layout = (members.groupBy("pivot", "cell").agg(
         *[F.ceil(F.sum(c) / BLOCK_SHINGLES).alias(name) for name, c in (("all", cost), ("turns", F.when(F.col("turn"), cost).otherwise(0)))])
-        .groupBy("pivot").agg(F.collect_list(F.struct("band", "all", "turns")).alias("bands")))
-    layout = layout.where(F.exists("bands", lambda b: b["turns"] > 0))
+        .groupBy("pivot").agg(F.collect_list(F.struct("cell", "all", "turns")).alias("cells")))
+    layout = materialize(layout.where(F.exists("cells", lambda c: c["turns"] > 0)))
 
     def placed(rows: DataFrame, own: str, other: str) -> DataFrame:
-        """Each row once for every block of the other side in its band or the next ones."""
-        block = F.pmod(F.xxhash64("x"), F.filter("bands", lambda b: b["band"] == F.col("band"))[0][own])
-        near = F.filter("bands", lambda b: (F.abs(b["band"] - F.col("band")) <= 1) & (b[other] > 0))
-        blocks = F.flatten(F.transform(near, lambda b: F.transform(
-            F.sequence(F.lit(0).cast("bigint"), b[other] - 1), lambda i: F.struct(b["band"].alias("band"), i.alias("block")))))
-        rows = rows.join(layout, "pivot").withColumn("here", F.struct("band", block.alias("block"))).withColumn("there", F.explode(blocks))
+        """Each row once for every block of the other side in its cell or one next to it."""
+        block = F.pmod(F.xxhash64("x"), F.filter("cells", lambda c: c["cell"] == F.col("cell"))[0][own])
+        near = F.filter("cells", lambda c: (F.abs(c["cell"]["band"] - F.col("cell.band")) <= 1)
+                        & (F.abs(c["cell"]["size"] - F.col("cell.size")) <= 1) & (c[other] > 0))
+        blocks = F.flatten(F.transform(near, lambda c: F.transform(
+            F.sequence(F.lit(0).cast("bigint"), c[other] - 1), lambda i: F.struct(c["cell"].alias("cell"), i.alias("block")))))
+        rows = rows.join(layout, "pivot").withColumn("here", F.struct("cell", block.alias("block"))).withColumn("there", F.explode(blocks))
         sides = ("here", "there") if own == "all" else ("there", "here")
-        # Columns of their own on either side, which the planner could not tell apart otherwise.
-        return rows.select(F.xxhash64("pivot", *sides).alias("meeting"), *[F.col(c).alias(c) for c in ("x", "root", "shingles")])
+        # The sets come last, so they move only once.  Columns of their own on either side, which the planner could not tell apart otherwise.
+        rows = rows.select(F.xxhash64("pivot", *sides).alias("meeting"), "x", "root").join(sets, "x")
+        return rows.select("meeting", *[F.col(c).alias(c) for c in ("x", "root", "shingles")])
 
     def meet(members: pa.Table, turns: pa.Table) -> pa.Table:
         if not len(members) or not len(turns):
@@ -282,12 +281,13 @@ def class_links(texts: DataFrame, percent: int = SIMILAR_PERCENT) -> DataFrame:
     spark = texts.sparkSession
     regions = materialize(_regions(texts, percent), as_table=True)
     members = regions.select("x").unionAll(regions.select(F.col("pivot").alias("x"))).distinct()
-    stored = _store_sets(texts, materialize(members))
-    sets = spark.table(stored)
+    sets = _store_sets(texts, materialize(members))
     near = _compared(regions.withColumnRenamed("pivot", "y"), sets)
     stored_members = members = materialize(near.select(F.col("y").alias("pivot"), "x", (1 - F.col("both") / F.col("all")).alias("apart"),
-                                      _linked(percent).alias("linked"), F.lit(False).alias("done")), as_table=True)
+                                      "n", _linked(percent).alias("linked"), F.lit(False).alias("done")), as_table=True)
+    del near
     release(regions)
+    free_shuffles(spark)
     links = members.where("linked").select(F.col("x").alias("a"), F.col("pivot").alias("b"))
     most = PIVOTS
     while True:
@@ -296,22 +296,24 @@ def class_links(texts: DataFrame, percent: int = SIMILAR_PERCENT) -> DataFrame:
                  .join(roots.select(F.col("node").alias("pivot"), F.col("root").alias("home")), "pivot", "left")
                  .withColumn("root", F.coalesce("root", "x")).withColumn("home", F.coalesce("home", "pivot")))
         # Open: neither connected to the region's pivot nor compared with the whole region.
-        named = materialize(named.select("pivot", "x", "apart", "root", "done", ((F.col("root") != F.col("home")) & ~F.col("done")).alias("open")),
+        named = materialize(named.select("pivot", "x", "apart", "n", "root", "done", ((F.col("root") != F.col("home")) & ~F.col("done")).alias("open")),
                             as_table=True)
         release(stored_members)
         release(links)
         waiting = named.where("open").groupBy("pivot").agg(F.count(F.lit(1)).alias("waiting"))
         if waiting.isEmpty():
-            spark.sql(f"DROP TABLE {stored} PURGE")
+            release(sets)
             release(named)
             return roots
         # About ``most`` of a region's open members, all of them where there are fewer.
         drawn = F.pmod(F.xxhash64("x", F.lit(most)), F.col("waiting")) < most
         stored_members = materialize(named.join(waiting, "pivot").withColumn("turn", F.col("open") & drawn), as_table=True)
         release(named)
-        found = _links_in_regions(stored_members.select("pivot", "x", "apart", "root", "turn"), sets, percent)
+        found = _links_in_regions(stored_members.select("pivot", "x", "apart", "n", "root", "turn"), sets, percent)
         links = materialize(roots.select(F.col("node").alias("a"), F.col("root").alias("b")).unionAll(found), as_table=True)
-        members = stored_members.select("pivot", "x", "apart", (F.col("done") | F.col("turn")).alias("done"))
+        del found
+        free_shuffles(spark)
+        members = stored_members.select("pivot", "x", "apart", "n", (F.col("done") | F.col("turn")).alias("done"))
         most *= GROWTH
 
 
