@@ -94,7 +94,7 @@ def index_edges(edges: DataFrame, scope: tuple[str, ...] = (), *, fanout_chunk:
     keys = [*scope, "src", *(["salt"] if n_split else [])]
     lightest = (tagged.repartition(int(edges.sparkSession.conf.get("spark.sql.shuffle.partitions")), *keys)
                 .groupBy(*scope, "src", "salt", "dst").agg(F.min("weight").alias("weight")))
-    return EdgeIndex(store_clustered(lightest, *keys), salts, scope, n_split=n_split)
+    return EdgeIndex(store_clustered(lightest, *keys, shuffled=True), salts, scope, n_split=n_split)
 
 
 def landmark_distances(index: EdgeIndex, reverse_index: EdgeIndex, landmarks: DataFrame) -> DataFrame:

@@ -93,18 +93,19 @@ def materialize(df: DataFrame, as_table: bool = False) -> DataFrame:
     return out
 
 
-def store_clustered(df: DataFrame, *keys: str) -> DataFrame:
+def store_clustered(df: DataFrame, *keys: str, shuffled: bool = False) -> DataFrame:
     """Write ``df`` once, clustered by ``keys``, and return a frame whose layout the planner knows.
 
     Joins and aggregations on these keys read the stored rows where they lie, so a loop that
     joins the same large side in every round shuffles it only here.  The files lie in the checkpoint folder; the
-    catalog entry that the layout is read from is dropped again at once.
+    catalog entry that the layout is read from is dropped again at once.  ``shuffled`` says that the rows come from an
+    aggregation or shuffle on these keys, which spares another one.
     """
     spark = df.sparkSession
     path = scratch_path(spark, "clustered")
     tasks = int(spark.conf.get("spark.sql.shuffle.partitions"))
     name = f"clustered_{os.urandom(8).hex()}"
-    df.repartition(tasks, *keys).write.format("parquet").bucketBy(tasks, *keys).option("path", path).saveAsTable(name)
+    (df if shuffled else df.repartition(tasks, *keys)).write.format("parquet").bucketBy(tasks, *keys).option("path", path).saveAsTable(name)
     _MADE.add(path)
     out = spark.table(name)
     spark.sql(f"DROP TABLE {name}")
