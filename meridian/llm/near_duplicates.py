@@ -178,7 +178,7 @@ def _store_sets(texts: DataFrame, wanted: DataFrame) -> DataFrame:
     found = texts.select("text").mapInArrow(pick, "x bigint, shingles array<bigint>")
     sets = (found.groupBy("x").agg(F.first("shingles").alias("shingles"))
             .join(wanted, "x", "left_semi"))
-    return store_clustered(sets, "x")
+    return store_clustered(sets, "x", shuffled=True)
 
 
 def _compared(pairs: DataFrame, sets: DataFrame) -> DataFrame:
@@ -251,10 +251,19 @@ def _links_in_regions(members: DataFrame, sets: DataFrame, percent: int) -> Data
         blocks = F.flatten(F.transform(near, lambda c: F.transform(
             F.sequence(F.lit(0).cast("bigint"), c[other] - 1), lambda i: F.struct(c["cell"].alias("cell"), i.alias("block")))))
         rows = rows.join(layout, "pivot").withColumn("here", F.struct("cell", block.alias("block"))).withColumn("there", F.explode(blocks))
-        sides = ("here", "there") if own == "all" else ("there", "here")
-        # The sets come last, so they move only once.  Columns of their own on either side, which the planner could not tell apart otherwise.
-        rows = rows.select(F.xxhash64("pivot", *sides).alias("meeting"), "x", "root").join(sets, "x")
-        return rows.select("meeting", *[F.col(c).alias(c) for c in ("x", "root", "shingles")])
+        order = ("here", "there") if own == "all" else ("there", "here")
+        return rows.select(F.xxhash64("pivot", *order).alias("meeting"), "x", "root", F.lit(own == "turns").alias("turn"))
+
+    sides = materialize(placed(members, "all", "turns").unionAll(placed(members.where("turn"), "turns", "all")), as_table=True)
+    # Blocks that meet only rows already connected have nothing to find.
+    useful = (sides.groupBy("meeting").agg(F.min("root").alias("low"), F.max("root").alias("high"), F.count_if("turn").alias("turns"), F.count(F.lit(1)).alias("rows"))
+              .where("low < high and turns > 0 and turns < rows").select("meeting"))
+    sides = materialize(sides.join(useful, "meeting", "left_semi"), as_table=True)
+
+    def with_sets(rows: DataFrame) -> DataFrame:
+        """The sets come last, so they move only once."""
+        # Columns of their own on either side, which the planner could not tell apart otherwise.
+        return rows.join(sets, "x").select(*[F.col(c).alias(c) for c in ("meeting", "x", "root", "shingles")]).groupBy("meeting")
 
     def meet(members: pa.Table, turns: pa.Table) -> pa.Table:
         if not len(members) or not len(turns):
@@ -271,9 +280,7 @@ def _links_in_regions(members: DataFrame, sets: DataFrame, percent: int) -> Data
         found = np.array(_forest(linked & (roots[0][:, None] != roots[1])), np.int64).reshape(-1, 2)
         return pa.table({"a": names[0][found[:, 0]], "b": names[1][found[:, 1]]})
 
-    return (placed(members, "all", "turns").groupBy("meeting")
-            .cogroup(placed(members.where("turn"), "turns", "all").groupBy("meeting"))
-            .applyInArrow(meet, "a bigint, b bigint"))
+    return with_sets(sides.where("not turn")).cogroup(with_sets(sides.where("turn"))).applyInArrow(meet, "a bigint, b bigint")
 
 
 def class_links(texts: DataFrame, percent: int = SIMILAR_PERCENT) -> DataFrame:
@@ -282,6 +289,7 @@ def class_links(texts: DataFrame, percent: int = SIMILAR_PERCENT) -> DataFrame:
     regions = materialize(_regions(texts, percent), as_table=True)
     members = regions.select("x").unionAll(regions.select(F.col("pivot").alias("x"))).distinct()
     sets = _store_sets(texts, materialize(members))
+    free_shuffles(spark)
     near = _compared(regions.withColumnRenamed("pivot", "y"), sets)
     stored_members = members = materialize(near.select(F.col("y").alias("pivot"), "x", (1 - F.col("both") / F.col("all")).alias("apart"),
                                       "n", _linked(percent).alias("linked"), F.lit(False).alias("done")), as_table=True)
