@@ -39,7 +39,7 @@ from pyspark.sql import Column, DataFrame, Observation
 from pyspark.sql import functions as F
 
 from meridian.operators.broadcast import BROADCAST_ROW_LIMIT, maybe_broadcast
-from meridian.session import materialize, release, store_clustered
+from meridian.session import materialize, read_clustered, release, store_clustered
 
 INF = float("inf")
 # Out-degree above which a vertex's edges are split into several join buckets.
@@ -63,16 +63,31 @@ class EdgeIndex:
     scope: tuple[str, ...]
     landmarks: int = 0   # when > 0, edges also carry the dst's landmark distances (_lf, _lb)
     n_split: int = -1    # rows of ``salts``; 0 means no vertex is split (-1: not counted)
+    identity: str | None = None  # digest of the edges it was built from, when it is kept in a folder
 
 
 def index_edges(edges: DataFrame, scope: tuple[str, ...] = (), *, fanout_chunk: int = DEFAULT_FANOUT_CHUNK,
-                keep_negative_loops: bool = False) -> EdgeIndex:
+                keep_negative_loops: bool = False, work_dir: str | None = None) -> EdgeIndex:
     """Reduce usable edges (scope + src, dst, weight) to an :class:`EdgeIndex`.
 
     Self-loops are dropped (they never shorten a path) unless they are negative and
     ``keep_negative_loops`` is set, since a negative self-loop is a negative cycle.
+    With ``work_dir`` the index is kept there, and a resumed job reads it instead of shuffling the edges again.
     """
     scope = tuple(scope)
+    identity = folder = None
+    if work_dir is not None:
+        spark = edges.sparkSession
+        identity = f"{_contents(edges)} {scope} {fanout_chunk} {keep_negative_loops}"
+        note = os.path.join(work_dir, "index")
+        if _exists(spark, note):
+            kept_index = spark.read.json(note, "identity string, folder string, tasks int, keys array<string>, n_split int").first()
+            if kept_index.identity != identity:
+                raise ValueError(f"{work_dir} holds the edges of another search; use a new folder")
+            folder = os.path.join(work_dir, kept_index.folder)
+            return EdgeIndex(read_clustered(spark, os.path.join(folder, "edges"), kept_index.tasks, *kept_index.keys),
+                             spark.read.parquet(os.path.join(folder, "split")), scope, n_split=kept_index.n_split, identity=identity)
+        folder = os.path.join(work_dir, f"index-{os.urandom(6).hex()}")
     loop_ok = F.col("src") != F.col("dst")
     if keep_negative_loops:
         loop_ok = loop_ok | (F.col("weight") < 0)
@@ -92,9 +107,17 @@ def index_edges(edges: DataFrame, scope: tuple[str, ...] = (), *, fanout_chunk:
     # source over its buckets and already clusters every (src, dst) pair for the reduction.
     # They are stored in that layout, so no round shuffles them again.
     keys = [*scope, "src", *(["salt"] if n_split else [])]
-    lightest = (tagged.repartition(int(edges.sparkSession.conf.get("spark.sql.shuffle.partitions")), *keys)
-                .groupBy(*scope, "src", "salt", "dst").agg(F.min("weight").alias("weight")))
-    return EdgeIndex(store_clustered(lightest, *keys, shuffled=True), salts, scope, n_split=n_split)
+    tasks = int(edges.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    lightest = tagged.repartition(tasks, *keys).groupBy(*scope, "src", "salt", "dst").agg(F.min("weight").alias("weight"))
+    if folder is None:
+        return EdgeIndex(store_clustered(lightest, *keys, shuffled=True), salts, scope, n_split=n_split)
+    stored = store_clustered(lightest, *keys, shuffled=True, path=os.path.join(folder, "edges"))
+    salts.write.parquet(os.path.join(folder, "split"))
+    # Written last: a folder that the note does not name was left unfinished and is not used.
+    (spark.createDataFrame([(identity, os.path.basename(folder), tasks, keys, n_split)],
+                           "identity string, folder string, tasks int, keys array<string>, n_split int")
+     .coalesce(1).write.json(note))
+    return EdgeIndex(stored, salts, scope, n_split=n_split, identity=identity)
 
 
 def landmark_distances(index: EdgeIndex, reverse_index: EdgeIndex, landmarks: DataFrame) -> DataFrame:
@@ -487,16 +510,22 @@ def _with_tolerance(bound: Column) -> Column:
     return bound + F.lit(1e-9) * F.greatest(F.lit(1.0), F.abs(bound))
 
 
+def _contents(df: DataFrame) -> str:
+    """Row count and a digest of the rows, whatever their order."""
+    return str(tuple(df.agg(F.count(F.lit(1)), F.sum(F.xxhash64(*df.columns).cast("decimal(38,0)"))).first()))
+
+
+def _exists(spark, path: str) -> bool:
+    """Whether ``path`` holds the whole result of a write."""
+    done = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path, "_SUCCESS")
+    return done.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(done)
+
+
 def _claim_work_dir(spark, work_dir: str, index: EdgeIndex, seeds: DataFrame, options: str) -> None:
     """Note in a new ``work_dir`` which search it belongs to; refuse one that belongs to another."""
-    def contents(df: DataFrame) -> str:
-        digest = F.sum(F.xxhash64(*df.columns).cast("decimal(38,0)"))
-        return str(tuple(df.agg(F.count(F.lit(1)), digest).first()))
-
-    identity = f"{contents(index.edges)} {contents(seeds)} {options}".replace("\n", " ")
+    identity = f"{index.identity or _contents(index.edges)} {_contents(seeds)} {options}".replace("\n", " ")
     note = os.path.join(work_dir, "search")
-    path = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(note)
-    if path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(path):
+    if _exists(spark, note):
         if [row.value for row in spark.read.text(note).collect()] != [identity]:
             raise ValueError(f"{work_dir} holds the rounds of another search; use a new folder")
     else:
@@ -610,21 +639,18 @@ def tree_paths(tree: DataFrame, scope_origin: list[str], label: Column | None =
     Returns scope + origin + (id, path), the path holding ``label`` values (ids by
     default) from the source to the vertex.  Pointer doubling: each round joins
     a row to the row of its current ancestor, doubling the covered segment, so a
-    tree of depth d needs about log2(d) rounds.
+    tree of depth d needs about log2(d) rounds.  Paths that reach the source are set aside.
     """
     lab = label if label is not None else F.col("id")
-    rows = materialize(tree.select(*scope_origin, "id", F.col("pred").alias("anc"),
-                                   F.array(lab).alias("seg")))
-    while not rows.where(F.col("anc").isNotNull()).isEmpty():
-        up = rows.select(*scope_origin, F.col("id").alias("anc"), F.col("anc").alias("anc2"),
-                         F.col("seg").alias("seg2"))
-        rows = materialize(
-            rows.join(up, [*scope_origin, "anc"], "left")
-            .select(*scope_origin, "id",
-                    F.when(F.col("anc").isNull(), F.lit(None)).otherwise(F.col("anc2")).alias("anc"),
-                    F.when(F.col("anc").isNull(), F.col("seg"))
-                    .otherwise(F.concat(F.col("seg2"), F.col("seg"))).alias("seg")))
-    return rows.select(*scope_origin, "id", F.col("seg").alias("path"))
+    rows = materialize(tree.select(*scope_origin, "id", F.col("pred").alias("anc"), F.array(lab).alias("seg")))
+    done = rows.where(F.col("anc").isNull())
+    while not (open_ := rows.where(F.col("anc").isNotNull())).isEmpty():
+        up = done.unionByName(open_).select(*scope_origin, F.col("id").alias("anc"), F.col("anc").alias("anc2"),
+                                            F.col("seg").alias("seg2"))
+        rows = materialize(open_.join(up, [*scope_origin, "anc"])
+                           .select(*scope_origin, "id", F.col("anc2").alias("anc"), F.concat("seg2", "seg").alias("seg")))
+        done = done.unionByName(rows.where(F.col("anc").isNull()))
+    return done.select(*scope_origin, "id", F.col("seg").alias("path"))
 
 
 def walk_back(tree: DataFrame, requests: DataFrame, scope_origin: list[str], request_key: list[str]) -> DataFrame:
@@ -632,21 +658,27 @@ def walk_back(tree: DataFrame, requests: DataFrame, scope_origin: list[str], req
 
     ``requests``: request_key + scope_origin + (target); the target must be reached.
     Returns request_key + (path) with vertex ids from the origin to the target.
-    Each round joins the open requests (few) to the tree, so the work per round
-    is one pass over the tree and the number of rounds is the largest hop count.
+    Each round knows the ancestor that lies 1, 2, 4, ... steps above a vertex.  It moves every known stop of
+    a path up by as many steps, which doubles the stops, and then doubles the steps.  So the number of rounds is
+    about log2 of the longest requested path, and vertices without an ancestor that far up take no further part.
     """
-    links = tree.select(*scope_origin, F.col("id").alias("cur"), F.col("pred").alias("nxt"))
-    open_ = materialize(requests.select(*request_key, *scope_origin, F.col("target").alias("cur"),
-                                        F.array(F.col("target")).alias("path")))
-    done = None
+    links = materialize(tree.select(*scope_origin, "id", F.col("pred").alias("up")), as_table=True)
+    # One row for each origin.  Nothing lies above it, and many vertices may have it as their ancestor.
+    origins = maybe_broadcast(links.where(F.col("up").isNull()).select(*scope_origin, F.col("id").alias("up")))
+    jumps = links.where(F.col("up").isNotNull())
+    stops = materialize(requests.select(*request_key, *scope_origin, F.col("target").alias("id"), F.lit(0).alias("back")), as_table=True)
+    steps = 1
     while True:
-        step = open_.join(links, [*scope_origin, "cur"], "left")
-        finished = step.where(F.col("nxt").isNull()).select(*request_key, "path")
-        done = finished if done is None else done.unionByName(finished)
-        open_ = materialize(step.where(F.col("nxt").isNotNull())
-                            .select(*request_key, *scope_origin, F.col("nxt").alias("cur"),
-                                    F.concat(F.array(F.col("nxt")), F.col("path")).alias("path")))
-        done = materialize(done)
-        if open_.isEmpty():
+        moved = materialize(stops.join(jumps, [*scope_origin, "id"])
+                            .select(*request_key, *scope_origin, F.col("up").alias("id"), (F.col("back") + steps).alias("back")), as_table=True)
+        if moved.isEmpty():
             break
-    return done
+        stops = stops.unionByName(moved)
+        onward = jumps.join(origins, [*scope_origin, "up"], "left_anti")
+        above = jumps.select(*scope_origin, F.col("id").alias("up"), F.col("up").alias("up2"))
+        longer = materialize(onward.join(above, [*scope_origin, "up"]).select(*scope_origin, "id", F.col("up2").alias("up")), as_table=True)
+        if steps > 1:
+            release(jumps)
+        jumps, steps = longer, steps * 2
+    return (stops.groupBy(*request_key).agg(F.sort_array(F.collect_list(F.struct(-F.col("back"), "id"))).alias("stops"))
+            .select(*request_key, F.col("stops.id").alias("path")))

@@ -5,6 +5,7 @@ from __future__ import annotations
 import os
 
 import numpy as np
+from pyspark.ml.feature import OneHotEncoder, VectorAssembler
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -95,39 +96,45 @@ def _category_index(valid: DataFrame) -> DataFrame:
     return distinct.select("column", "value", (F.row_number().over(w) - 1).cast("int").alias("index"))
 
 
-def one_hot_frame(valid: DataFrame) -> DataFrame:
-    """Valid events with ``features``: a one-hot block per categorical field, then the ten numbers.
+def _with_category_numbers(valid: DataFrame) -> tuple[DataFrame, dict[str, int]]:
+    """Valid events with ``<field>_index`` for each categorical field, and the size of each field's vocabulary.
 
-    The vocabulary of each field is small (country and event codes), so each
-    field's index is checked for size and broadcast; every row then finds its six
-    slots without a shuffle.
+    The vocabulary of each field is small (country and event codes), so each field's index is checked for
+    size and broadcast; every row then finds its six numbers without a shuffle.
     """
     index = materialize(_category_index(valid))
     sizes = {r["column"]: r["n"] for r in index.groupBy("column").agg(F.count(F.lit(1)).alias("n")).collect()}
-    offset = 0
     rows = valid
-    slots = []
     for c in EV.CATEGORICAL_FIELDS:
-        col_index = index.where(F.col("column") == c).select(
-            F.col("value").alias(f"_{c}_v"), (F.col("index") + F.lit(offset)).alias(f"_{c}_slot"))
-        rows = (rows.withColumn(f"_{c}_v", EV.field(int(c[1:])))
-                .join(maybe_broadcast(col_index), f"_{c}_v", "left"))
-        slots.append(F.col(f"_{c}_slot"))
-        offset += sizes.get(c, 0)
-    width = offset
-    slot_array = F.array(*slots)
-    one_hot = F.transform(F.sequence(F.lit(0), F.lit(width - 1)),
-                          lambda i: F.when(F.array_contains(slot_array, i), F.lit(1.0)).otherwise(F.lit(0.0)))
-    if width == 0:
-        one_hot = F.array().cast("array<double>")
-    numeric = F.array(*[F.col(c).cast("double") for c in EV.FEATURES])
-    return rows.withColumn("features", F.concat(one_hot, numeric))
+        numbers = index.where(F.col("column") == c).select(F.col("value").alias(f"{c}_value"), F.col("index").alias(f"{c}_index"))
+        rows = rows.withColumn(f"{c}_value", EV.field(int(c[1:]))).join(maybe_broadcast(numbers), f"{c}_value", "left")
+    return rows, sizes
 
 
 def one_hot_event_features(spark: SparkSession, data_dir: str) -> DataFrame:
     """Feature vectors with a full one-hot block per categorical field, then the numeric features."""
-    return one_hot_frame(EV.valid_events(_lines(spark, data_dir))).select(
-        "event_id", F.col("label").cast("int").alias("label"), "features")
+    rows, sizes = _with_category_numbers(EV.valid_events(_lines(spark, data_dir)))
+    blocks = [F.concat(F.array_repeat(F.lit(0.0), F.col(f"{c}_index")), F.array(F.lit(1.0)),
+                       F.array_repeat(F.lit(0.0), F.lit(sizes.get(c, 0) - 1) - F.col(f"{c}_index")))
+              for c in EV.CATEGORICAL_FIELDS]
+    numeric = F.array(*[F.col(c).cast("double") for c in EV.FEATURES])
+    return rows.select("event_id", F.col("label").cast("int").alias("label"), F.concat(*blocks, numeric).alias("features"))
+
+
+def with_one_hot_vectors(valid: DataFrame) -> DataFrame:
+    """Valid events with the same features as a sparse vector, whose size does not depend on the vocabularies.
+
+    The models take no NaN, which valid event lines may hold; it counts as 0.
+    """
+    rows, sizes = _with_category_numbers(valid)
+    # The declared number of values spares the encoder a pass over the rows.
+    numbers = {f"{c}_index": F.col(f"{c}_index").alias(f"{c}_index", metadata={
+        "ml_attr": {"type": "nominal", "num_vals": max(sizes.get(c, 0), 1), "name": c}}) for c in EV.CATEGORICAL_FIELDS}
+    rows = rows.withColumns(numbers | {f"{c}_number": F.nanvl(F.col(c).cast("double"), F.lit(0.0)) for c in EV.FEATURES})
+    blocks = [f"{c}_block" for c in EV.CATEGORICAL_FIELDS]
+    encoder = OneHotEncoder(inputCols=list(numbers), outputCols=blocks, dropLast=False)
+    assembler = VectorAssembler(inputCols=[*blocks, *[f"{c}_number" for c in EV.FEATURES]], outputCol="features")
+    return assembler.transform(encoder.fit(rows).transform(rows))
 
 
 # ---- models ----
@@ -136,8 +143,8 @@ def prepared_split(lines: DataFrame, seed: int = 0, one_hot: bool = False) -> Da
     """Valid lines with side, nominal label and feature vector, computed once and kept."""
     valid = split_events(lines, seed)
     if one_hot:
-        valid = one_hot_frame(valid)
-        features = C.array_to_vector(F.transform("features", lambda x: F.nanvl(x, F.lit(0.0))))
+        valid = with_one_hot_vectors(valid)
+        features = F.col("features")
     else:
         features = C.feature_vector(EV.FEATURES)
     return materialize(valid.select("event_id", "side", C.nominal_label(F.col("label")),

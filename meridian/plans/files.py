@@ -103,7 +103,7 @@ def edge_list_file_distances(spark: SparkSession, data_dir: str, output_dir: str
     """
     lines = read_table(spark, data_dir, "ewd_lines")
     hdr, verts, usable = _edge_list_graphs(lines)
-    index = index_edges(usable, ("file",))
+    index = index_edges(usable, ("file",), work_dir=work_dir)
     reached = relax(index, _file_seeds(hdr, F.lit(0)), work_dir=work_dir)
     result = complete_distances(reached, verts, ["file", "id"]).select("file", "id", "distance")
     if output_dir is not None:

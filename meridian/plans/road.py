@@ -62,7 +62,7 @@ def road_distances_from_source(spark: SparkSession, data_dir: str, source: int =
     vertices, edges = _tables(spark, data_dir)
     graph = G.build_graph(vertices, edges)
     _require_vertex(graph, source)
-    index = index_edges(graph.edges)
+    index = index_edges(graph.edges, work_dir=work_dir)
     reached = relax(index, _seed(spark, source), work_dir=work_dir)
     result = complete_distances(reached, graph.vertices.select("id"), ["id"]).select("id", "distance")
     if output_dir is not None:
@@ -76,7 +76,7 @@ def shortest_path_tree(graph: G.Graph, source: int, work_dir: str | None = None)
     """(id, distance, hops, pred) for every vertex: the tree chosen by least distance,
     then fewest hops, then lowest predecessor id.  Unreached vertices get +inf and nulls."""
     spark = graph.edges.sparkSession
-    index = index_edges(graph.edges)
+    index = index_edges(graph.edges, work_dir=work_dir)
     reached = relax(index, _seed(spark, source), spec=RelaxSpec(hops=True, pred=True), work_dir=work_dir)
     return complete_distances(reached, graph.vertices.select("id"), ["id"]).select("id", "distance", "hops", "pred")
 

@@ -93,23 +93,40 @@ def materialize(df: DataFrame, as_table: bool = False) -> DataFrame:
     return out
 
 
-def store_clustered(df: DataFrame, *keys: str, shuffled: bool = False) -> DataFrame:
+def store_clustered(df: DataFrame, *keys: str, shuffled: bool = False, path: str | None = None) -> DataFrame:
     """Write ``df`` once, clustered by ``keys``, and return a frame whose layout the planner knows.
 
     Joins and aggregations on these keys read the stored rows where they lie, so a loop that
-    joins the same large side in every round shuffles it only here.  The files lie in the checkpoint folder; the
-    catalog entry that the layout is read from is dropped again at once.  ``shuffled`` says that the rows come from an
-    aggregation or shuffle on these keys, which spares another one.
+    joins the same large side in every round shuffles it only here.  The files lie in the checkpoint folder, or in a
+    new folder ``path`` that outlives the job (see :func:`read_clustered`).  ``shuffled`` says that the rows come from
+    an aggregation or shuffle on these keys, which spares another one.
     """
     spark = df.sparkSession
-    path = scratch_path(spark, "clustered")
+    folder = path or scratch_path(spark, "clustered")
     tasks = int(spark.conf.get("spark.sql.shuffle.partitions"))
     name = f"clustered_{os.urandom(8).hex()}"
-    (df if shuffled else df.repartition(tasks, *keys)).write.format("parquet").bucketBy(tasks, *keys).option("path", path).saveAsTable(name)
-    _MADE.add(path)
+    rows = df if shuffled else df.repartition(tasks, *keys)
+    rows.write.format("parquet").bucketBy(tasks, *keys).option("path", folder).saveAsTable(name)
+    out = _without_catalog_entry(spark, name)
+    if path is None:
+        _MADE.add(folder)
+        out._meridian_path = folder
+    return out
+
+
+def read_clustered(spark: SparkSession, path: str, tasks: int, *keys: str) -> DataFrame:
+    """What :func:`store_clustered` wrote to ``path`` with ``tasks`` shuffle partitions, its layout known again."""
+    name = f"clustered_{os.urandom(8).hex()}"
+    columns = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in spark.read.parquet(path).schema)
+    quoted = path.replace("\\", "\\\\").replace("'", "\\'")
+    spark.sql(f"CREATE TABLE {name} ({columns}) USING parquet CLUSTERED BY ({', '.join(keys)}) INTO {tasks} BUCKETS LOCATION '{quoted}'")
+    return _without_catalog_entry(spark, name)
+
+
+def _without_catalog_entry(spark: SparkSession, name: str) -> DataFrame:
+    """The table as a frame; its catalog entry, which only told the layout, is dropped, and its files stay."""
     out = spark.table(name)
     spark.sql(f"DROP TABLE {name}")
-    out._meridian_path = path
     return out
 
 

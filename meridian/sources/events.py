@@ -99,13 +99,17 @@ def typed_columns() -> list[Column]:
     return cols
 
 
-def valid_events(lines: DataFrame) -> DataFrame:
-    """Valid lines typed: event id, the numeric fields, the severity label and the split fields."""
-    typed = classify_lines(lines).where(F.col("reason").isNull())
-    return typed.select(
+def typed_lines(lines: DataFrame) -> DataFrame:
+    """Every line typed: event id, the numeric fields, the severity label, the split fields and ``reason`` (null when valid)."""
+    return classify_lines(lines).select(
         "source_file", "fetched_at", "value", "fields",
         parse_integer(field(0)).alias("event_id"),
-        *typed_columns()).withColumn("label", severity_class(F.col("goldstein_scale")))
+        *typed_columns(), "reason").withColumn("label", severity_class(F.col("goldstein_scale")))
+
+
+def valid_events(lines: DataFrame) -> DataFrame:
+    """Valid lines typed, as :func:`typed_lines` gives them."""
+    return typed_lines(lines).where(F.col("reason").isNull()).drop("reason")
 
 
 def typed_records(lines: DataFrame) -> DataFrame:

@@ -1,23 +1,13 @@
 """Streaming ingest of event export lines into a typed event table keyed by event id.
 
-The stream reads the raw lines with a declared schema.  Each micro-batch:
-
-1. quarantines invalid lines (with their reason) under a folder named by the batch id,
-2. types the valid lines and keeps, per event id, the version with the greatest
-   date added (null lowest), then the latest fetch time, then the greatest line text,
-3. upserts those rows into the event table.
-
-The table is hash-bucketed on ``event_id``.  An upsert reads only the buckets the
-batch touches, merges, and writes them as a new version folder; a small manifest
-per batch (bucket -> version) is written last and acts as the commit.  A batch
-that is replayed after a crash rewrites the same folders from the same inputs, so
-a restart neither loses nor doubles rows, and readers only ever see committed
-manifests.
+The stream types each line as it arrives and appends it to a Parquet table, invalid lines with their
+reason in a partition of their own.  Spark's file sink logs which files belong to finished batches, so a
+restart neither loses nor doubles rows.  The upsert happens on reading: of each event id, the version with
+the greatest date added (null lowest), then the latest fetch time, then the greatest line text counts.
 """
 
 from __future__ import annotations
 
-import json
 import os
 
 from pyspark.sql import DataFrame, SparkSession
@@ -27,22 +17,22 @@ from meridian.session import scratch_path
 from meridian.sources import events as EV
 from meridian.sources.tables import SCHEMAS, table_path
 
-DEFAULT_BUCKETS = 16
-
 EVENT_COLUMNS = ["event_id", "event_date", "date_added", "goldstein_scale", "num_mentions", "num_sources",
                  "num_articles", "avg_tone", "actor1_lat", "actor1_long", "actor2_lat", "actor2_long",
                  "action_lat", "action_long", "label", "source_file", "fetched_at"]
 
 
+def _event_columns() -> list:
+    return ["event_id",
+            F.try_to_date(EV.field(1), "yyyyMMdd").alias("event_date"),
+            F.try_to_date(EV.field(56), "yyyyMMdd").alias("date_added"),
+            *[F.col(c) for c in EVENT_COLUMNS[3:14]],
+            F.col("label").cast("int").alias("label"), "source_file", "fetched_at", "value"]
+
+
 def typed_events(lines: DataFrame) -> DataFrame:
     """Valid lines as typed event rows, keeping the raw text for tie-breaking."""
-    valid = EV.valid_events(lines)
-    return valid.select(
-        "event_id",
-        F.try_to_date(EV.field(1), "yyyyMMdd").alias("event_date"),
-        F.try_to_date(EV.field(56), "yyyyMMdd").alias("date_added"),
-        *[F.col(c) for c in EVENT_COLUMNS[3:14]],
-        F.col("label").cast("int").alias("label"), "source_file", "fetched_at", "value")
+    return EV.valid_events(lines).select(*_event_columns())
 
 
 def latest_versions(rows: DataFrame) -> DataFrame:
@@ -53,105 +43,40 @@ def latest_versions(rows: DataFrame) -> DataFrame:
     return best.select("event_id", *[F.col(f"_b.{c}").alias(c) for c in ("date_added", "fetched_at", "value", *others)])
 
 
-class _Committer:
-    """Applies one micro-batch to the bucketed table; safe to run again for the same batch id."""
-
-    def __init__(self, table_dir: str, quarantine_dir: str, buckets: int):
-        self.table_dir = table_dir
-        self.quarantine_dir = quarantine_dir
-        self.buckets = buckets
-
-    def _manifest_dir(self) -> str:
-        return os.path.join(self.table_dir, "_manifests")
-
-    def __call__(self, batch: DataFrame, batch_id: int) -> None:
-        spark = batch.sparkSession
-        lines = batch.select("source_file", "fetched_at", "value")
-        EV.quarantine(lines).write.mode("overwrite").parquet(
-            os.path.join(self.quarantine_dir, f"batch={batch_id:012d}"))
-        fresh = latest_versions(typed_events(lines)).withColumn(
-            "bucket", F.pmod(F.xxhash64("event_id"), F.lit(self.buckets)).cast("int"))
-        fresh = fresh.cache()
-        touched = sorted(r["bucket"] for r in fresh.select("bucket").distinct().collect())
-        manifest = read_manifest(spark, self.table_dir, before=batch_id) or {}
-        if touched:
-            old_paths = [manifest[str(b)] for b in touched if str(b) in manifest]
-            merged = fresh.drop("bucket")
-            if old_paths:
-                old = spark.read.parquet(*old_paths).select(*merged.columns)
-                merged = old.unionByName(merged)
-            out = latest_versions(merged).withColumn(
-                "bucket", F.pmod(F.xxhash64("event_id"), F.lit(self.buckets)).cast("int"))
-            version_dir = os.path.join(self.table_dir, f"version={batch_id:012d}")
-            out.repartition("bucket").write.mode("overwrite").partitionBy("bucket").parquet(version_dir)
-            for b in touched:
-                manifest[str(b)] = os.path.join(version_dir, f"bucket={b}")
-        fresh.unpersist()
-        _write_manifest(spark, self._manifest_dir(), batch_id, manifest)
-
-
 def _hadoop_fs(spark: SparkSession, path: str):
     jvm = spark.sparkContext._jvm
     p = jvm.org.apache.hadoop.fs.Path(path)
     return p, p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
 
 
-def _write_manifest(spark: SparkSession, manifest_dir: str, batch_id: int, manifest: dict) -> None:
-    """Write the manifest to a temporary name and rename it into place (the commit)."""
-    jvm = spark.sparkContext._jvm
-    final, fs = _hadoop_fs(spark, os.path.join(manifest_dir, f"{batch_id:012d}.json"))
-    tmp = jvm.org.apache.hadoop.fs.Path(os.path.join(manifest_dir, f"_tmp-{batch_id:012d}.json"))
-    fs.mkdirs(final.getParent())
-    stream = fs.create(tmp, True)
-    stream.write(bytearray(json.dumps(manifest, sort_keys=True).encode("utf-8")))
-    stream.close()
-    if fs.exists(final):
-        fs.delete(final, False)
-    fs.rename(tmp, final)
-
-
-def read_manifest(spark: SparkSession, table_dir: str, before: int | None = None) -> dict | None:
-    """The latest committed manifest (optionally of a batch before ``before``)."""
-    mdir, fs = _hadoop_fs(spark, os.path.join(table_dir, "_manifests"))
-    if not fs.exists(mdir):
-        return None
-    ids = []
-    for status in fs.listStatus(mdir):
-        name = status.getPath().getName()
-        if name.endswith(".json") and not name.startswith("_"):
-            bid = int(name[:-5])
-            if before is None or bid < before:
-                ids.append(bid)
-    if not ids:
-        return None
-    path, _ = _hadoop_fs(spark, os.path.join(table_dir, "_manifests", f"{max(ids):012d}.json"))
-    stream = fs.open(path)
-    reader = spark.sparkContext._jvm.java.io.BufferedReader(
-        spark.sparkContext._jvm.java.io.InputStreamReader(stream, "UTF-8"))
-    text = reader.readLine()
-    reader.close()
-    return json.loads(text)
+def _stored_columns(lines: DataFrame) -> DataFrame:
+    """What the table keeps of each line; ``part`` is the partition it goes to."""
+    part = F.when(F.col("reason").isNull(), F.lit("valid")).otherwise(F.lit("invalid"))
+    return EV.typed_lines(lines).select(*_event_columns(), "reason", part.alias("part"))
+
+
+def _read_stored(spark: SparkSession, table_dir: str, part: str) -> DataFrame:
+    schema = _stored_columns(spark.createDataFrame([], SCHEMAS["event_lines"])).schema
+    return spark.read.schema(schema).parquet(table_dir).where(F.col("part") == part)
 
 
 def read_event_table(spark: SparkSession, table_dir: str) -> DataFrame:
-    """The committed event table: one row per event id."""
-    manifest = read_manifest(spark, table_dir) or {}
-    if not manifest:
-        return spark.createDataFrame([], _event_schema(spark))
-    return spark.read.parquet(*sorted(manifest.values())).select(*EVENT_COLUMNS)
+    """The latest version of each event id among the valid lines ingested so far."""
+    return latest_versions(_read_stored(spark, table_dir, "valid")).select(*EVENT_COLUMNS)
 
 
-def _event_schema(spark: SparkSession):
-    empty = typed_events(spark.createDataFrame([], SCHEMAS["event_lines"]))
-    return latest_versions(empty).select(*EVENT_COLUMNS).schema
+def read_quarantine(spark: SparkSession, table_dir: str) -> DataFrame:
+    """The invalid lines ingested so far, with their reason; repeats kept."""
+    return _read_stored(spark, table_dir, "invalid").select("source_file", "fetched_at", "value", "reason")
 
 
-def start_ingest(spark: SparkSession, source_dir: str, table_dir: str, quarantine_dir: str,
-                 checkpoint_location: str, buckets: int = DEFAULT_BUCKETS, max_files_per_trigger: int | None = None,
-                 available_now: bool = True, file_glob: str | None = None):
+def start_ingest(spark: SparkSession, source_dir: str, table_dir: str, checkpoint_location: str,
+                 max_files_per_trigger: int | None = None, available_now: bool = True,
+                 file_glob: str | None = None):
     """Start the streaming ingest over the Parquet files landing in ``source_dir``.
 
     Files are taken oldest first; ``file_glob`` narrows which file names count.
+    ``table_dir`` and ``checkpoint_location`` belong together: a restart names both again.
     Returns the running query.
     """
     reader = spark.readStream.schema(SCHEMAS["event_lines"]).option("latestFirst", "false")
@@ -160,14 +85,13 @@ def start_ingest(spark: SparkSession, source_dir: str, table_dir: str, quarantin
     if file_glob:
         reader = reader.option("pathGlobFilter", file_glob)
     stream = reader.parquet(source_dir)
-    writer = (stream.writeStream.foreachBatch(_Committer(table_dir, quarantine_dir, buckets))
+    writer = (_stored_columns(stream).writeStream.format("parquet").partitionBy("part").option("path", table_dir)
               .option("checkpointLocation", checkpoint_location))
     writer = writer.trigger(availableNow=True) if available_now else writer
     return writer.start()
 
 
-def ingest_event_files(spark: SparkSession, data_dir: str, output_dir: str | None = None,
-                       buckets: int = DEFAULT_BUCKETS) -> DataFrame:
+def ingest_event_files(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Run the ingest over everything available in ``event_lines`` and return the event table."""
     out = output_dir or scratch_path(spark, "event-ingest")
     source = table_path(data_dir, "event_lines")
@@ -175,7 +99,7 @@ def ingest_event_files(spark: SparkSession, data_dir: str, output_dir: str | Non
     path, fs = _hadoop_fs(spark, source)
     is_folder = fs.getFileStatus(path).isDirectory()
     query = start_ingest(spark, source if is_folder else os.path.dirname(source), os.path.join(out, "events"),
-                         os.path.join(out, "quarantine"), os.path.join(out, "_stream_checkpoint"), buckets,
+                         os.path.join(out, "_stream_checkpoint"),
                          file_glob=None if is_folder else os.path.basename(source))
     query.awaitTermination()
     return read_event_table(spark, os.path.join(out, "events"))

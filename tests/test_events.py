@@ -1,7 +1,9 @@
 import hashlib
 import os
+import time
 
 import pytest
+from pyspark.ml.linalg import SparseVector
 from pyspark.sql import functions as F
 
 from meridian.functions.severity import severity_class
@@ -92,6 +94,22 @@ def test_one_hot_blocks(spark, tiny):
             pos += sizes[c]
 
 
+def test_one_hot_vectors_are_sparse_and_equal_the_features(spark, tiny):
+    lines = spark.read.parquet(os.path.join(tiny, "event_lines.parquet"))
+    vectors = [(r.event_id, r.features) for r in events.with_one_hot_vectors(EV.valid_events(lines)).select("event_id", "features").collect()]
+    assert max(v.numNonzeros() for _, v in vectors) <= 16 and all(isinstance(v, SparseVector) for _, v in vectors)
+    dense = [(r.event_id, [0.0 if x != x else x for x in r.features]) for r in events.one_hot_event_features(spark, tiny).collect()]
+    assert sorted((i, v.toArray().tolist()) for i, v in vectors) == sorted(dense)
+
+
+def test_forest_on_one_hot_features_beats_majority(spark, data_root):
+    data_dir = os.path.join(data_root, "sf0.01")
+    # Fewer trees than the production default keep this test short.
+    row = events.classify_events_forest_one_hot(spark, data_dir, num_trees=20).first()
+    labels = [r.label for r in events.keyed_event_split(spark, data_dir).where("side = 'test'").collect()]
+    assert row.n_test == len(labels) and row.accuracy >= max(map(labels.count, set(labels))) / len(labels)
+
+
 def test_models_beat_majority(spark, data_root):
     data_dir = os.path.join(data_root, "sf0.01")
     # Fewer trees than the production default keep this test short; the settings are otherwise the same.
@@ -113,27 +131,21 @@ def test_labeled_points_declare_seven_classes(spark, tiny):
     assert all(len(r.features) == 10 for r in df.take(20))
 
 
-def test_ingest_keeps_latest_version_and_survives_replay(spark, scratch):
+def test_ingest_keeps_latest_version_and_sets_invalid_lines_aside(spark, scratch):
     import datetime
     t1 = datetime.datetime(2024, 3, 1, 1, 0, 0)
     t2 = datetime.datetime(2024, 3, 5, 1, 0, 0)
-    first = spark.createDataFrame([
-        ("d1", t1, _record(event_id="5", mentions="3", date_added="20240301")),
-        ("d1", t1, _record(event_id="6", mentions="4", date_added="20240301")),
-        ("d1", t1, "short~line"),
-    ], LINE_SCHEMA)
-    second = spark.createDataFrame([
-        ("d2", t2, _record(event_id="5", mentions="9", date_added="20240304")),
-        ("d2", t2, _record(event_id="6", mentions="1", date_added="")),
-    ], LINE_SCHEMA)
-    table, quarantine = os.path.join(scratch, "events"), os.path.join(scratch, "quarantine")
-    commit = ingest._Committer(table, quarantine, buckets=4)
-    commit(first, 0)
-    commit(second, 1)
-    commit(second, 1)  # a replayed batch after a restart
+    source, table, progress = (os.path.join(scratch, name) for name in ("lines", "events", "progress"))
+    first = [("d1", t1, _record(event_id="5", mentions="3", date_added="20240301")),
+             ("d1", t1, _record(event_id="6", mentions="4", date_added="20240301")), ("d1", t1, "short~line")]
+    second = [("d2", t2, _record(event_id="5", mentions="9", date_added="20240304")),
+              ("d2", t2, _record(event_id="6", mentions="1", date_added=""))]
+    for rows in (first, second):
+        spark.createDataFrame(rows, LINE_SCHEMA).write.mode("append").parquet(source)
+        ingest.start_ingest(spark, source, table, progress).awaitTermination()
     got = {r.event_id: (r.num_mentions, r.source_file) for r in ingest.read_event_table(spark, table).collect()}
     assert got == {5: (9, "d2"), 6: (4, "d1")}
-    assert spark.read.parquet(quarantine).count() == 1
+    assert [r.reason for r in ingest.read_quarantine(spark, table).collect()] == ["too_few_fields"]
 
 
 def test_stream_restart_neither_loses_nor_doubles(spark, tiny, scratch):
@@ -147,6 +159,20 @@ def test_stream_restart_neither_loses_nor_doubles(spark, tiny, scratch):
     assert n == len({r[0] for r in want})
 
 
+def test_stopped_stream_goes_on_to_the_same_table(spark, tiny, scratch):
+    source, table, progress = (os.path.join(scratch, name) for name in ("lines", "events", "progress"))
+    spark.read.parquet(os.path.join(tiny, "event_lines.parquet")).repartition(6).write.parquet(source)
+    query = ingest.start_ingest(spark, source, table, progress, max_files_per_trigger=1, available_now=False)
+    while query.lastProgress is None:
+        time.sleep(0.05)
+    query.stop()
+    ingest.start_ingest(spark, source, table, progress).awaitTermination()
+    lines = spark.read.parquet(source)
+    for got, want in ((ingest.read_event_table(spark, table), ingest.latest_versions(ingest.typed_events(lines)).select(*ingest.EVENT_COLUMNS)),
+                      (ingest.read_quarantine(spark, table), EV.quarantine(lines))):
+        assert got.exceptAll(want).isEmpty() and want.exceptAll(got).isEmpty() and not got.isEmpty()
+
+
 def test_ingest_reads_a_table_of_several_part_files(spark, tiny, scratch):
     import os
 

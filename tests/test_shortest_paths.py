@@ -3,6 +3,7 @@ import random
 
 import pytest
 
+from meridian.operators import shortest_paths
 from meridian.operators.shortest_paths import (
     NegativeCycleError, RelaxSpec, index_edges, landmark_distances, relax, tree_paths, walk_back, with_landmarks)
 from tests.brute import bellman_ford, dijkstra
@@ -191,3 +192,29 @@ def test_landmark_bounds_allow_for_rounding_and_unreachable_targets(spark):
     rows = {(r.origin, r.id): r.distance for r in relax(with_landmarks(idx, per_vertex), seeds, origin=("origin",),
                                                         targets=targets, landmarks=per_vertex).collect()}
     assert rows[(1, 5)] == 0.1 + 0.2 + 0.3 + 0.0 and (2, 6) not in rows
+
+
+def test_paths_along_a_long_chain_take_few_rounds(spark, monkeypatch):
+    tables = []
+    store = shortest_paths.materialize
+    monkeypatch.setattr(shortest_paths, "materialize", lambda df, **how: tables.append(1) or store(df, **how))
+    tree = spark.range(1001).selectExpr("0 as origin", "id", "if(id > 0, id - 1, null) as pred")
+    requests = spark.createDataFrame([(1, 0, 1000), (2, 0, 0), (3, 0, 613)], "request int, origin int, target bigint")
+    paths = {r.request: r.path for r in walk_back(tree, requests, ["origin"], ["request"]).collect()}
+    assert paths == {1: list(range(1001)), 2: [0], 3: list(range(614))}
+    assert len(tables) <= 2 * 11 + 1
+
+
+def test_resumed_search_reads_the_kept_edges(spark, scratch):
+    edges = _random_graph(random.Random(6), 40, 150, hub=3)
+    df = spark.createDataFrame(edges, EDGE_SCHEMA)
+    with pytest.raises(RuntimeError, match="not finished"):
+        relax(index_edges(df, fanout_chunk=20, work_dir=scratch), _seed(spark, 0), max_rounds=2, work_dir=scratch)
+    again = index_edges(df, fanout_chunk=20, work_dir=scratch)
+    assert set(df.inputFiles()).isdisjoint(again.edges.inputFiles()) and all(scratch in f for f in again.edges.inputFiles())
+    # Grouped by the keys of its layout, the kept table needs no shuffle.
+    keys = ["src", *(["salt"] if again.n_split else [])]
+    assert "Exchange" not in again.edges.groupBy(*keys).count()._jdf.queryExecution().executedPlan().toString()
+    assert {r.id: r.distance for r in relax(again, _seed(spark, 0), work_dir=scratch).collect()} == dijkstra(edges, 0)[0]
+    with pytest.raises(ValueError, match="another search"):
+        index_edges(df.limit(10), fanout_chunk=20, work_dir=scratch)
