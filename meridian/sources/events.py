@@ -35,6 +35,7 @@ TYPED_FIELDS = [
 # The ten model features, in order (the score is never a feature).
 FEATURES = [name for _, name, _ in TYPED_FIELDS if name != "goldstein_scale"]
 INTEGER_POSITIONS = [0, 31, 32, 33]
+SCORE_POSITION = 30
 DECIMAL_POSITIONS = [30, 34, 39, 40, 46, 47, 53, 54]
 # Categorical fields used for one-hot features: actor 1 country, actor 2 country,
 # root event code, quad class, action place type, action place country.
@@ -68,20 +69,20 @@ def with_fields(lines: DataFrame) -> DataFrame:
     return lines.withColumn("fields", F.explode(F.array(split_fields(F.col("value")))))
 
 
-def invalid_reason(fields_col: str = "fields") -> Column:
-    """``too_few_fields``, ``bad_number`` or null for a valid line."""
+def invalid_reason(fields_col: str = "fields", scored: bool = True) -> Column:
+    """``too_few_fields``, ``bad_number`` or null for a valid line; without ``scored`` the score may be anything."""
     ok_numbers = F.lit(True)
     for i in INTEGER_POSITIONS:
         ok_numbers = ok_numbers & F.coalesce(_is_integer(i), F.lit(False))
-    for i in DECIMAL_POSITIONS:
+    for i in DECIMAL_POSITIONS if scored else [p for p in DECIMAL_POSITIONS if p != SCORE_POSITION]:
         ok_numbers = ok_numbers & F.coalesce(_is_decimal(i), F.lit(False))
     return (F.when(F.size(F.col(fields_col)) < MIN_FIELDS, F.lit("too_few_fields"))
             .when(~ok_numbers, F.lit("bad_number")))
 
 
-def classify_lines(lines: DataFrame) -> DataFrame:
+def classify_lines(lines: DataFrame, scored: bool = True) -> DataFrame:
     """Each line with ``fields`` and ``reason`` (null when valid)."""
-    return with_fields(lines).withColumn("reason", invalid_reason())
+    return with_fields(lines).withColumn("reason", invalid_reason(scored=scored))
 
 
 def quarantine(lines: DataFrame) -> DataFrame:
@@ -99,9 +100,9 @@ def typed_columns() -> list[Column]:
     return cols
 
 
-def typed_lines(lines: DataFrame) -> DataFrame:
+def typed_lines(lines: DataFrame, scored: bool = True) -> DataFrame:
     """Every line typed: event id, the numeric fields, the severity label, the split fields and ``reason`` (null when valid)."""
-    return classify_lines(lines).select(
+    return classify_lines(lines, scored).select(
         "source_file", "fetched_at", "value", "fields",
         parse_integer(field(0)).alias("event_id"),
         *typed_columns(), "reason").withColumn("label", severity_class(F.col("goldstein_scale")))

@@ -70,6 +70,27 @@ def read_quarantine(spark: SparkSession, table_dir: str) -> DataFrame:
     return _read_stored(spark, table_dir, "invalid").select("source_file", "fetched_at", "value", "reason")
 
 
+def stream_lines(spark: SparkSession, source_dir: str, max_files_per_trigger: int | None = None,
+                 file_glob: str | None = None) -> DataFrame:
+    """A stream of the event lines in the Parquet files that land in ``source_dir``, oldest first."""
+    reader = spark.readStream.schema(SCHEMAS["event_lines"]).option("latestFirst", "false")
+    if max_files_per_trigger:
+        reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
+    if file_glob:
+        reader = reader.option("pathGlobFilter", file_glob)
+    return reader.parquet(source_dir)
+
+
+def table_source(spark: SparkSession, data_dir: str) -> tuple[str, str | None]:
+    """Folder and file pattern under which a stream finds ``event_lines``.
+
+    The table is one file or a folder of part files; a stream reads folders only.
+    """
+    source = table_path(data_dir, "event_lines")
+    path, fs = _hadoop_fs(spark, source)
+    return (source, None) if fs.getFileStatus(path).isDirectory() else os.path.split(source)
+
+
 def start_ingest(spark: SparkSession, source_dir: str, table_dir: str, checkpoint_location: str,
                  max_files_per_trigger: int | None = None, available_now: bool = True,
                  file_glob: str | None = None):
@@ -79,12 +100,7 @@ def start_ingest(spark: SparkSession, source_dir: str, table_dir: str, checkpoin
     ``table_dir`` and ``checkpoint_location`` belong together: a restart names both again.
     Returns the running query.
     """
-    reader = spark.readStream.schema(SCHEMAS["event_lines"]).option("latestFirst", "false")
-    if max_files_per_trigger:
-        reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
-    if file_glob:
-        reader = reader.option("pathGlobFilter", file_glob)
-    stream = reader.parquet(source_dir)
+    stream = stream_lines(spark, source_dir, max_files_per_trigger, file_glob)
     writer = (_stored_columns(stream).writeStream.format("parquet").partitionBy("part").option("path", table_dir)
               .option("checkpointLocation", checkpoint_location))
     writer = writer.trigger(availableNow=True) if available_now else writer
@@ -94,12 +110,7 @@ def start_ingest(spark: SparkSession, source_dir: str, table_dir: str, checkpoin
 def ingest_event_files(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Run the ingest over everything available in ``event_lines`` and return the event table."""
     out = output_dir or scratch_path(spark, "event-ingest")
-    source = table_path(data_dir, "event_lines")
-    # The table is one file or a folder of part files; a stream reads folders only.
-    path, fs = _hadoop_fs(spark, source)
-    is_folder = fs.getFileStatus(path).isDirectory()
-    query = start_ingest(spark, source if is_folder else os.path.dirname(source), os.path.join(out, "events"),
-                         os.path.join(out, "_stream_checkpoint"),
-                         file_glob=None if is_folder else os.path.basename(source))
+    source, file_glob = table_source(spark, data_dir)
+    query = start_ingest(spark, source, os.path.join(out, "events"), os.path.join(out, "_stream_checkpoint"), file_glob=file_glob)
     query.awaitTermination()
     return read_event_table(spark, os.path.join(out, "events"))
