@@ -9,6 +9,8 @@ document, different ones stay different, and the holder of the key can reverse i
 
 from __future__ import annotations
 
+from secrets import token_hex
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -16,9 +18,8 @@ from meridian.llm.matches import let, rewrite_matches
 from meridian.llm.text import read_documents, whole
 
 ROUNDS = 8
-# Session setting that holds the key; without it the pseudonyms are only as secret as this code.
+# Session setting that holds the key.
 KEY_CONF = "spark.meridian.pseudonym.key"
-DEFAULT_KEY = "meridian"
 
 DATE_ISO = r"[0-9]{4}-[0-9]{2}-[0-9]{2}"
 DATE_YEAR_LAST = r"[0-9]{1,2}([/.])[0-9]{1,2}\1[0-9]{4}"
@@ -203,7 +204,13 @@ def pseudonymize(docs: DataFrame, key: str, text_col: str = "text") -> DataFrame
 
 
 def session_key(spark: SparkSession) -> str:
-    return spark.conf.get(KEY_CONF, DEFAULT_KEY)
+    """The key in the session's settings; where there is none, a random one that the session keeps.
+
+    Set a key of your own to get the same pseudonyms in later sessions, or to reverse them.
+    """
+    if spark.conf.get(KEY_CONF, None) is None:
+        spark.conf.set(KEY_CONF, token_hex(32))
+    return spark.conf.get(KEY_CONF)
 
 
 def pseudonymized_documents(spark: SparkSession, data_dir: str) -> DataFrame:
