@@ -13,7 +13,6 @@ each string of ``length`` bytes is filed by its own hash instead, which spreads
 
 from __future__ import annotations
 
-import os
 from collections.abc import Iterator
 from functools import lru_cache
 
@@ -24,7 +23,8 @@ from pyspark.sql import functions as F
 
 from meridian.llm.suffixes import repeated_starts
 from meridian.llm.text import read_documents, whole
-from meridian.session import materialize, release
+from meridian.operators.broadcast import maybe_broadcast
+from meridian.session import materialize, release, store_clustered
 
 LENGTH = 200
 # Bytes per gram: for all text, and within the runs that need a closer look.
@@ -257,15 +257,12 @@ def remove_repeated_passages(docs: DataFrame, length: int = LENGTH, group: int =
     is empty.  Every row counts as a document, also one whose id or text occurs twice.  ``group`` bounds the
     bytes of similar text that one task compares at a time; the result does not depend on it.
     """
-    spark = docs.sparkSession
     # Rows with the same id are told apart by a hash of their text; equal rows have equal results.
     text = whole("text")
     keyed = docs.select("doc_id", F.coalesce(F.col("doc_id").cast("bigint"), F.xxhash64(text)).alias("key"),
                         F.hash(text).alias("tag"), text.cast("binary").alias("body"))
     # Two joins by key need the text: filed by it once, it is not shuffled for either.
-    name = f"passage_text_{os.urandom(8).hex()}"
-    keyed.write.bucketBy(int(spark.conf.get("spark.sql.shuffle.partitions")), "key").format("parquet").saveAsTable(name)
-    filed = spark.table(name)
+    filed = store_clustered(keyed, "key", shuffled=True)
     found = _document_runs(keyed, length)
     grams = (found.groupBy("gram").agg(F.count(F.lit(1)).alias("runs"), F.min("text").alias("low"), F.max("text").alias("high"),
                                        F.max("again").alias("self"))
@@ -277,18 +274,18 @@ def remove_repeated_passages(docs: DataFrame, length: int = LENGTH, group: int =
     kinds = materialize(unclear.groupBy("id").agg(F.count(F.lit(1)).alias("copies"), F.min(F.struct("key", "tag", "at", "n")).alias("one")),
                         as_table=True)
     texts = materialize(_cut_out(filed, kinds.select("id", "one.*"), length), as_table=True)
-    # At most one gram for each ``group`` bytes of text, so that a broadcast holds them.
     large = materialize(texts.groupBy("gram").agg(F.sum(F.length("text")).alias("bytes")).where(F.col("bytes") > group).select("gram"),
                         as_table=True)
-    parts = _repeated_parts(texts.join(F.broadcast(large), "gram", "left_anti"), length).unionByName(
-        _repeated_strings(texts.join(F.broadcast(large), "gram", "left_semi"), length))
+    spread = maybe_broadcast(large)
+    parts = _repeated_parts(texts.join(spread, "gram", "left_anti"), length).unionByName(
+        _repeated_strings(texts.join(spread, "gram", "left_semi"), length))
     parts = materialize(parts.unionByName(kinds.where("copies > 1").select(
         "id", F.lit(0).cast("bigint").alias("low"), F.col("one.n").cast("bigint").alias("high"))), as_table=True)
     for used in (texts, large):
         release(used)
     part_runs = unclear.join(parts, "id").select("key", "tag", (F.col("at") + F.col("low")).alias("low"), (F.col("at") + F.col("high")).alias("high"))
     spans = materialize(whole_runs.unionByName(part_runs).groupBy("key").agg(
-        F.collect_list(F.struct("tag", "low", "high")).alias("spans")), as_table=True)
+        F.collect_set(F.struct("tag", "low", "high")).alias("spans")), as_table=True)
     for used in (shared, kinds, parts):
         release(used)
 

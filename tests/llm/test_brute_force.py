@@ -8,10 +8,11 @@ import zlib
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
 import corpus_pipeline
-from meridian.llm import line_dedup, packing, pseudonyms, quality, secrets
+from meridian.llm import line_dedup, packing, passages, pseudonyms, quality, secrets
 
 WHITE = " \t\n\x0b\x0c\r"
 VOCABULARY = os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")
@@ -100,6 +101,13 @@ def test_packed_pieces_hold_the_ids_of_the_library(docs):
         assert [r.ids_crc32 for r in own] == [zlib.crc32(np.array(ids[r.start:r.start + r.length], "<u4").tobytes()) for r in own]
 
 
+def test_many_equal_rows_lose_their_passages(spark):
+    text = " ".join(RNG.choices(WORDS, k=400))
+    rows = spark.range(10000).selectExpr("if(id < 5000, 7, null) as doc_id").withColumn("text", F.lit(text))
+    got = passages.remove_repeated_passages(rows).groupBy("doc_id", "n_removed", "n_spans").count().collect()
+    assert {tuple(r) for r in got} == {(7, len(text), 1, 5000), (None, len(text), 1, 5000)}
+
+
 def test_pseudonym_key_is_random_unless_set(spark):
     spark.conf.unset(pseudonyms.KEY_CONF)
     key = pseudonyms.session_key(spark)
