@@ -71,7 +71,8 @@ def _forecasts(model: str, train: DataFrame, targets: DataFrame) -> DataFrame:
         return targets.withColumn("probability", F.lit(0.5 if shares["share"] is None else shares["share"]))
     kinds = {"naive_bayes": NaiveBayes(modelType="gaussian", featuresCol="features", labelCol="grows"),
              "forest": RandomForestClassifier(featuresCol="features", labelCol="grows", numTrees=TREES, maxDepth=DEPTH, seed=SEED)}
-    return kinds[model].fit(train).transform(targets).withColumn("probability", vector_to_array("probability")[1])
+    # The copy lacks the training summary, which refers to the session; tasks cannot take that once it has observed a query.
+    return kinds[model].fit(train).copy().transform(targets).withColumn("probability", vector_to_array("probability")[1])
 
 
 def error_rates(forecasts: DataFrame) -> DataFrame:

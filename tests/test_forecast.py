@@ -3,6 +3,7 @@
 import collections
 import datetime
 
+from pyspark.sql import Observation
 from pyspark.sql import functions as F
 
 from meridian.plans import forecast
@@ -16,6 +17,8 @@ def _forecasts(spark, lines, folder):
 
 
 def test_forecasts(spark, data_root, tmp_path):
+    # As after any job that counts rows on the way, in the same session.
+    spark.range(3).observe(Observation(), F.count(F.lit(1)).alias("n")).collect()
     lines = read_table(spark, f"{data_root}/sf0.01", "event_lines").cache()
     rows = _forecasts(spark, lines, tmp_path / "all")
     # Outcomes, counted in plain Python.
