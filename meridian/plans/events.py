@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 from meridian.functions.severity import NUM_CLASSES
 from meridian.operators import classification as C
 from meridian.operators.broadcast import maybe_broadcast
+from meridian.operators.hotspots import crowded_regions
 from meridian.operators.phases import fit_phases, next_label_chances, sequence_parts
 from meridian.session import materialize
 from meridian.sources import events as EV
@@ -277,3 +278,17 @@ def hidden_conflict_phases(spark: SparkSession, data_dir: str, states: int = 3,
         (next_label_chances(parts, model).select(pair[0].alias("country"), pair[1].alias("other_country"), "chances")
          .write.mode("overwrite").parquet(os.path.join(output_dir, "next_event")))
     return spark.createDataFrame([(i, float(model.initial[i]), model.transitions[i].tolist(), model.emissions[i].tolist()) for i in range(states)], schema)
+
+
+def conflict_hotspots(spark: SparkSession, data_dir: str, radius_km: float = 200.0, min_events: int = 3) -> DataFrame:
+    """Regions where reports of conflict crowd together on the map, whatever borders they cross.
+
+    One row per event with at least ``min_events`` conflict events (severity classes 1 to 6), itself included, within ``radius_km``.
+    ``hotspot`` is the lowest event id of its region, and ``n_events`` the number of such events there.  Events without a place on
+    the map are left out.
+    """
+    latest = latest_versions(typed_events(_lines(spark, data_dir)))
+    placed = latest.where(F.col("label").between(1, NUM_CLASSES - 1) & F.col("action_lat").between(-90, 90) & F.col("action_long").between(-180, 180))
+    points = placed.select(F.col("event_id").alias("id"), F.col("action_lat").alias("lat"), F.col("action_long").alias("long"))
+    return crowded_regions(points, radius_km, min_events).select(
+        F.col("id").alias("event_id"), F.col("region").alias("hotspot"), F.col("size").alias("n_events"))
