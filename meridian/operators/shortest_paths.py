@@ -33,6 +33,7 @@ from __future__ import annotations
 
 import math
 import os
+from collections.abc import Callable
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, Observation
@@ -386,7 +387,8 @@ def _delta_round(parts: list[DataFrame], candidates: DataFrame, keys: list[str],
 def relax(index: EdgeIndex, seeds: DataFrame, *, origin: tuple[str, ...] = (), spec: RelaxSpec = RelaxSpec(),
           targets: DataFrame | None = None, max_distance: float | None = None, negative: bool = False,
           max_rounds: int | None = None, work_dir: str | None = None,
-          delta_min_state_rows: int = DELTA_MIN_STATE_ROWS, landmarks: DataFrame | None = None) -> DataFrame:
+          delta_min_state_rows: int = DELTA_MIN_STATE_ROWS, landmarks: DataFrame | None = None,
+          admit: Callable[[DataFrame], DataFrame] | None = None) -> DataFrame:
     """Run relaxation rounds until no row improves; return the state of reached vertices.
 
     ``seeds``: scope + origin + (id, distance[, hops][, carry...]) rows to start from.
@@ -403,6 +405,7 @@ def relax(index: EdgeIndex, seeds: DataFrame, *, origin: tuple[str, ...] = (), s
     ``landmarks``: the output of :func:`landmark_distances`, with ``targets`` and an
     index made by :func:`with_landmarks`; candidates whose distance plus the
     landmark lower bound exceeds every target's best distance are never stored.
+    ``admit``: given the candidates of a round, returns those that the search may keep.
 
     The state is a list of parts: one full table, then delta tables holding only
     improved rows.  A round with a large frontier (or too many deltas) merges all
@@ -475,6 +478,8 @@ def relax(index: EdgeIndex, seeds: DataFrame, *, origin: tuple[str, ...] = (), s
             candidates = candidates.drop("_lf", "_lb")
         if max_distance is not None:
             candidates = candidates.where(F.col("distance") <= F.lit(float(max_distance)))
+        if admit is not None:
+            candidates = admit(candidates)
         use_delta = (state_rows >= delta_min_state_rows and n_changed * 8 < state_rows
                      and len(parts) < MAX_STATE_PARTS)
         if use_delta:

@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 
 from meridian.functions.text import format_double
 from meridian.operators import graph as G
+from meridian.operators.alternatives import alternative_paths
 from meridian.operators.broadcast import maybe_broadcast
 from meridian.operators.reachability import mutual_groups
 from meridian.operators.shortest_paths import (
@@ -485,3 +486,14 @@ def mutually_reachable_areas(spark: SparkSession, data_dir: str) -> DataFrame:
     placed = groups.join(maybe_broadcast(areas), "root").select("id", "area", "size")
     return (graph.vertices.select("id").join(placed, "id", "left")
             .select("id", F.coalesce("area", "id").alias("area"), F.coalesce("size", F.lit(1)).cast("bigint").alias("size")))
+
+
+def alternative_routes(spark: SparkSession, data_dir: str, source: int = DEFAULT_SOURCE, target: int = 1000038, k: int = 5) -> DataFrame:
+    """The ``k`` shortest different routes between two junctions, for when the best one is blocked.
+
+    A route visits no vertex twice.  Fewer rows if fewer routes exist, none if there is no way at all.
+    """
+    graph = load_road_graph(spark, data_dir)
+    _require_vertex(graph, source)
+    _require_vertex(graph, target, "target")
+    return alternative_paths(graph.edges, source, target, k)
