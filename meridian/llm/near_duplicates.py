@@ -8,6 +8,8 @@ The Jaccard distance is a metric, and two documents link when it is at most ``RA
   of the rarest quarter of the shingles of either.  The least class with such a shingle is the pivot of all
   others with it.  A document near several pivots is replicated to each of their regions, so two
   linked documents always meet in one.
+* Unrelated documents share a few shingles by chance, more of them in a larger corpus.  Linked ones share many, also
+  among somewhat more than their rarest quarter, so a class with few shared ones there links to nothing and is left out.
 * In a region, the distance of every member to the pivot is computed.  Members within the radius are
   linked to it.  By the triangle inequality, two members can only be linked if their distances to the
   pivot differ by at most the radius.
@@ -37,6 +39,8 @@ SIMILAR_PERCENT = 75
 # Cells of the table that tells rare shingles from common ones; its size affects speed only.
 CELL_BITS = 24
 SLICES = 64
+# Rare shingles that links must share: one, and one more for so many shingles of a set.
+SHARED_OF = 16
 # Open members of a region that become pivots in the first round, and growth from round to round.
 PIVOTS, GROWTH = 32, 8
 TEXT_BYTES = 1 << 20
@@ -107,37 +111,58 @@ def _common_shingles(texts: DataFrame) -> np.ndarray:
     return _frequency_table(texts.select("text").mapInArrow(count, "slice int, counts binary"))
 
 
-def _marked_classes(classes: DataFrame) -> np.ndarray:
-    """Cells that hold a class of ``classes`` (column ``x``)."""
+def _copies(x: np.ndarray, row: np.ndarray) -> np.ndarray:
+    """A hash for each pair of a class and a document that has it."""
+    return _mixed(x.view(np.uint64) ^ row.view(np.uint64))
+
+
+def _marked_copies(classes: DataFrame) -> np.ndarray:
+    """Cells that hold one of ``classes``: columns ``x``, and ``row`` for the document to take it from."""
     def mark(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         counts = np.zeros(1 << CELL_BITS, np.int32)
         for batch in batches:
-            counts[_cells(batch.column(0).to_numpy())] = 1
+            counts[_cells(_copies(batch.column(0).to_numpy(), batch.column(1).to_numpy()))] = 1
         yield _counted(counts)
 
-    return _frequency_table(classes.select("x").mapInArrow(mark, "slice int, counts binary"))
+    return _frequency_table(classes.select("x", "row").mapInArrow(mark, "slice int, counts binary"))
+
+
+def _least_overlap(n, percent: int):
+    """The fewest shingles that a set of ``n`` has in common with any set that links to it."""
+    return (percent * n + 99) // 100
 
 
-def _regions(texts: DataFrame, percent: int) -> DataFrame:
-    """Distinct ``(pivot, x)``: classes ``x`` that share a rare shingle of theirs with a smaller class."""
+def _shared_at_least(n, percent: int):
+    """How many of the shingles that :func:`_regions` looks at are shared by two linked sets of at least ``n``."""
+    return 1 + min(n // SHARED_OF, _least_overlap(n, percent) - 1)
+
+
+def _regions(texts: DataFrame, classes: DataFrame, percent: int) -> DataFrame:
+    """Distinct ``(pivot, x)``: classes ``x`` that share a rare shingle of theirs with a smaller class.
+
+    Both are classes that share enough shingles with others to link to one.
+    """
     levels = texts.sparkSession.sparkContext.broadcast(_common_shingles(texts))
 
     def rarest(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        sent = set()
         for batch in batches:
             shingles, owners = [], []
             for own in _sets(batch.column(0)):
-                if len(own):
+                name = _class_of(own)
+                if name is not None and name not in sent:
+                    sent.add(name)
                     # Sets this similar share more than what is left when these are taken away.
-                    most = len(own) - -(-percent * len(own) // 100) + 1
+                    most = len(own) - _least_overlap(len(own), percent) + _shared_at_least(len(own), percent)
                     order = np.argsort(levels.value[_cells(own)], kind="stable")[:most]
                     shingles.append(own[order])
-                    owners.append(np.full(most, _class_of(own), np.int64))
+                    owners.append(np.full(most, name, np.int64))
             if shingles:
                 yield pa.RecordBatch.from_arrays([pa.array(np.concatenate(shingles).view(np.int64)), pa.array(np.concatenate(owners))],
                                                  ["shingle", "x"])
 
     def elect(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        shingle, pivot = None, 0
+        shingle, pivot, last = None, 0, 0
         for batch in batches:
             if not len(batch):
                 continue
@@ -145,27 +170,44 @@ def _regions(texts: DataFrame, percent: int) -> DataFrame:
             new = np.concatenate([[shingle is None or s[0] != shingle], s[1:] != s[:-1]])
             at = np.maximum.accumulate(np.where(new, np.arange(len(s)), -1))
             pivots = np.where(at >= 0, x[at], pivot)
-            shingle, pivot = s[-1], pivots[-1]
-            other = pivots != x
-            yield pa.RecordBatch.from_arrays([pa.array(pivots[other]), pa.array(x[other])], ["pivot", "x"])
+            before = np.concatenate([[last], x[:-1]])
+            shingle, pivot, last = s[-1], pivots[-1], x[-1]
+            other = (pivots != x) & (before != x)
+            # The pivot has a row of its own for each shingle that another class shares.
+            own = pivots[other & (before == pivots)]
+            yield pa.RecordBatch.from_arrays([pa.array(np.concatenate([pivots[other], own])), pa.array(np.concatenate([x[other], own]))], ["pivot", "x"])
 
     rows = texts.select("text").mapInArrow(rarest, "shingle bigint, x bigint")
     # In this order the first class of a shingle is its pivot, so a shingle of any frequency passes as a stream.
-    return (rows.repartition("shingle").sortWithinPartitions("shingle", "x")
-            .mapInArrow(elect, "pivot bigint, x bigint").distinct())
+    shared = materialize(rows.repartition("shingle").sortWithinPartitions("shingle", "x")
+                         .mapInArrow(elect, "pivot bigint, x bigint").groupBy("pivot", "x").agg(F.count(F.lit(1)).alias("shared")), as_table=True)
+    free_shuffles(texts.sparkSession)
+    # The smallest set that a class can link to shares the fewest.
+    enough = F.udf(lambda n: _shared_at_least(_least_overlap(n, percent), percent), "bigint")
+    likely = materialize(shared.groupBy("x").agg(F.sum("shared").alias("shared")).join(classes, "x")
+                         .where(F.col("shared") >= enough("n_shingles")).select("x"))
+    members = shared.join(likely, "x", "left_semi").select("pivot", "x")
+    # A region whose pivot is left out gets the least of its members instead.
+    least = members.groupBy("pivot").agg(F.min("x").alias("least"))
+    regions = materialize(members.join(least, "pivot").where("least != x").select(F.col("least").alias("pivot"), "x").distinct(), as_table=True)
+    release(shared)
+    return regions
 
 
 def _store_sets(texts: DataFrame, wanted: DataFrame) -> DataFrame:
-    """``(x, shingles)`` of the ``wanted`` classes, filed by class so that joins need not shuffle it."""
-    marks = texts.sparkSession.sparkContext.broadcast(_marked_classes(wanted))
+    """``(x, shingles)`` of the ``wanted`` classes, filed by class so that joins need not shuffle it.
+
+    ``row`` tells the document that a class is taken from, in both frames, so the sets of its copies do not move.
+    """
+    marks = texts.sparkSession.sparkContext.broadcast(_marked_copies(wanted))
 
     def pick(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         sent = set()
         for batch in batches:
             names, sets = [], []
-            for own in _sets(batch.column(0)):
+            for own, row in zip(_sets(batch.column(0)), batch.column(1).to_numpy()):
                 name = _class_of(own)
-                if name is not None and name not in sent and marks.value[_cells(np.array([name]))[0]]:
+                if name is not None and name not in sent and marks.value[_cells(_copies(np.array([name]), np.array([row])))[0]]:
                     sent.add(name)
                     names.append(name)
                     sets.append(own.view(np.int64))
@@ -175,9 +217,9 @@ def _store_sets(texts: DataFrame, wanted: DataFrame) -> DataFrame:
                     [pa.array(names, pa.int64()), pa.ListArray.from_arrays(pa.array(offsets), pa.array(np.concatenate(sets)))],
                     ["x", "shingles"])
 
-    found = texts.select("text").mapInArrow(pick, "x bigint, shingles array<bigint>")
+    found = texts.select("text", "row").mapInArrow(pick, "x bigint, shingles array<bigint>")
     sets = (found.groupBy("x").agg(F.first("shingles").alias("shingles"))
-            .join(wanted, "x", "left_semi"))
+            .join(wanted.select("x"), "x", "left_semi"))
     return store_clustered(sets, "x", shuffled=True)
 
 
@@ -283,12 +325,16 @@ def _links_in_regions(members: DataFrame, sets: DataFrame, percent: int) -> Data
     return with_sets(sides.where("not turn")).cogroup(with_sets(sides.where("turn"))).applyInArrow(meet, "a bigint, b bigint")
 
 
-def class_links(texts: DataFrame, percent: int = SIMILAR_PERCENT) -> DataFrame:
-    """``(node, root)`` of the connected components of all classes that link to another."""
+def class_links(texts: DataFrame, classes: DataFrame, percent: int = SIMILAR_PERCENT) -> DataFrame:
+    """``(node, root)`` of the connected components of all classes that link to another.
+
+    ``texts`` has ``text`` and ``row``, a number for its document; ``classes`` has each class ``x`` once, with its
+    ``n_shingles`` and the ``row`` of one document.
+    """
     spark = texts.sparkSession
-    regions = materialize(_regions(texts, percent), as_table=True)
+    regions = _regions(texts, classes, percent)
     members = regions.select("x").unionAll(regions.select(F.col("pivot").alias("x"))).distinct()
-    sets = _store_sets(texts, materialize(members))
+    sets = _store_sets(texts, materialize(classes.join(members, "x", "left_semi").select("x", "row")))
     free_shuffles(spark)
     near = _compared(regions.withColumnRenamed("pivot", "y"), sets)
     stored_members = members = materialize(near.select(F.col("y").alias("pivot"), "x", (1 - F.col("both") / F.col("all")).alias("apart"),
@@ -344,7 +390,9 @@ def near_duplicates(docs: DataFrame, percent: int = SIMILAR_PERCENT) -> DataFram
 
     kind = docs.schema["doc_id"].dataType.simpleString()
     known = materialize(texts.mapInArrow(describe, f"doc_id {kind}, n_shingles bigint, x bigint"), as_table=True)
-    roots = class_links(texts, percent)
+    number = F.xxhash64("doc_id").alias("row")
+    classes = known.where("x is not null").select("x", "n_shingles", number).groupBy("x").agg(F.first("n_shingles").alias("n_shingles"), F.min("row").alias("row"))
+    roots = class_links(texts.select("text", number), materialize(classes, as_table=True), percent)
     least = (known.where("x is not null").groupBy("x").agg(F.min("doc_id").alias("least"))
              .join(roots.withColumnRenamed("node", "x"), "x", "left").withColumn("root", F.coalesce("root", "x")))
     least = materialize(least, as_table=True)
