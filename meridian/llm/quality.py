@@ -158,8 +158,9 @@ def keep_good_documents(docs: DataFrame, labels: DataFrame) -> DataFrame:
     prefix = fresh_name(docs, "_quality_")
     stratum = prefix + "stratum"
     marked = docs.withColumn(stratum, F.coalesce("lang", F.lit("")))
-    sample = marked.select("doc_id", stratum, "text").join(labels.select("doc_id", "quality"), "doc_id")
-    cutoffs = certified_cutoffs(with_measures(sample), stratum, "defect", "quality")
+    # Scored before the join, so that no text moves, however many labels there are.
+    scored = with_measures(marked.select("doc_id", stratum, "text")).select("doc_id", stratum, "defect")
+    cutoffs = certified_cutoffs(scored.join(labels.select("doc_id", "quality"), "doc_id"), stratum, "defect", "quality")
     cutoffs = materialize(cutoffs).select(F.col(stratum), F.col("cutoff").alias(prefix + "cutoff"))
     measured = with_measures(marked, "text", prefix)
     # The optimizer would copy the measures into a filter on them, once for each use; it leaves exploded values alone.
