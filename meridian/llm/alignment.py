@@ -30,6 +30,8 @@ from meridian.session import materialize
 LANE_TOKENS = 2048
 # Code points in a block of documents; a longer document is a block of its own.
 BLOCK_CHARS = 4_000_000
+# Blocks in a file, which are written and read together.
+FILE_BLOCKS = 4
 # Steps between two removals of finished documents.
 STEPS = 16
 
@@ -190,7 +192,7 @@ def align_tokens(docs: DataFrame, byte_level_file: str, piece_model_file: str, i
     blocks = (docs.select(id_col, whole(text_col).alias("text"))
               .mapInArrow(align, "pairs array<struct<pair: bigint, n: bigint>>, steps array<int>, times array<int>, "
                                  f"documents array<{document}>"))
-    blocks = materialize(blocks.withColumn("block", F.monotonically_increasing_id()), as_table=True)
+    blocks = materialize(blocks.withColumn("block", F.monotonically_increasing_id()), as_table=True, rows_per_file=FILE_BLOCKS)
 
     size_b = _piece_count(files.value[1])
     listed = blocks.select("block", F.inline("pairs"))
@@ -199,28 +201,28 @@ def align_tokens(docs: DataFrame, byte_level_file: str, piece_model_file: str, i
     highest = totals.groupBy((F.col("pair") % size_b).alias("b")).agg(F.max("total").alias("highest"))
     totals = (totals.withColumn("b", F.col("pair") % size_b).join(F.broadcast(highest), "b")
               .select("pair", "total", (F.col("total") == F.col("highest")).alias("best")))
-    answers = (listed.select("block", "pair").join(totals, "pair")
-               .groupBy("block").agg(F.sort_array(F.collect_list(F.struct("pair", "total", "best"))).alias("answers"))
-               .select("block", F.col("answers.total").alias("totals"), F.col("answers.best").alias("best")))
-
-    def total(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            for i in range(len(batch)):
-                steps, times, documents, totals, best = (batch.column(c)[i].values for c in range(5))
-                ends = np.cumsum(documents.field("n_kinds").to_numpy())
-                sums = [np.zeros(len(ends), np.int64)] * 2
-                if totals is not None and len(steps):
-                    number, times = np.cumsum(steps.to_numpy()), times.to_numpy().astype(np.int64)
-                    per_link = (times * best.to_numpy(zero_copy_only=False)[number], times * totals.to_numpy()[number])
-                    sums = [np.diff(np.append(0, np.cumsum(x))[ends], prepend=0) for x in per_link]
-                columns = dict(zip([f.name for f in documents.type], documents.flatten()))
-                columns |= {"n_best": pa.array(sums[0]), "count_sum": pa.array(sums[1])}
-                yield pa.RecordBatch.from_arrays([columns[c] for c in names], names)
+    answers = listed.select("block", "pair").join(totals, "pair")
+    # Columns of their own, which the planner could not tell apart from those of ``blocks`` otherwise.
+    answers = answers.select(*[F.col(c).alias(c) for c in ("block", "pair", "total", "best")])
+
+    def total(block: pa.Table, answers: pa.Table) -> pa.Table:
+        steps, times, documents = (block[c].combine_chunks()[0].values for c in ("steps", "times", "documents"))
+        ends = np.cumsum(documents.field("n_kinds").to_numpy())
+        sums = [np.zeros(len(ends), np.int64)] * 2
+        if len(steps):
+            order = np.argsort(answers["pair"].to_numpy())
+            number, times = order[np.cumsum(steps.to_numpy())], times.to_numpy().astype(np.int64)
+            per_link = (times * answers["best"].to_numpy()[number], times * answers["total"].to_numpy()[number])
+            sums = [np.diff(np.append(0, np.cumsum(x))[ends], prepend=0) for x in per_link]
+        columns = dict(zip([f.name for f in documents.type], documents.flatten()))
+        columns |= {"n_best": pa.array(sums[0]), "count_sum": pa.array(sums[1])}
+        return pa.table({c: columns[c] for c in names})
 
     names = ["id", "n_a", "n_b", "n_groups", "n_links", "n_best", "count_sum", "groups_sha256"] + ["groups"] * with_groups
     schema = f"id {id_type}, " + ", ".join(f"{c} bigint" for c in names[1:7]) + ", groups_sha256 string" + ", groups string" * with_groups
-    return (blocks.select("block", "steps", "times", "documents").join(answers, "block", "left")
-            .select("steps", "times", "documents", "totals", "best").mapInArrow(total, schema).withColumnRenamed("id", id_col))
+    # One block at a time with its own answers, however many blocks a task has.
+    return (blocks.select("block", "steps", "times", "documents").groupBy("block").cogroup(answers.groupBy("block"))
+            .applyInArrow(total, schema).withColumnRenamed("id", id_col))
 
 
 def _piece_count(model: bytes) -> int:

@@ -72,7 +72,7 @@ def ensure_checkpoint_dir(spark: SparkSession) -> str:
 _MADE: set[str] = set()
 
 
-def materialize(df: DataFrame, as_table: bool = False) -> DataFrame:
+def materialize(df: DataFrame, as_table: bool = False, rows_per_file: int = 0) -> DataFrame:
     """Compute ``df`` once and return a lineage-free frame over the stored result.
 
     By default this is a reliable checkpoint into the shared checkpoint folder.
@@ -80,13 +80,15 @@ def materialize(df: DataFrame, as_table: bool = False) -> DataFrame:
     instead: slower to commit for small results, but much faster to re-read for
     large ones (columnar, compressed, filters skip data), with size statistics
     taken from the files.  Either way a lost executor loses nothing.
+    ``rows_per_file`` bounds the rows of each file of such a table (0: no bound); a task decodes thousands of rows
+    at once, so a table whose rows take megabytes each needs a low one.
     """
     spark = df.sparkSession
     if not as_table:
         ensure_checkpoint_dir(spark)
         return df.checkpoint(eager=True)
     path = scratch_path(spark, "table")
-    df.write.parquet(path)
+    df.write.option("maxRecordsPerFile", rows_per_file).parquet(path)
     _MADE.add(path)
     out = spark.read.parquet(path)
     out._meridian_path = path

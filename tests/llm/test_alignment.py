@@ -6,6 +6,7 @@ import os
 import random
 
 import numpy as np
+from pyspark.sql import functions as F
 
 from meridian.llm import alignment
 
@@ -87,3 +88,16 @@ def test_long_texts_and_empty_tables(spark):
     a, _, b, _ = _tokens(text)
     assert (row.n_a, row.n_b, row.n_links) == (len(a), len(b), len(a) + len(b) - row.n_groups)
     assert alignment.align_tokens(docs.limit(0), *FILES).count() == 0
+
+
+def test_few_blocks_are_read_at_once(spark, monkeypatch):
+    stored = []
+    store = alignment.materialize
+    monkeypatch.setattr(alignment, "materialize", lambda *args, **kwargs: (stored.append(store(*args, **kwargs)), stored[-1])[1])
+    monkeypatch.setattr(alignment, "BLOCK_CHARS", 20)
+    docs = spark.createDataFrame([(i, f"some text {i}") for i in range(30)], "doc_id int, text string").coalesce(1)
+    result = alignment.align_tokens(docs, *FILES)
+    files = stored[0].groupBy(F.input_file_name()).count().collect()
+    assert len(files) > 1 and max(r["count"] for r in files) <= 4
+    assert "collect_list" not in result._jdf.queryExecution().optimizedPlan().toString()
+    assert result.count() == 30
