@@ -7,6 +7,7 @@ from pyspark.ml.linalg import SparseVector
 from pyspark.sql import functions as F
 
 from meridian.functions.severity import severity_class
+from meridian.operators import classification as C
 from meridian.operators.classification import keyed_side
 from meridian.plans import events, events_sql
 from meridian.sources import events as EV
@@ -190,3 +191,12 @@ def test_missing_coordinates_do_not_stop_training(spark):
 
     row = spark.createDataFrame([(float("nan"), 2.0)], "a double, b double").select(feature_vector(["a", "b"]).alias("v")).first()
     assert list(row.v) == [0.0, 2.0]
+
+
+def test_forest_deals_many_rows_over_more_tasks(spark):
+    """However few parts the training rows lie in, a task holds a bounded number of them, and no row is lost."""
+    rows = spark.range(0, 1000, 1, 1)
+    spread = C.spread_rows(rows, 100)
+    assert spread.groupBy(F.spark_partition_id()).count().agg(F.max("count")).first()[0] <= 110
+    assert sorted(r.id for r in spread.collect()) == list(range(1000))
+    assert C.spread_rows(rows, 1000) is rows
