@@ -222,8 +222,12 @@ class RelaxSpec:
         return ["distance", *(["hops"] if self.hops else []), *self.carry]
 
 
-def _expand(frontier: DataFrame, index: EdgeIndex, origin: tuple[str, ...], spec: RelaxSpec) -> DataFrame:
-    """Candidates reached over one edge from each frontier row."""
+def _expand(frontier: DataFrame, index: EdgeIndex, origin: tuple[str, ...], spec: RelaxSpec, hashed: bool = False) -> DataFrame:
+    """Candidates reached over one edge from each frontier row.
+
+    With ``hashed``, each task holds its frontier rows in memory and streams the stored edges past them.  So
+    no round sorts the edges, or gathers the frontier on the driver to broadcast it.
+    """
     scope = index.scope
     keys = [*scope, "id"]
     if index.n_split == 0:
@@ -236,7 +240,7 @@ def _expand(frontier: DataFrame, index: EdgeIndex, origin: tuple[str, ...], spec
                   .withColumn("salt", F.explode(F.sequence(F.lit(0), F.coalesce(F.col("n_salt"), F.lit(1)) - 1)))
                   .drop("n_salt"))
     edges = index.edges.withColumnRenamed("src", "id")
-    joined = fanned.join(edges, keys)
+    joined = (fanned.hint("shuffle_hash") if hashed else fanned).join(edges, keys)
     if "reach" in frontier.columns:
         joined = joined.where(F.col("distance") + F.col("weight") <= F.col("reach"))
     cols = [*[F.col(c) for c in scope], *[F.col(c) for c in origin], F.col("dst").alias("id"),
@@ -280,6 +284,8 @@ DELTA_MIN_STATE_ROWS = 1_000_000
 MAX_STATE_PARTS = 8
 # State parts at least this large are stored as Parquet tables rather than checkpoints.
 TABLE_MIN_ROWS = 2_000_000
+# Frontier rows per task up to which they are held in memory to meet the edges; more are sorted, which can spill.
+HASHED_ROWS_PER_TASK = 1_000_000
 
 
 def _fields(df: DataFrame, keys: list[str], spec: RelaxSpec) -> DataFrame:
@@ -458,6 +464,7 @@ def relax(index: EdgeIndex, seeds: DataFrame, *, origin: tuple[str, ...] = (), s
         seed_rows = seeds.select(*keys, F.col("distance").cast("double").alias("distance"))
         upper = _detached(_landmark_upper_bounds(seed_rows, targets, landmarks, list(scope), so, index.landmarks))
 
+    hashed_rows = HASHED_ROWS_PER_TASK * int(spark.conf.get("spark.sql.shuffle.partitions"))
     n_rounds_bound = None
     bound, target_hits = None, 0
     while n_changed > 0:
@@ -473,7 +480,7 @@ def relax(index: EdgeIndex, seeds: DataFrame, *, origin: tuple[str, ...] = (), s
                         .drop("_bound", "_one"))
         if reach is not None:
             frontier = frontier.join(reach, so)
-        candidates = _expand(frontier, index, origin, spec)
+        candidates = _expand(frontier, index, origin, spec, hashed=n_changed <= hashed_rows)
         if index.landmarks:
             if goal is not None:
                 # Keep a candidate only if it may still lead to some target of its origin.

@@ -82,3 +82,12 @@ def test_stored_edges_are_not_shuffled_again(spark, chunk):
             spark.conf.unset(setting)
     # One shuffle, that of the frontier.
     assert plan.count("Exchange hashpartitioning") == 1 and "Bucketed: true" in plan
+
+
+def test_rounds_neither_sort_the_edges_nor_broadcast_the_frontier(spark):
+    index = shortest_paths.index_edges(spark.range(1000).selectExpr("id as src", "id + 1 as dst", "1.0D as weight"))
+    frontier = spark.range(5).selectExpr("id", "0.0D as distance")
+    rows = shortest_paths._expand(frontier, index, (), shortest_paths.RelaxSpec(), hashed=True)
+    plan = rows._jdf.queryExecution().executedPlan().toString()
+    assert "ShuffledHashJoin" in plan and "Sort" not in plan and "Broadcast" not in plan
+    assert sorted(tuple(r) for r in rows.collect()) == [(i + 1, 1.0) for i in range(5)]
