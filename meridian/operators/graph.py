@@ -7,11 +7,15 @@ that no vertex row declares.
 
 from __future__ import annotations
 
+import math
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+# Edge rows that one task combines; it holds about 200 bytes for each.
+CLEANED_ROWS_PER_TASK = 1_000_000
+
 
 def usable_weight(weight: Column, allow_negative: bool = False) -> Column:
     """True for weights a shortest-path job may use: not null, not NaN, and at least 0."""
@@ -41,13 +45,15 @@ def drop_self_loops(edges: DataFrame) -> DataFrame:
     return edges.where(F.col("src") != F.col("dst"))
 
 
-def clean_edges(edges: DataFrame) -> DataFrame:
+def clean_edges(edges: DataFrame, rows_per_task: int = CLEANED_ROWS_PER_TASK) -> DataFrame:
     """Lightest usable non-loop edge of each (src, dst) pair, with the pair's row count.
 
-    Shortest distances over the result equal those over the usable rows.
+    Shortest distances over the result equal those over the usable rows.  Few pairs repeat, so a task holds nearly all
+    its rows in memory; they are dealt over enough tasks before they are combined.
     """
-    return (usable_edges(edges).where(F.col("src") != F.col("dst"))
-            .groupBy("src", "dst")
+    tasks = max(edges.sparkSession.sparkContext.defaultParallelism, math.ceil(edges.count() / rows_per_task))
+    return (usable_edges(edges).where(F.col("src") != F.col("dst")).select("src", "dst", "weight")
+            .repartition(tasks, "src", "dst").groupBy("src", "dst")
             .agg(F.min("weight").alias("weight"), F.count(F.lit(1)).alias("n_rows")))
 
 

@@ -4,6 +4,7 @@ import os
 import pytest
 from pyspark.sql import functions as F
 
+from meridian.operators.graph import clean_edges
 from meridian.plans import road, road_sql
 from tests.sqlcheck import assert_same, duck
 
@@ -186,3 +187,11 @@ def test_segment_dependence_counts_subtrees(spark, small_roads, tiny):
     assert {(r.src, r.dst) for r in served} == {(r.pred, r.id) for r in tree.values()}
     assert sum(r.n_served for r in served) == sum(r.hops for r in tree.values())
     assert sum(r.n_served for r in served if r.src == road.DEFAULT_SOURCE) == len(tree)
+
+
+def test_cleaning_deals_edges_over_more_tasks_as_they_grow(spark):
+    edges = spark.range(4000).selectExpr("id % 1000 as src", "id % 1000 + 1 as dst", "cast(id as double) as weight")
+    cleaned = clean_edges(edges, rows_per_task=50)
+    held = cleaned.groupBy(F.spark_partition_id()).count().collect()
+    assert len(held) > 60 and max(r["count"] for r in held) < 50
+    assert {(r.src, r.dst, r.weight, r.n_rows) for r in cleaned.collect()} == {(i, i + 1, float(i), 4) for i in range(1000)}
