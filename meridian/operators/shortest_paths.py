@@ -94,7 +94,7 @@ def index_edges(edges: DataFrame, scope: tuple[str, ...] = (), *, fanout_chunk:
         loop_ok = loop_ok | (F.col("weight") < 0)
     kept = edges.where(loop_ok)
     # Raw out-degree bounds the reduced out-degree, so it is safe for sizing the split.
-    degree = kept.groupBy(*scope, "src").agg(F.count(F.lit(1)).alias("out_degree"))
+    degree = _crowded(kept, [*scope, "src"], fanout_chunk).groupBy(*scope, "src").agg(F.count(F.lit(1)).alias("out_degree"))
     salts, n_split = _observe_rows(
         degree.where(F.col("out_degree") > fanout_chunk)
         .select(*scope, "src", F.ceil(F.col("out_degree") / fanout_chunk).cast("int").alias("n_salt")))
@@ -121,6 +121,21 @@ def index_edges(edges: DataFrame, scope: tuple[str, ...] = (), *, fanout_chunk:
     return EdgeIndex(stored, salts, scope, n_split=n_split, identity=identity)
 
 
+# Groups of keys that are counted first, to find the few keys with very many rows.
+KEY_GROUPS = 1 << 16
+
+
+def _crowded(rows: DataFrame, keys: list[str], limit: int) -> DataFrame:
+    """The keys of ``rows``, without most of those that have at most ``limit`` rows.
+
+    Counting every key would shuffle nearly as many rows as there are.  A key with more than ``limit`` rows lies in a group with
+    more than that, and there are at most (number of rows / limit) such groups.
+    """
+    group = F.pmod(F.xxhash64(*keys), F.lit(KEY_GROUPS)).alias("_group")
+    full = rows.groupBy(group).agg(F.count(F.lit(1)).alias("_n")).where(F.col("_n") > limit).select("_group")
+    return rows.select(*keys, group).join(F.broadcast(full), "_group", "left_semi").drop("_group")
+
+
 def landmark_distances(index: EdgeIndex, reverse_index: EdgeIndex, landmarks: DataFrame) -> DataFrame:
     """Per vertex, its distances from and to each landmark, for A*-style lower bounds.
 
@@ -222,15 +237,19 @@ class RelaxSpec:
         return ["distance", *(["hops"] if self.hops else []), *self.carry]
 
 
-def _expand(frontier: DataFrame, index: EdgeIndex, origin: tuple[str, ...], spec: RelaxSpec, hashed: bool = False) -> DataFrame:
+def _expand(frontier: DataFrame, index: EdgeIndex, origin: tuple[str, ...], spec: RelaxSpec, hashed: bool = False,
+            small: bool = False) -> DataFrame:
     """Candidates reached over one edge from each frontier row.
 
     With ``hashed``, each task holds its frontier rows in memory and streams the stored edges past them.  So
-    no round sorts the edges, or gathers the frontier on the driver to broadcast it.
+    no round sorts the edges, or gathers the frontier on the driver to broadcast it.  Only a ``small`` one is broadcast: every
+    task then finds its edges by the vertex alone, whatever bucket they lie in.
     """
     scope = index.scope
     keys = [*scope, "id"]
-    if index.n_split == 0:
+    if small:
+        fanned = F.broadcast(frontier)
+    elif index.n_split == 0:
         # No vertex is split: every edge sits in bucket 0.
         fanned = frontier
     else:
@@ -240,7 +259,7 @@ def _expand(frontier: DataFrame, index: EdgeIndex, origin: tuple[str, ...], spec
                   .withColumn("salt", F.explode(F.sequence(F.lit(0), F.coalesce(F.col("n_salt"), F.lit(1)) - 1)))
                   .drop("n_salt"))
     edges = index.edges.withColumnRenamed("src", "id")
-    joined = (fanned.hint("shuffle_hash") if hashed else fanned).join(edges, keys)
+    joined = (fanned.hint("shuffle_hash") if hashed and not small else fanned).join(edges, keys)
     if "reach" in frontier.columns:
         joined = joined.where(F.col("distance") + F.col("weight") <= F.col("reach"))
     cols = [*[F.col(c) for c in scope], *[F.col(c) for c in origin], F.col("dst").alias("id"),
@@ -280,10 +299,12 @@ def _merge(state: DataFrame, candidates: DataFrame, keys: list[str], spec: Relax
 # State size (rows) from which a round with a small frontier looks up only the
 # candidates' keys and appends the improvements, instead of merging the whole state.
 DELTA_MIN_STATE_ROWS = 1_000_000
-# A round appends at most this many delta tables before a full merge compacts them.
+# At most this many tables hold the state; then those of the improvements become one.
 MAX_STATE_PARTS = 8
 # State parts at least this large are stored as Parquet tables rather than checkpoints.
 TABLE_MIN_ROWS = 2_000_000
+# Rows up to which the frontier of a large state is broadcast.
+SMALL_FRONTIER_ROWS = 10_000
 # Frontier rows per task up to which they are held in memory to meet the edges; more are sorted, which can spill.
 HASHED_ROWS_PER_TASK = 1_000_000
 
@@ -417,7 +438,7 @@ def relax(index: EdgeIndex, seeds: DataFrame, *, origin: tuple[str, ...] = (), s
     ``reach``: scope + origin + (reach) rows, a ``max_distance`` for each origin.
 
     The state is a list of parts: one full table, then delta tables holding only
-    improved rows.  A round with a large frontier (or too many deltas) merges all
+    improved rows.  A round with a large frontier (or many improved rows) merges all
     parts with the candidates into one new full table; a round with a small
     frontier over a large state reads only the rows of the candidates' keys.
     Returns scope + origin + (id, distance[, hops][, carry...][, pred]).
@@ -437,7 +458,8 @@ def relax(index: EdgeIndex, seeds: DataFrame, *, origin: tuple[str, ...] = (), s
     if resumed is not None:
         parts, round_no = resumed
         n_changed = parts[-1].where(F.col("changed")).count()
-        state_rows = sum(p.count() for p in parts)
+        sizes = [p.count() for p in parts]
+        state_rows, full_rows = sum(sizes), sizes[0]
     else:
         seed_cols = [F.col(c) for c in keys] + [F.col("distance").cast("double").alias("distance")]
         if spec.hops:
@@ -449,7 +471,7 @@ def relax(index: EdgeIndex, seeds: DataFrame, *, origin: tuple[str, ...] = (), s
                              .cast(index.edges.schema["src"].dataType).alias("pred"))
         seeded = _best_per_key(seeds.select(*seed_cols), keys, spec).withColumn("changed", F.lit(True))
         first, state_rows, n_changed, _ = _persist_part(seeded, work_dir, 0, "full")
-        parts, round_no = [first], 1
+        parts, round_no, full_rows = [first], 1, state_rows
 
     if targets is not None:
         targets = maybe_broadcast(materialize(targets.select(*so, "target").distinct()))
@@ -480,7 +502,8 @@ def relax(index: EdgeIndex, seeds: DataFrame, *, origin: tuple[str, ...] = (), s
                         .drop("_bound", "_one"))
         if reach is not None:
             frontier = frontier.join(reach, so)
-        candidates = _expand(frontier, index, origin, spec, hashed=n_changed <= hashed_rows)
+        candidates = _expand(frontier, index, origin, spec, hashed=n_changed <= hashed_rows,
+                             small=state_rows >= delta_min_state_rows and n_changed <= SMALL_FRONTIER_ROWS)
         if index.landmarks:
             if goal is not None:
                 # Keep a candidate only if it may still lead to some target of its origin.
@@ -496,8 +519,14 @@ def relax(index: EdgeIndex, seeds: DataFrame, *, origin: tuple[str, ...] = (), s
         if admit is not None:
             candidates = admit(candidates)
         use_delta = (state_rows >= delta_min_state_rows and n_changed * 8 < state_rows
-                     and len(parts) < MAX_STATE_PARTS)
+                     and state_rows <= 2 * full_rows)
         if use_delta:
+            if len(parts) >= MAX_STATE_PARTS:
+                # The newest part stays as it is: it tells the frontier.
+                improved = materialize(_best_per_key(_union(parts[1:-1], keys, spec), keys, spec), as_table=True)
+                for old in parts[1:-1]:
+                    release(old)
+                parts = [parts[0], improved, parts[-1]]
             delta, n_rows, n_changed, target_hits = _delta_round(parts, candidates, keys, spec, work_dir,
                                                                  round_no, flags)
             if n_rows > 0:
@@ -509,7 +538,7 @@ def relax(index: EdgeIndex, seeds: DataFrame, *, origin: tuple[str, ...] = (), s
                                                                      state_rows, flags)
             for old in parts:
                 release(old)
-            parts = [full]
+            parts, full_rows = [full], state_rows
         if negative and n_changed > 0:
             if n_rounds_bound is None:
                 # A shortest path without a negative cycle has fewer edges than there are vertices.

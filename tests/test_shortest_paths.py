@@ -2,6 +2,7 @@ import math
 import random
 
 import pytest
+from pyspark.sql import functions as F
 
 from meridian.operators import shortest_paths
 from meridian.operators.shortest_paths import (
@@ -218,3 +219,22 @@ def test_resumed_search_reads_the_kept_edges(spark, scratch):
     assert {r.id: r.distance for r in relax(again, _seed(spark, 0), work_dir=scratch).collect()} == dijkstra(edges, 0)[0]
     with pytest.raises(ValueError, match="another search"):
         index_edges(df.limit(10), fanout_chunk=20, work_dir=scratch)
+
+
+def test_few_improvements_do_not_rewrite_a_large_state(spark, monkeypatch):
+    """One vertex improves in each of many rounds: the others' rows are merged only while most of them still change."""
+    edges = [(0, i, 10.0) for i in range(1, 500)] + [(i, i + 1, 0.25) for i in range(25)]
+    merges = []
+    merge = shortest_paths._merge
+    monkeypatch.setattr(shortest_paths, "_merge", lambda *args: merges.append(1) or merge(*args))
+    idx = index_edges(spark.createDataFrame(edges, EDGE_SCHEMA), fanout_chunk=100)
+    got = {r.id: r.distance for r in relax(idx, _seed(spark, 0), delta_min_state_rows=1).collect()}
+    assert got == {i: 0.25 * i if i <= 25 else 10.0 for i in range(500)}
+    assert len(merges) == 2
+
+
+def test_crowded_keys_are_found_without_counting_every_key(spark):
+    rows = spark.range(0, 3000).select(F.when(F.col("id") < 1000, 7).otherwise(F.col("id")).alias("src"))
+    kept = {r["src"]: r["count"] for r in shortest_paths._crowded(rows, ["src"], 100).groupBy("src").count().collect()}
+    assert kept[7] == 1000
+    assert len(kept) < 20
