@@ -206,7 +206,7 @@ def test_forest_grown_in_parts_votes_as_one(spark):
     """Every part has its own trees, none is missing, and all trees of all parts vote on each row."""
     numbers = spark.range(0, 400, 1, 4).withColumn("a", F.col("id") % 3 + F.col("id") % 2).withColumn("b", F.col("id") % 7)
     rows = numbers.select("id", C.nominal_label(F.col("id") % 3), C.feature_vector(["a", "b"]).alias("features"))
-    forest = C.train_forest(rows, num_trees=5, trees_at_once=2)
+    forest = C.train_forest(rows, num_trees=5, rows_per_task=100, trees_at_once=2)
     assert [part.getNumTrees for part in forest.parts] == [2, 2, 1]
     assert forest.parts[0].toDebugString.split("\n", 1)[1] != forest.parts[1].toDebugString.split("\n", 1)[1]
     got = {r.id: r.prediction for r in forest.transform(rows).select("id", "prediction").collect()}
@@ -215,3 +215,4 @@ def test_forest_grown_in_parts_votes_as_one(spark):
         for r in part.transform(rows).collect():
             votes[r.id] = votes.get(r.id, 0) + r.rawPrediction.toArray()
     assert got == {i: float(v.argmax()) for i, v in votes.items()}
+    assert [part.getNumTrees for part in C.train_forest(rows, num_trees=5, trees_at_once=2).parts] == [5]
